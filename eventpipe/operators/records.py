@@ -68,6 +68,31 @@ def parse_payload(df: DataFrame, value: str = "value", is_text: bool = False) ->
     return df.select("*", F.inline(F.array(pair)))
 
 
+def payload_fields(df: DataFrame, value: str = "value", is_text: bool = False) -> DataFrame:
+    """Parse payloads and add each expected field's VARIANT value and JSON kind.
+
+    Adds the columns of :func:`parse_payload`, ``_ep_value_<field>`` and
+    ``_ep_kind_<field>`` for the four fields, and ``_ep_is_object``.
+    """
+    parsed = parse_payload(df, value, is_text)
+    doc = F.col(_DOC)
+    fields = [field(doc, name).alias(_VALUES[name]) for name in FIELDS]
+    is_object = (doc.isNotNull() & is_object_text(F.col(_TEXT))).alias("_ep_is_object")
+    with_fields = parsed.select("*", is_object, *fields)
+    kinds = [json_kind(F.col(_VALUES[name])).alias(_KINDS[name]) for name in FIELDS]
+    return with_fields.select("*", *kinds)
+
+
+def value_of(name: str) -> Column:
+    """The VARIANT value of an expected field added by :func:`payload_fields`."""
+    return F.col(_VALUES[name])
+
+
+def kind_of(name: str) -> Column:
+    """The JSON kind of an expected field added by :func:`payload_fields`."""
+    return F.col(_KINDS[name])
+
+
 def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> DataFrame:
     """Type each payload or give the first rule it breaks.
 
@@ -76,12 +101,8 @@ def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> Data
     ``timestamp``, ``error_code`` (null for a good record) and ``err_message``.
     Typed columns are filled only on good records.
     """
-    parsed = parse_payload(df, value, is_text)
+    typed = payload_fields(df, value, is_text)
     doc = F.col(_DOC)
-    fields = [field(doc, name).alias(_VALUES[name]) for name in FIELDS]
-    with_fields = parsed.select("*", *fields)
-    kinds = [json_kind(F.col(_VALUES[name])).alias(_KINDS[name]) for name in FIELDS]
-    typed = with_fields.select("*", *kinds)
 
     kind = {name: F.col(_KINDS[name]) for name in FIELDS}
     val = {name: F.col(_VALUES[name]) for name in FIELDS}
@@ -178,7 +199,7 @@ def error_rows(
     )
 
 
-def outcome_counts(classified: DataFrame) -> list[Column]:
+def outcome_counts() -> list[Column]:
     """Aggregate expressions for records read, good and dead-lettered."""
     return [
         F.count(F.lit(1)).alias("records"),

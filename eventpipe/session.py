@@ -33,7 +33,8 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a local session without one gets its own."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
@@ -53,7 +54,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one job run under the shared checkpoint folder."""
-    return f"{_checkpoint_root(spark)}/eventpipe/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_checkpoint_dir(spark)}/eventpipe/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def new_database(spark: SparkSession, label: str) -> str:
