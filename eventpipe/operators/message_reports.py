@@ -102,7 +102,9 @@ def _latest_key() -> Column:
     return F.struct(
         F.col("timestamp").isNotNull(),
         F.col("timestamp"),
+        F.col("number_int").isNotNull(),
         F.col("number_int"),
+        F.col("number_float").isNotNull(),
         F.col("number_float"),
     )
 
@@ -126,7 +128,8 @@ LATEST_PER_MESSAGE_SQL = """
 SELECT message, b.number_int, b.number_float, b."timestamp", rows FROM (
   SELECT message,
          arg_max({'number_int': number_int, 'number_float': number_float, 'timestamp': "timestamp"},
-                 ("timestamp" IS NOT NULL, "timestamp", number_int, number_float)) AS b,
+                 ("timestamp" IS NOT NULL, "timestamp", number_int IS NOT NULL, number_int,
+                  number_float IS NOT NULL, number_float)) AS b,
          COUNT(*) AS rows
   FROM messages WHERE message IS NOT NULL GROUP BY message)
 """

@@ -118,7 +118,7 @@ def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> Data
 
     absent = {name: kind[name] == "absent" for name in FIELDS}
     code = (
-        F.when(F.col(_TEXT).isNull(), F.lit("invalid_utf8"))
+        F.when(F.col(_TEXT).isNull() & F.col(value).isNotNull(), F.lit("invalid_utf8"))
         .when(doc.isNull(), F.lit("malformed_json"))
         .when(~is_object_text(F.col(_TEXT)), F.lit("not_an_object"))
         .when(absent["message"] | absent["number_int"], F.lit("missing_field"))
