@@ -36,7 +36,7 @@ def float_from_text(text: Column) -> Column:
     return F.when(text.rlike(FLOAT_TEXT), core.try_cast("double"))
 
 
-def to_int64(value: Column, kind: Column | None = None) -> Column:
+def to_int64(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """Convert a JSON value to BIGINT, or null when it does not convert.
 
     Integers within 64 bits are themselves; numbers with a fraction or an
@@ -47,11 +47,11 @@ def to_int64(value: Column, kind: Column | None = None) -> Column:
     kind = json_kind(value) if kind is None else kind
     return (
         F.when(kind.isin("number", "boolean"), F.try_variant_get(value, "$", "bigint"))
-        .when(kind == "string", int_from_text(as_text(value)))
+        .when(kind == "string", int_from_text(as_text(value) if text is None else text))
     )
 
 
-def to_double(value: Column, kind: Column | None = None) -> Column:
+def to_double(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """Convert a JSON value to DOUBLE, or null when it does not convert.
 
     Numbers are their double; ``true``/``false`` give 1.0/0.0; strings must be
@@ -61,5 +61,5 @@ def to_double(value: Column, kind: Column | None = None) -> Column:
     kind = json_kind(value) if kind is None else kind
     return (
         F.when(kind.isin("number", "boolean"), F.try_variant_get(value, "$", "double"))
-        .when(kind == "string", float_from_text(as_text(value)))
+        .when(kind == "string", float_from_text(as_text(value) if text is None else text))
     )

@@ -26,60 +26,71 @@ CIVIL_TEXT = (
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, CIVIL_TEXT, group)
+# A trailing UTC offset: Z, or +HH:MM / -HH:MM.
+OFFSET_TEXT = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def _civil_instant(text: Column) -> Column:
-    year = _part(text, 1).try_cast("int")
-    month = _part(text, 2).try_cast("int")
-    day = _part(text, 3).try_cast("int")
-    hour_text = _part(text, 4)
-    hour = F.when(hour_text == "", F.lit(0)).otherwise(hour_text.try_cast("int"))
-    minute = F.when(hour_text == "", F.lit(0)).otherwise(_part(text, 5).try_cast("int"))
-    sec_text = _part(text, 6)
-    whole_sec = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.try_cast("int"))
-    fraction = F.substring(F.concat(F.regexp_replace(_part(text, 7), r"^\.", ""), F.lit("000000")), 1, 6)
-    seconds = (whole_sec.cast("decimal(8,6)") + fraction.try_cast("decimal(8,0)") / F.lit(1000000)).cast("decimal(8,6)")
-    offset = _part(text, 8)
+    """Instant of text already known to match CIVIL_TEXT (null when impossible)."""
+    offset = F.regexp_extract(text, OFFSET_TEXT, 1)
+    # Without the offset the text splits into year, month, day, [hour, minute, [second, [fraction]]].
+    parts = F.split(F.regexp_replace(text, OFFSET_TEXT, ""), "[-T :.]")
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i))
+
+    year, month, day = (part(i).try_cast("int") for i in (1, 2, 3))
+    hour = F.coalesce(part(4).try_cast("int"), F.lit(0))
+    minute = F.coalesce(part(5).try_cast("int"), F.lit(0))
+    whole_sec = F.coalesce(part(6).try_cast("int"), F.lit(0))
+    fraction = F.coalesce(F.substring(F.concat(part(7), F.lit("000000")), 1, 6).try_cast("int"), F.lit(0))
+    seconds = (whole_sec.cast("decimal(8,6)") + fraction.cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
+    signed = F.length(offset) == 6
     sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(offset.rlike("^[+-]"), F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))
-    off_m = F.when(offset.rlike("^[+-]"), F.substring(offset, 5, 2).try_cast("int")).otherwise(F.lit(0))
+    off_h = F.when(signed, F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    off_m = F.when(signed, F.substring(offset, 5, 2).try_cast("int")).otherwise(F.lit(0))
     local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
     shift = (sign * (off_h * 3600 + off_m * 60)).cast("bigint") * F.lit(1000000)
-    instant = F.timestamp_micros(F.unix_micros(local) - shift)
-    valid = (
-        text.rlike(CIVIL_TEXT)
-        & (hour < 24)
-        & (minute < 60)
-        & (whole_sec < 60)
-        & (off_h < 24)
-        & (off_m < 60)
-    )
-    return F.when(valid, instant)
+    valid = (hour < 24) & (minute < 60) & (whole_sec < 60) & (off_h < 24) & (off_m < 60)
+    return F.when(valid, F.timestamp_micros(F.unix_micros(local) - shift))
 
 
-def _epoch_instant(text: Column) -> Column:
-    return F.when(text.rlike(EPOCH_TEXT), F.timestamp_seconds(text.try_cast("decimal(18,6)")))
+def _epoch_seconds(text: Column) -> Column:
+    return F.timestamp_seconds(text.try_cast("decimal(18,6)"))
 
 
-def to_event_time(value: Column, kind: Column | None = None) -> Column:
-    """Convert a JSON value to ``struct(event_time TIMESTAMP, failed BOOLEAN)``.
+def parse_instant(kind: Column, text: Column) -> Column:
+    """The instant a JSON value of ``kind`` with text ``text`` denotes, before the range check.
 
-    ``event_time`` is null for a JSON null or a rejected value; ``failed`` is
-    true only when the value was present and rejected.  An absent value gives
-    null for both.
+    Null when the value has no accepted shape or names an impossible date.
     """
-    kind = json_kind(value) if kind is None else kind
-    text = as_text(value)
-    parsed = (
-        F.when(kind == "number", _epoch_instant(text))
-        .when(kind == "string", F.coalesce(_epoch_instant(text), _civil_instant(text)))
+    return (
+        F.when(kind.isin("number", "string") & text.rlike(EPOCH_TEXT), _epoch_seconds(text))
+        .when((kind == "string") & text.rlike(CIVIL_TEXT), _civil_instant(text))
     )
-    year = F.year(parsed)
-    in_range = parsed.isNotNull() & (year >= 1) & (year <= 9999)
-    event_time = F.when(in_range, parsed)
+
+
+def event_time_of(kind: Column, instant: Column) -> Column:
+    """``struct(event_time, failed)`` from a value's kind and :func:`parse_instant`."""
+    year = F.year(instant)
+    in_range = instant.isNotNull() & (year >= 1) & (year <= 9999)
+    event_time = F.when(in_range, instant)
     failed = F.when(kind == "absent", F.lit(None).cast("boolean")).otherwise(
         (kind != "null") & ~F.coalesce(in_range, F.lit(False))
     )
     return F.struct(event_time.alias("event_time"), failed.alias("failed"))
+
+
+def to_event_time(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
+    """Convert a JSON value to ``struct(event_time TIMESTAMP, failed BOOLEAN)``.
+
+    ``event_time`` is null for a JSON null or a rejected value; ``failed`` is
+    true only when the value was present and rejected.  An absent value gives
+    null for both.  ``kind`` and ``text`` (the value as text) may be passed
+    when already computed.  Jobs that convert many rows should project
+    :func:`parse_instant` into a column first and call :func:`event_time_of`
+    on it, so the parse is generated and run once.
+    """
+    kind = json_kind(value) if kind is None else kind
+    text = as_text(value) if text is None else text
+    return event_time_of(kind, parse_instant(kind, text))

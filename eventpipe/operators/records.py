@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from eventpipe.functions.json import as_text, field, is_object_text, json_kind, parse_strict_json
 from eventpipe.functions.numbers import to_double, to_int64
 from eventpipe.functions.text import decode_utf8
-from eventpipe.functions.times import to_event_time
+from eventpipe.functions.times import event_time_of, parse_instant
 
 FIELDS = ("message", "number_int", "number_float", "timestamp")
 ERROR_CODES = (
@@ -52,6 +52,7 @@ RECORD_COLUMNS = ("message", "number_int", "number_float", "timestamp", "error_c
 _TEXT, _DOC = "_ep_text", "_ep_doc"
 _KINDS = {name: f"_ep_kind_{name}" for name in FIELDS}
 _VALUES = {name: f"_ep_value_{name}" for name in FIELDS}
+_TEXTS = {name: f"_ep_str_{name}" for name in FIELDS}
 
 
 def parse_payload(df: DataFrame, value: str = "value", is_text: bool = False) -> DataFrame:
@@ -80,7 +81,8 @@ def payload_fields(df: DataFrame, value: str = "value", is_text: bool = False) -
     is_object = (doc.isNotNull() & is_object_text(F.col(_TEXT))).alias("_ep_is_object")
     with_fields = parsed.select("*", is_object, *fields)
     kinds = [json_kind(F.col(_VALUES[name])).alias(_KINDS[name]) for name in FIELDS]
-    return with_fields.select("*", *kinds)
+    texts = [as_text(F.col(_VALUES[name])).alias(_TEXTS[name]) for name in FIELDS]
+    return with_fields.select("*", *kinds, *texts)
 
 
 def value_of(name: str) -> Column:
@@ -88,6 +90,11 @@ def value_of(name: str) -> Column:
     return F.col(_VALUES[name])
 
 
+def text_of(name: str) -> Column:
+    """A scalar expected field as text (see ``as_text``), added by :func:`payload_fields`."""
+    return F.col(_TEXTS[name])
+
+
 def kind_of(name: str) -> Column:
     """The JSON kind of an expected field added by :func:`payload_fields`."""
     return F.col(_KINDS[name])
@@ -106,15 +113,16 @@ def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> Data
 
     kind = {name: F.col(_KINDS[name]) for name in FIELDS}
     val = {name: F.col(_VALUES[name]) for name in FIELDS}
-    int_value = to_int64(val["number_int"], kind["number_int"])
-    float_value = to_double(val["number_float"], kind["number_float"])
-    event = to_event_time(val["timestamp"], kind["timestamp"])
+    txt = {name: F.col(_TEXTS[name]) for name in FIELDS}
+    int_value = to_int64(val["number_int"], kind["number_int"], txt["number_int"])
+    float_value = to_double(val["number_float"], kind["number_float"], txt["number_float"])
+    instant = parse_instant(kind["timestamp"], txt["timestamp"])
     converted = typed.select(
         "*",
         int_value.alias("_ep_int"),
         float_value.alias("_ep_float"),
-        event.alias("_ep_event"),
-    )
+        instant.alias("_ep_instant"),
+    ).withColumn("_ep_event", event_time_of(kind["timestamp"], F.col("_ep_instant")))
 
     absent = {name: kind[name] == "absent" for name in FIELDS}
     code = (
@@ -144,18 +152,18 @@ def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> Data
         )
         .when(
             (err == "invalid_int") & (kind["number_int"] == "string"),
-            F.concat(F.lit("invalid literal for int() with base 10: '"), as_text(val["number_int"]), F.lit("'")),
+            F.concat(F.lit("invalid literal for int() with base 10: '"), txt["number_int"], F.lit("'")),
         )
         .when(
             (err == "invalid_float") & (kind["number_float"] == "string"),
-            F.concat(F.lit("could not convert string to float: '"), as_text(val["number_float"]), F.lit("'")),
+            F.concat(F.lit("could not convert string to float: '"), txt["number_float"], F.lit("'")),
         )
         .otherwise(err)
     )
     good = err.isNull()
     out = with_code.select(
         *[c for c in df.columns],
-        F.when(good & kind["message"].isin("string", "number", "boolean"), as_text(val["message"])).alias("message"),
+        F.when(good & kind["message"].isin("string", "number", "boolean"), txt["message"]).alias("message"),
         F.when(good, F.col("_ep_int")).alias("number_int"),
         F.when(good, F.col("_ep_float")).alias("number_float"),
         F.when(good, F.col("_ep_event.event_time")).alias("timestamp"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from eventpipe.functions.json import ROOT
 from eventpipe.functions.numbers import to_double, to_int64
 from eventpipe.functions.text import decode_utf8
-from eventpipe.functions.times import to_event_time
+from eventpipe.functions.times import event_time_of, parse_instant
 from eventpipe.operators.message_reports import utc_day
-from eventpipe.operators.records import FIELDS, _DOC, _TEXT, classify, kind_of, payload_fields, value_of
+from eventpipe.operators.records import FIELDS, _DOC, _TEXT, classify, kind_of, payload_fields, text_of, value_of
 
 EXPECTED_KEYS = FIELDS
 
@@ -63,18 +63,17 @@ def coerce_numbers(topic: DataFrame) -> DataFrame:
         F.col("_ep_is_object") & (kind_of("number_int") != "absent") & (kind_of("number_float") != "absent")
     ).select(
         "message_id",
-        to_int64(value_of("number_int"), kind_of("number_int")).alias("int_value"),
-        to_double(value_of("number_float"), kind_of("number_float")).alias("float_value"),
+        to_int64(value_of("number_int"), kind_of("number_int"), text_of("number_int")).alias("int_value"),
+        to_double(value_of("number_float"), kind_of("number_float"), text_of("number_float")).alias("float_value"),
     )
 
 
 def coerce_timestamps(topic: DataFrame) -> DataFrame:
     """Event time converted, for object payloads that hold a ``timestamp`` key."""
-    fields = payload_fields(topic)
-    event = to_event_time(value_of("timestamp"), kind_of("timestamp"))
+    fields = payload_fields(topic).where(F.col("_ep_is_object") & (kind_of("timestamp") != "absent"))
+    instant = fields.select("message_id", kind_of("timestamp").alias("k"), parse_instant(kind_of("timestamp"), text_of("timestamp")).alias("i"))
     return (
-        fields.where(F.col("_ep_is_object") & (kind_of("timestamp") != "absent"))
-        .select("message_id", event.alias("e"))
+        instant.select("message_id", event_time_of(F.col("k"), F.col("i")).alias("e"))
         .select("message_id", F.col("e.event_time").alias("event_time"), F.col("e.failed").alias("failed"))
     )
 

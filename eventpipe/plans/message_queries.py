@@ -157,7 +157,7 @@ def upsert_latest_messages_query(spark: SparkSession, folder: str, batches: int
     """
     ws = open_workspace(spark, "upsert", ())
     table = create_state_table(spark, f"`{ws.database}`.`latest`", ws.folder("latest"))
-    rows = load(spark, folder, "messages")
+    rows = load(spark, folder, "messages", spread=False)
     parts = rows.rdd.getNumPartitions()
     step = max(1, -(-parts // batches))
     pid = F.spark_partition_id()

@@ -40,7 +40,7 @@ def open_workspace(
     return Workspace(spark, root, database, created)
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Configure the session and read a landed table with its declared schema."""
     configure(spark)
-    return read_landed(spark, folder, name)
+    return read_landed(spark, folder, name, spread)

@@ -15,9 +15,22 @@ def landed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of a landed table by name (``requests``, ``topic_messages``, ...)."""
-    return spark.read.schema(LANDED[name]).parquet(landed_path(folder, name))
+def read_landed(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of a landed table by name (``requests``, ``topic_messages``, ...).
+
+    With ``spread`` (the default), a scan that yields fewer partitions than
+    the session has cores, such as one small file stored as a single row
+    group, is spread round-robin over all cores so per-row work such as
+    parsing runs in parallel.  A large table already scans as many more
+    splits than cores and is left untouched, so this costs nothing at scale.
+    Pass ``spread=False`` when the file order of rows matters.
+    """
+    df = spark.read.schema(LANDED[name]).parquet(landed_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_landed(

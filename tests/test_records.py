@@ -184,7 +184,7 @@ def test_every_row_has_one_outcome(spark, small):
 
 
 def test_plan_has_no_python_and_no_shuffle(spark, small):
-    topic = read_landed(spark, small, "topic_messages")
+    topic = read_landed(spark, small, "topic_messages", spread=False)
     plan = classify(topic)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
