@@ -44,10 +44,14 @@ def start_batches(
     trigger: dict | None = None,
     output_mode: str = "append",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with a replay-safe ``foreachBatch`` writer.
 
     The default trigger drains what is available and stops.
+    ``state_partitions`` sets the number of state-store partitions of a
+    stateful stream when it first starts (later restarts keep the number
+    recorded in the checkpoint); by default the session's shuffle partitions.
     """
     writer = (
         stream.writeStream.foreachBatch(BatchWriter(checkpoint, write))
@@ -56,7 +60,28 @@ def start_batches(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    if state_partitions is None:
+        return writer.start()
+    return with_shuffle_partitions(stream.sparkSession, state_partitions, writer.start)
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query with ``spark.sql.shuffle.partitions`` set, then restore the setting.
+
+    A stream reads the setting when it plans its first batch, so the query's
+    first batch is awaited before the setting is restored.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        query = start()
+        while query.isActive and query.lastProgress is None and query.exception() is None:
+            query.awaitTermination(0.2)
+        return query
+    finally:
+        spark.conf.set(key, before)
 
 
 def drain(*queries: StreamingQuery) -> None:

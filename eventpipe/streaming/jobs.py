@@ -72,6 +72,7 @@ def start_parse_once_per_id(
     trigger: dict | None = None,
     now: Column | dt.datetime | None = None,
     retention: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse a delivery stream so each ``message_id`` is processed once.
 
@@ -92,7 +93,7 @@ def start_parse_once_per_id(
         finally:
             classified.unpersist()
 
-    return start_batches(unique, checkpoint, write, trigger)
+    return start_batches(unique, checkpoint, write, trigger, state_partitions=state_partitions)
 
 
 def start_ingest(

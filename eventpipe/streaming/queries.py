@@ -24,7 +24,7 @@ from eventpipe.streaming import jobs, reports
 from eventpipe.streaming.batches import drain, start_batches
 
 # Files a landed table is split into when re-landed as a stream source.
-SOURCE_FILES = 8
+SOURCE_FILES = 4
 _ORDER = {"topic_messages": "publish_time", "requests": "received_at", "messages": "timestamp"}
 
 
@@ -67,6 +67,13 @@ def parse_topic_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, ws.tables["messages"])
 
 
+def stream_errors_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the parse job as a stream over the topic; return the dead-letter ``errors`` table."""
+    ws = open_workspace(spark, "parse_stream_errors", ("messages", "errors", "parse_metrics"))
+    _run_parse(ws, source(ws, folder, "topic_messages"), ws.checkpoint("parse"))
+    return read_table(spark, ws.tables["errors"])
+
+
 def route_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Records read, good and dead-lettered: the sum of the parse stream's per-batch counts."""
     ws = open_workspace(spark, "route_counts", ("messages", "errors", "parse_metrics"))
@@ -98,7 +105,11 @@ def parse_topic_exactly_once_query(spark: SparkSession, folder: str) -> DataFram
     ws = open_workspace(spark, "parse_once", ("messages", "errors"))
     topic = source(ws, folder, "topic_messages")
     for _ in range(2):
-        drain(jobs.start_parse_once_per_id(stream_of(ws, topic, TOPIC_MESSAGES), ws.tables["messages"], ws.tables["errors"], ws.checkpoint("parse")))
+        stream = stream_of(ws, topic, TOPIC_MESSAGES)
+        query = jobs.start_parse_once_per_id(
+            stream, ws.tables["messages"], ws.tables["errors"], ws.checkpoint("parse"), state_partitions=state_partitions(spark)
+        )
+        drain(query)
     return read_table(spark, ws.tables["messages"])
 
 
@@ -112,10 +123,16 @@ def dedup_deliveries_stream_query(spark: SparkSession, folder: str) -> DataFrame
         append(batch, table, write_id)
 
     for _ in range(2):
-        drain(start_batches(reports.dedup_deliveries(stream_of(ws, topic, TOPIC_MESSAGES)), ws.checkpoint("dedup"), write))
+        stream = reports.dedup_deliveries(stream_of(ws, topic, TOPIC_MESSAGES))
+        drain(start_batches(stream, ws.checkpoint("dedup"), write, state_partitions=state_partitions(spark)))
     return read_table(spark, table)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for the named stream queries: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _complete_result(ws: Workspace, stream: DataFrame, name: str, checkpoint: str) -> DataFrame:
     """Run an aggregating stream in complete mode; keep its latest full result in a table."""
     table = _result_table(ws, name, stream.schema)
@@ -123,7 +140,7 @@ def _complete_result(ws: Workspace, stream: DataFrame, name: str, checkpoint: st
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
         append(batch, table, "current")
 
-    drain(start_batches(stream, checkpoint, write, output_mode="complete"))
+    drain(start_batches(stream, checkpoint, write, output_mode="complete", state_partitions=state_partitions(ws.spark)))
     return read_table(ws.spark, table)
 
 
@@ -157,7 +174,7 @@ def event_time_windows_stream_query(spark: SparkSession, folder: str) -> DataFra
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
         append(batch, table, write_id)
 
-    drain(start_batches(stream, ws.checkpoint("windows"), write))
+    drain(start_batches(stream, ws.checkpoint("windows"), write, state_partitions=state_partitions(spark)))
     return read_table(spark, table)
 
 
