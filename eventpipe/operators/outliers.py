@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.message_reports import finite
+from eventpipe.operators.quantiles import group_medians
 
 
-def number_float_outliers(messages: DataFrame, min_rows: int = 20, threshold: float = 10.0) -> DataFrame:
+def number_float_outliers(
+    messages: DataFrame, min_rows: int = 20, threshold: float = 10.0, max_candidates: int = 200_000
+) -> DataFrame:
     """Rows whose ``number_float`` lies more than ``threshold`` MADs from their name's median.
 
     Only names with at least ``min_rows`` finite values take part, and only
     when their MAD is positive.  Medians are exact (mean of the two middle
-    values for even counts).
+    values for even counts) and computed by :func:`group_medians`, so a hot
+    name is never held in one task.
     """
     x = F.col("number_float")
     rows = messages.where(F.col("message").isNotNull() & finite(x)).select("message", "timestamp", "number_float")
-    centre = (
-        rows.groupBy("message")
-        .agg(F.count(F.lit(1)).alias("n"), F.median("number_float").alias("median"))
-        .where(F.col("n") >= min_rows)
-    )
-    dev = rows.join(centre, "message").withColumn("dev", F.abs(x - F.col("median")))
-    spread = dev.groupBy("message").agg(F.median("dev").alias("mad"))
+    centre = group_medians(rows, "message", "number_float", max_candidates).where(F.col("n") >= min_rows)
+    dev = rows.join(centre.select("message", "median"), "message").withColumn("dev", F.abs(x - F.col("median")))
+    spread = group_medians(dev, "message", "dev", max_candidates).select("message", F.col("median").alias("mad"))
     return (
         dev.join(spread, "message")
         .where((F.col("mad") > 0) & (F.col("dev") > F.lit(threshold) * F.col("mad")))
