@@ -26,6 +26,7 @@ passes, a null number fails.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,7 +171,11 @@ def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> Data
         err.alias("error_code"),
         message.alias("err_message"),
     )
-    return out
+    # Observed metrics report each run's outcome counts.  The observation is
+    # also a code-generation boundary: it keeps the classifier's large
+    # generated code apart from whatever aggregates its output, so neither
+    # stage's generated method outgrows the JVM's 64 KB limit.
+    return out.observe(f"record_outcomes_{uuid.uuid4().hex[:12]}", *outcome_counts())
 
 
 def valid_rows(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

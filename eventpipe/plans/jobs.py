@@ -19,7 +19,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventpipe.operators.enrich import with_sum
 from eventpipe.operators.records import classify, error_rows, outcome_counts, valid_rows
@@ -75,13 +74,12 @@ def run_parse(
 
 def record_counts(classified: DataFrame, write_id: str, metrics_table: str | None) -> None:
     """Log the records read, good and dead-lettered, and append them to ``metrics_table``."""
-    counts = classified.agg(*outcome_counts())
+    row = classified.agg(*outcome_counts()).first()
+    log.info("parse %s: records=%s good=%s errors=%s", write_id, row["records"], row["good"], row["errors"])
     if metrics_table:
+        spark = classified.sparkSession
+        counts = spark.createDataFrame([(row["records"], row["good"], row["errors"])], "records long, good long, errors long")
         append(counts, metrics_table, write_id)
-        row = rows_of_write(classified.sparkSession, metrics_table, write_id).first()
-    else:
-        row = counts.first()
-    log.info("parse %s: records=%s good=%s errors=%s", write_id, row["records"], row["good"], row["errors"])
 
 
 def run_enrich(

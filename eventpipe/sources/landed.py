@@ -36,7 +36,11 @@ def read_landed(spark: SparkSession, folder: str, name: str, spread: bool = True
 def stream_landed(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The same landed table read as a stream of its files."""
+    """A landed table stored as a folder of files, read as a stream of new files.
+
+    A stream source lists a folder, so a table stored as one bare file must
+    first be re-landed with :func:`land_files`.
+    """
     reader = spark.readStream.schema(LANDED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

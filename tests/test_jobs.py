@@ -124,3 +124,24 @@ def test_same_payload_twice_gives_two_rows(spark):
     value = b'{"message": "m", "number_int": 1, "number_float": 2.0, "timestamp": "2022-12-15"}'
     topic = spark.createDataFrame([(value,), (value,)], "value binary")
     assert run_parse(topic, ws.tables["messages"], ws.tables["errors"], "p").count() == 2
+
+
+def test_created_tables_have_the_declared_columns(spark):
+    ws = open_workspace(spark, "schemas", ("raw", "messages", "errors", "enriched"))
+    got = {
+        name: [(f.name, f.dataType.simpleString()) for f in read_table(spark, table).schema.fields]
+        for name, table in ws.tables.items()
+    }
+    assert got == {
+        "raw": [("timestamp", "timestamp"), ("raw", "string")],
+        "messages": [("message", "string"), ("number_int", "bigint"), ("number_float", "double"), ("timestamp", "timestamp")],
+        "errors": [("err_message", "string"), ("timestamp", "timestamp")],
+        "enriched": [
+            ("message", "string"),
+            ("number_int", "bigint"),
+            ("number_float", "double"),
+            ("timestamp", "timestamp"),
+            ("sum", "double"),
+        ],
+    }
+    assert "_write_id" in spark.table(ws.tables["raw"]).columns
