@@ -21,7 +21,10 @@ def number_float_outliers(
     """
     x = F.col("number_float")
     rows = messages.where(F.col("message").isNotNull() & finite(x)).select("message", "timestamp", "number_float")
-    centre = group_medians(rows, "message", "number_float", max_candidates).where(F.col("n") >= min_rows)
+    # Only names with enough rows take part; most names in a long tail have few.
+    eligible = rows.groupBy("message").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
+    rows = rows.join(eligible.select("message"), "message", "left_semi")
+    centre = group_medians(rows, "message", "number_float", max_candidates)
     dev = rows.join(centre.select("message", "median"), "message").withColumn("dev", F.abs(x - F.col("median")))
     spread = group_medians(dev, "message", "dev", max_candidates).select("message", F.col("median").alias("mad"))
     return (

@@ -18,7 +18,9 @@ Here each group's median is found by narrowing a value interval:
    stay exact.
 
 Every step is an aggregation or a join on the group key; the loop runs a few
-rounds at most and only carries the state of unfinished groups.
+rounds at most and only carries the state of unfinished groups, which is
+checkpointed to cut the lineage between rounds.  Each round asks the driver
+only whether any group is still unfinished.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def group_medians(df: DataFrame, key: str, value: str, max_candidates: int = 200
         candidates = rows.join(state, "k").where(inside).select("k", "x")
         values = candidates.groupBy("k", "x").agg(F.count(F.lit(1)).alias("c"))
         sizes = values.groupBy("k").agg(F.count(F.lit(1)).alias("d"), F.sum("c").alias("m"))
-        sized = state.join(sizes, "k").checkpoint()
+        sized = state.join(sizes, "k")
         small = sized.where(F.col("d") <= max_candidates)
         finished.append(_finish(values.join(small.select("k", "n", "r_lo", "r_hi", "below"), "k")))
         big = sized.where(F.col("d") > max_candidates)

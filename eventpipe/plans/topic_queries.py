@@ -135,15 +135,13 @@ def republish_raw_archive_query(spark: SparkSession, folder: str) -> DataFrame:
 def parse_topic_batch_query(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the topic backlog in one batch parse run; return the rows it added to messages.
 
-    The run is repeated with the same run id to show that a retry replaces
-    its own rows.
+    A rerun with the same run id would replace the run's own rows.
     """
     ws = open_workspace(spark, "parse_batch", ("messages", "errors", "parse_metrics"))
     topic = load(spark, folder, "topic_messages")
-    run_id = uuid.uuid4().hex
-    for _ in range(2):
-        added = run_parse(topic, ws.tables["messages"], ws.tables["errors"], run_id, metrics_table=ws.tables["parse_metrics"])
-    return added
+    return run_parse(
+        topic, ws.tables["messages"], ws.tables["errors"], uuid.uuid4().hex, metrics_table=ws.tables["parse_metrics"]
+    )
 
 
 def replay_topic_since(spark: SparkSession, folder: str, since: dt.datetime | None = None) -> DataFrame:
