@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators.message_reports import finite
 from eventpipe.operators.quantiles import group_medians
+from eventpipe.session import ensure_checkpoint_dir
 
 
 def number_float_outliers(
@@ -19,12 +20,15 @@ def number_float_outliers(
     values for even counts) and computed by :func:`group_medians`, so a hot
     name is never held in one task.
     """
+    ensure_checkpoint_dir(messages.sparkSession)
     x = F.col("number_float")
     rows = messages.where(F.col("message").isNotNull() & finite(x)).select("message", "timestamp", "number_float")
     # Only names with enough rows take part; most names in a long tail have few.
     eligible = rows.groupBy("message").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
     rows = rows.join(eligible.select("message"), "message", "left_semi")
-    centre = group_medians(rows, "message", "number_float", max_candidates)
+    # One row per eligible name; checkpointed so the second median pass and
+    # the final join do not recompute the first.
+    centre = group_medians(rows, "message", "number_float", max_candidates).checkpoint()
     dev = rows.join(centre.select("message", "median"), "message").withColumn("dev", F.abs(x - F.col("median")))
     spread = group_medians(dev, "message", "dev", max_candidates).select("message", F.col("median").alias("mad"))
     return (
