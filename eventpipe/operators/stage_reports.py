@@ -79,6 +79,37 @@ FROM errors GROUP BY 1, 2
 """
 
 
+def error_text_drift(errors: DataFrame) -> DataFrame:
+    """Per UTC day, dead-letter texts seen that day for the first time, to spot new producer bugs.
+
+    One row per (day, err_message) where the day is the text's first day:
+    its occurrences that day and its error code.  Texts are combined per
+    (text, day) map-side before the first day of each text is taken.
+    """
+    per_day = (
+        errors.where(F.col("timestamp").isNotNull() & F.col("err_message").isNotNull())
+        .groupBy("err_message", utc_day(F.col("timestamp")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    first = per_day.groupBy("err_message").agg(F.min_by(F.struct("day", "occurrences"), F.col("day")).alias("f"))
+    return first.select(
+        F.col("f.day").alias("day"),
+        "err_message",
+        dead_letter_code(F.col("err_message")).alias("error_code"),
+        F.col("f.occurrences").alias("occurrences"),
+    )
+
+
+ERROR_TEXT_DRIFT_SQL = """
+WITH d AS (SELECT err_message, CAST(timezone('UTC', "timestamp") AS DATE) AS day, COUNT(*) AS occurrences
+           FROM errors WHERE "timestamp" IS NOT NULL AND err_message IS NOT NULL GROUP BY 1, 2),
+     f AS (SELECT err_message, MIN(day) AS day FROM d GROUP BY err_message)
+SELECT d.day, d.err_message, c.error_code, d.occurrences
+FROM d JOIN f USING (err_message, day)
+JOIN (SELECT DISTINCT err_message, error_code FROM (""" + CLASSIFY_DEAD_LETTERS_SQL + """)) c USING (err_message)
+"""
+
+
 def daily_table_counts(
     requests: DataFrame, raw_archive: DataFrame, topic: DataFrame, messages: DataFrame, errors: DataFrame
 ) -> DataFrame:

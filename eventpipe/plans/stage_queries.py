@@ -22,6 +22,11 @@ def dead_letter_daily_query(spark: SparkSession, folder: str) -> DataFrame:
     return sr.dead_letter_daily(load(spark, folder, "errors"))
 
 
+def error_text_drift_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead-letter texts on the day they first appear, with their code and count."""
+    return sr.error_text_drift(load(spark, folder, "errors"))
+
+
 def daily_table_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """One row per day counting traffic in every stage table."""
     return sr.daily_table_counts(

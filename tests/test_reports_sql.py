@@ -43,6 +43,7 @@ CASES = {
     "payload_size_histogram": (_t(tr.payload_size_histogram), tr.PAYLOAD_SIZE_HISTOGRAM_SQL),
     "classify_dead_letters": (_e(sr.classify_dead_letters), sr.CLASSIFY_DEAD_LETTERS_SQL),
     "dead_letter_daily": (_e(sr.dead_letter_daily), sr.DEAD_LETTER_DAILY_SQL),
+    "error_text_drift": (_e(sr.error_text_drift), sr.ERROR_TEXT_DRIFT_SQL),
     "archive_topic_reconciliation": (
         lambda spark, folder: tr.archive_topic_reconciliation(
             read_landed(spark, folder, "raw_archive"), read_landed(spark, folder, "topic_messages")
