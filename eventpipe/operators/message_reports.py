@@ -19,6 +19,7 @@ from eventpipe.operators.enrich import sum_column
 
 # Salt buckets used to split one name's rows across tasks in two-phase top-k.
 SALT_BUCKETS = 64
+MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -161,10 +162,11 @@ def _two_phase_top(
 ) -> DataFrame:
     """Exact top-k per group, skew-safe.
 
-    Phase one ranks within (group, salt) and keeps k rows per salt bucket, so
-    a hot group is spread over ``SALT_BUCKETS`` tasks; phase two ranks the at
-    most ``k * SALT_BUCKETS`` survivors of each group.  Every row of the true
-    top k survives phase one because it is in the top k of its own bucket.
+    Phase one ranks within (group, salt) and keeps k rows per salt value, so
+    a hot group is spread over as many tasks as it has salt values; phase two
+    ranks the survivors of each group (at most k per salt value).  Every row
+    of the true top k survives phase one because it is in the top k of its
+    own salt value.
     """
     salted = df.withColumn("_ep_salt", salt)
     local = Window.partitionBy(*group, "_ep_salt").orderBy(*order)
@@ -206,14 +208,15 @@ def latest_three_per_message(messages: DataFrame, k: int = 3) -> DataFrame:
     """The k most recent rows of each name, duplicates counted as separate rows.
 
     Equal timestamps are ordered by the numbers so the result is repeatable.
-    The ranking is two-phase with a salt over the whole row, so a hot name is
-    ranked by many tasks.
+    The ranking is two-phase, salted by input partition, so a hot name is
+    ranked by as many tasks as the input has splits.
     """
     rows = messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
     order = [F.desc("timestamp"), F.desc_nulls_last("number_int"), F.desc_nulls_last("number_float")]
-    # Copies of one row share a bucket; that bucket still keeps k of them.
-    salt = F.pmod(F.xxhash64("message", "timestamp", "number_int", "number_float"), F.lit(SALT_BUCKETS))
-    ranked = _two_phase_top(rows, ["message"], order, k, salt, "rank")
+    # The input partition is the salt: a phase-one group never exceeds one
+    # input split, however large the name, and there are as many groups per
+    # name as the input has splits.
+    ranked = _two_phase_top(rows, ["message"], order, k, F.spark_partition_id(), "rank")
     return ranked.select("message", F.col("rank").cast("int"), "timestamp", "number_int", "number_float")
 
 
@@ -227,15 +230,16 @@ WHERE rank <= 3
 """
 
 
-def running_totals_per_message(messages: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def running_totals_per_message(messages: DataFrame, bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Running row count and exact integer total per name up to each row's event time.
 
     Skew-safe prefix sums in three steps, none of which puts a whole name in
     one task:
 
     1. combine rows per (name, timestamp): counts and integer sums;
-    2. total those per (name, time bucket) and carry the totals of earlier
-       buckets forward (a window over at most one row per bucket);
+    2. total those per (name, minute) and carry the totals of earlier
+       minutes forward (a window over at most one row per minute of the
+       name's history);
     3. run the prefix sum inside each (name, bucket) and add the carry.
 
     Rows are then joined back on (name, timestamp); a hot (name, timestamp)
