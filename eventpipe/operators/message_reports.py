@@ -345,27 +345,32 @@ WINDOW w AS (PARTITION BY message ORDER BY epoch_us("timestamp")
 """
 
 
-def silent_message_gaps(messages: DataFrame, min_gap_seconds: int = 6 * 3600) -> DataFrame:
+def silent_message_gaps(
+    messages: DataFrame, min_gap_seconds: int = 6 * 3600, bucket_micros: int = MICROS_PER_MINUTE
+) -> DataFrame:
     """Consecutive distinct event times of a name more than ``min_gap_seconds`` apart.
 
-    Skew-safe: distinct instants are ordered within (name, UTC day); the gap
-    that crosses into a day is found from a per-(name, day) summary of first
-    and last instants, which has at most one row per day per name.
+    Skew-safe: distinct instants are ordered within (name, minute); the gap
+    that crosses into a minute is found from a per-(name, minute) summary of
+    first and last instants, a window over at most one row per minute of the
+    name's history.
     """
     instants = (
         messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
         .select("message", "timestamp")
         .distinct()
-        .withColumn("day", F.floor(_micros(F.col("timestamp")) / F.lit(MICROS_PER_DAY)))
+        .withColumn("bucket", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
     )
-    inside = Window.partitionBy("message", "day").orderBy("timestamp")
+    inside = Window.partitionBy("message", "bucket").orderBy("timestamp")
     within = instants.select(
         "message", F.lag("timestamp").over(inside).alias("gap_start"), F.col("timestamp").alias("gap_end")
     ).where(F.col("gap_start").isNotNull())
-    days = instants.groupBy("message", "day").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-    across = days.select(
+    buckets = instants.groupBy("message", "bucket").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    across = buckets.select(
         "message",
-        F.lag("last").over(Window.partitionBy("message").orderBy("day")).alias("gap_start"),
+        F.lag("last").over(Window.partitionBy("message").orderBy("bucket")).alias("gap_start"),
         F.col("first").alias("gap_end"),
     ).where(F.col("gap_start").isNotNull())
     gap = (_micros(F.col("gap_end")) - _micros(F.col("gap_start"))) / F.lit(1_000_000.0)
