@@ -416,7 +416,7 @@ def name_variants(messages: DataFrame) -> DataFrame:
 
 
 NAME_VARIANTS_SQL = r"""
-SELECT normalized, COUNT(*) AS variants, SUM(n) AS rows FROM (
+SELECT normalized, COUNT(*) AS variants, CAST(SUM(n) AS BIGINT) AS rows FROM (
   SELECT lower(regexp_replace(message, '^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$', '', 'g')) AS normalized,
          COUNT(*) AS n
   FROM messages WHERE message IS NOT NULL GROUP BY message)

@@ -171,7 +171,7 @@ def payload_size_histogram(topic: DataFrame) -> DataFrame:
 
 PAYLOAD_SIZE_HISTOGRAM_SQL = """
 SELECT bucket, CASE WHEN bucket < 0 THEN 0 ELSE CAST(1 AS BIGINT) << bucket END AS min_bytes,
-       COUNT(*) AS payloads, SUM(size) AS total_bytes
+       COUNT(*) AS payloads, CAST(SUM(size) AS BIGINT) AS total_bytes
 FROM (SELECT octet_length(value) AS size,
              CASE WHEN octet_length(value) = 0 THEN -1 ELSE CAST(floor(log2(octet_length(value))) AS INTEGER) END AS bucket
       FROM topic_messages)
