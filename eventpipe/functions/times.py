@@ -44,7 +44,9 @@ def _civil_instant(text: Column) -> Column:
     minute = F.coalesce(part(5).try_cast("int"), F.lit(0))
     whole_sec = F.coalesce(part(6).try_cast("int"), F.lit(0))
     fraction = F.coalesce(F.substring(F.concat(part(7), F.lit("000000")), 1, 6).try_cast("int"), F.lit(0))
-    seconds = (whole_sec.cast("decimal(8,6)") + fraction.cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
+    # Whole seconds (at most 2 digits) plus microseconds (at most 6 digits).
+    micros = whole_sec.cast("decimal(2,0)") * F.lit(1000000) + fraction.cast("decimal(6,0)")
+    seconds = (micros / F.lit(1000000)).cast("decimal(8,6)")
     signed = F.length(offset) == 6
     sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     off_h = F.when(signed, F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))

@@ -65,6 +65,9 @@ FIELD_CASES = [
     ("timestamp", '"2022-12-15T10:11:12+02:00"', None, dt.datetime(2022, 12, 15, 8, 11, 12)),
     ("timestamp", '"2022-12-15T10:11:12Z"', None, dt.datetime(2022, 12, 15, 10, 11, 12)),
     ("timestamp", '"2022-1-5 3:04"', None, dt.datetime(2022, 1, 5, 3, 4)),
+    ("timestamp", '"2022-12-15 10:11:12.345"', None, dt.datetime(2022, 12, 15, 10, 11, 12, 345000)),
+    ("timestamp", '"2022-12-15T10:11:12.1234567Z"', None, dt.datetime(2022, 12, 15, 10, 11, 12, 123456)),
+    ("timestamp", '"2022-12-15 23:59:59.999999-01:30"', None, dt.datetime(2022, 12, 16, 1, 29, 59, 999999)),
     ("timestamp", '"10:11:12"', "invalid_timestamp", None),
     ("timestamp", '"2022-02-30"', "invalid_timestamp", None),
     ("timestamp", '"2022-13-01"', "invalid_timestamp", None),
