@@ -69,3 +69,37 @@ def test_classify_agrees_with_brute_force(spark, payloads):
                 assert float(r.message) == float(message), payload
             else:
                 assert r.message == message, payload
+
+
+BODIES = st.one_of(
+    st.none(),
+    st.text(max_size=30),
+    st.tuples(FIELDS, st.integers(0, 5)).map(lambda p: _encode(*p).decode("utf-8")),
+    st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=4), inner, max_size=3)).map(
+        lambda v: json.dumps(v, ensure_ascii=False)
+    ),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(bodies=st.lists(st.tuples(st.sampled_from(["POST", "POST", "post", "GET"]), BODIES), min_size=30, max_size=100))
+def test_gate_and_archive_agree_with_brute_force(spark, bodies):
+    import datetime as dt
+
+    from eventpipe.operators.request_reports import raw_archive_rows
+    from eventpipe.operators.requests import request_status
+
+    t = dt.datetime(2026, 3, 2, 10, 0, 0, 999999)
+    df = spark.createDataFrame(
+        [(i, t, m, None, b) for i, (m, b) in enumerate(bodies)],
+        "request_id long, received_at timestamp, method string, content_type string, body string",
+    )
+    status = {r.request_id: (r.status, r.error) for r in request_status(df).collect()}
+    archived = {r.request_id: r for r in raw_archive_rows(df).collect()}
+    for i, (method, body) in enumerate(bodies):
+        assert status[i] == bf.request_status(method, body), body
+        if status[i][0] == 204:
+            assert bf.strict_json(archived[i].raw) == bf.strict_json(body), body
+            assert archived[i].timestamp == t.replace(microsecond=0)
+        else:
+            assert i not in archived
