@@ -391,6 +391,71 @@ SELECT message, gap_start, gap_end, gap_seconds FROM (
 WHERE gap_seconds > 21600
 """
 
+def session_activity(
+    messages: DataFrame, min_gap_seconds: int = 6 * 3600, bucket_micros: int = MICROS_PER_MINUTE
+) -> DataFrame:
+    """Activity sessions per name: runs of event times without a silence over ``min_gap_seconds``.
+
+    One row per session: ``message``, ``session_start``, ``session_end`` (first
+    and last event time) and ``rows`` (rows in the session, duplicates
+    included).  The complement of :func:`silent_message_gaps`.
+
+    Skew-safe like the gap finder: instants are combined per (name, time)
+    map-side, ordered within (name, minute), and session starts are carried
+    across minutes through a per-(name, minute) summary, a window over at most
+    one row per minute of the name's history.
+    """
+    gap = F.lit(min_gap_seconds * 1_000_000)
+    instants = (
+        messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("message", "timestamp")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("t", _micros(F.col("timestamp")))
+        .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros)))
+    )
+    inside = Window.partitionBy("message", "bucket").orderBy("t")
+    by_bucket = Window.partitionBy("message").orderBy("bucket")
+    summary = instants.groupBy("message", "bucket").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    summary = summary.withColumn("prev_last", F.lag("last").over(by_bucket))
+    # An instant starts a session when the previous instant of its name is
+    # missing or more than the gap earlier; the previous instant is in the
+    # same minute, or it is the last instant of an earlier minute.
+    local = instants.join(summary.select("message", "bucket", "prev_last"), ["message", "bucket"]).withColumn(
+        "prev", F.coalesce(F.lag("t").over(inside), F.col("prev_last"))
+    )
+    flagged = local.withColumn("starts", F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap))
+    flagged = flagged.withColumn(
+        "start_here",
+        F.max(F.when(F.col("starts"), F.col("t"))).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    last_start = flagged.groupBy("message", "bucket").agg(F.max(F.when(F.col("starts"), F.col("t"))).alias("bucket_start"))
+    carried = last_start.withColumn(
+        "carry",
+        F.last("bucket_start", ignorenulls=True).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    sessions = flagged.join(carried.select("message", "bucket", "carry"), ["message", "bucket"]).withColumn(
+        "session", F.coalesce(F.col("start_here"), F.col("carry"))
+    )
+    return sessions.groupBy("message", "session").agg(
+        F.timestamp_micros(F.min("t")).alias("session_start"),
+        F.timestamp_micros(F.max("t")).alias("session_end"),
+        F.sum("n").alias("rows"),
+    ).drop("session")
+
+
+SESSION_ACTIVITY_SQL = """
+WITH i AS (SELECT message, "timestamp", COUNT(*) AS n FROM messages
+           WHERE message IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2),
+     f AS (SELECT *, CASE WHEN LAG("timestamp") OVER w IS NULL
+                            OR epoch_us("timestamp") - epoch_us(LAG("timestamp") OVER w) > 21600000000
+                          THEN 1 ELSE 0 END AS starts
+           FROM i WINDOW w AS (PARTITION BY message ORDER BY "timestamp")),
+     s AS (SELECT *, SUM(starts) OVER (PARTITION BY message ORDER BY "timestamp"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT message, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end, CAST(SUM(n) AS BIGINT) AS rows
+FROM s GROUP BY message, session
+"""
+
 # Unicode White_Space characters trimmed from both ends of a name.
 WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 

@@ -70,6 +70,11 @@ def silent_message_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
     return mr.silent_message_gaps(load(spark, folder, "messages"))
 
 
+def session_activity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity sessions per name, split by silences over six hours."""
+    return mr.session_activity(load(spark, folder, "messages"))
+
+
 def name_variants_query(spark: SparkSession, folder: str) -> DataFrame:
     """Names differing only in case or surrounding white space, grouped."""
     return mr.name_variants(load(spark, folder, "messages"))

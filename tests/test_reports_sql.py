@@ -37,6 +37,7 @@ CASES = {
     "rolling_float_average_24h": (_m(mr.rolling_float_average_24h), mr.ROLLING_FLOAT_AVERAGE_24H_SQL),
     "silent_message_gaps": (_m(mr.silent_message_gaps), mr.SILENT_MESSAGE_GAPS_SQL),
     "name_variants": (_m(mr.name_variants), mr.NAME_VARIANTS_SQL),
+    "session_activity": (_m(mr.session_activity), mr.SESSION_ACTIVITY_SQL),
     "number_float_outliers": (_m(number_float_outliers), NUMBER_FLOAT_OUTLIERS_SQL),
     "heavy_names": (_m(sketches.heavy_names), sketches.HEAVY_NAMES_SQL),
     "duplicate_deliveries": (_t(tr.duplicate_deliveries), tr.DUPLICATE_DELIVERIES_SQL),
