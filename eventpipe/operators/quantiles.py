@@ -61,7 +61,8 @@ def group_medians(df: DataFrame, key: str, value: str, max_candidates: int = 200
     for _ in range(MAX_ROUNDS):
         inside = (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
         candidates = rows.join(state, "k").where(inside).select("k", "x")
-        values = candidates.groupBy("k", "x").agg(F.count(F.lit(1)).alias("c"))
+        # Written once per round: the size check and the finish both read it.
+        values = candidates.groupBy("k", "x").agg(F.count(F.lit(1)).alias("c")).checkpoint()
         sizes = values.groupBy("k").agg(F.count(F.lit(1)).alias("d"), F.sum("c").alias("m"))
         sized = state.join(sizes, "k")
         small = sized.where(F.col("d") <= max_candidates)
