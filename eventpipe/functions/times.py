@@ -5,8 +5,9 @@ Accepted shapes:
 * epoch seconds, as a JSON number or string: an optional minus, 1 to 12
   digits and up to 6 fraction digits;
 * a date ``YYYY-M-D`` alone (midnight), or followed by a space or ``T`` and a
-  time ``H:M[:S[.fraction]]`` with an optional ``Z`` or ``+HH:MM``/``-HH:MM``
-  offset.  Text without an offset is UTC.
+  time ``H:M[:S[.fraction]]`` (fraction of 1 to 9 digits, kept to the
+  microsecond) with an optional ``Z`` or ``+HH:MM``/``-HH:MM`` offset.  Text
+  without an offset is UTC.
 
 Everything else is rejected: time-only text, impossible dates, instants
 outside the years 1 to 9999, empty text, booleans, arrays and objects.
@@ -22,39 +23,23 @@ EPOCH_TEXT = r"^-?[0-9]{1,12}(?:\.[0-9]{1,6})?$"
 # Calendar date, optional time and optional UTC offset.
 CIVIL_TEXT = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
 
-# A trailing UTC offset: Z, or +HH:MM / -HH:MM.
-OFFSET_TEXT = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# Datetime pattern for text that matched CIVIL_TEXT, once a 'T' separator is
+# read as a space: date, optional time with optional seconds, fraction and offset.
+CIVIL_PATTERN = "yyyy-M-d[ H:m[:s[.SSSSSSSSS]][XXX]]"
 
 
 def _civil_instant(text: Column) -> Column:
-    """Instant of text already known to match CIVIL_TEXT (null when impossible)."""
-    offset = F.regexp_extract(text, OFFSET_TEXT, 1)
-    # Without the offset the text splits into year, month, day, [hour, minute, [second, [fraction]]].
-    parts = F.split(F.regexp_replace(text, OFFSET_TEXT, ""), "[-T :.]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i))
-
-    year, month, day = (part(i).try_cast("int") for i in (1, 2, 3))
-    hour = F.coalesce(part(4).try_cast("int"), F.lit(0))
-    minute = F.coalesce(part(5).try_cast("int"), F.lit(0))
-    whole_sec = F.coalesce(part(6).try_cast("int"), F.lit(0))
-    fraction = F.coalesce(F.substring(F.concat(part(7), F.lit("000000")), 1, 6).try_cast("int"), F.lit(0))
-    # Whole seconds (at most 2 digits) plus microseconds (at most 6 digits).
-    micros = whole_sec.cast("decimal(2,0)") * F.lit(1000000) + fraction.cast("decimal(6,0)")
-    seconds = (micros / F.lit(1000000)).cast("decimal(8,6)")
-    signed = F.length(offset) == 6
-    sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(signed, F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))
-    off_m = F.when(signed, F.substring(offset, 5, 2).try_cast("int")).otherwise(F.lit(0))
-    local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
-    shift = (sign * (off_h * 3600 + off_m * 60)).cast("bigint") * F.lit(1000000)
-    valid = (hour < 24) & (minute < 60) & (whole_sec < 60) & (off_h < 24) & (off_m < 60)
-    return F.when(valid, F.timestamp_micros(F.unix_micros(local) - shift))
+    """Instant of text already known to match CIVIL_TEXT (null when impossible).
+
+    Spark's strict datetime parser rejects impossible dates, hours over 23,
+    minutes and seconds over 59 and offsets of 24 hours or more; text without
+    an offset is read in the session time zone, which ``configure`` sets to UTC.
+    """
+    return F.try_to_timestamp(F.translate(text, "T", " "), F.lit(CIVIL_PATTERN))
 
 
 def _epoch_seconds(text: Column) -> Column:

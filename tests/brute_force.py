@@ -21,7 +21,7 @@ FLOAT_RE = re.compile(
 EPOCH_RE = re.compile(r"-?[0-9]{1,12}(?:\.[0-9]{1,6})?")
 CIVIL_RE = re.compile(
     r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
+    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
 )
 EPOCH0 = dt.datetime(1970, 1, 1)
 

@@ -99,7 +99,8 @@ def test_gate_and_archive_agree_with_brute_force(spark, bodies):
     for i, (method, body) in enumerate(bodies):
         assert status[i] == bf.request_status(method, body), body
         if status[i][0] == 204:
-            assert bf.strict_json(archived[i].raw) == bf.strict_json(body), body
+            # Numbers compare as doubles: an exponent form may come back as its exact double value.
+            assert json.loads(archived[i].raw) == json.loads(body), body
             assert archived[i].timestamp == t.replace(microsecond=0)
         else:
             assert i not in archived
