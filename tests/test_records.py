@@ -80,10 +80,6 @@ FIELD_CASES = [
 ]
 
 
-def _utc(spark, value):
-    return value
-
-
 @pytest.mark.parametrize("name,json_value,code,expected", FIELD_CASES)
 def test_field_edge_cases(spark, name, json_value, code, expected):
     fields = {name: json_value}
