@@ -20,7 +20,6 @@ from eventpipe.operators.enrich import sum_column
 # Salt buckets used to split one name's rows across tasks in two-phase top-k.
 SALT_BUCKETS = 64
 MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
