@@ -19,6 +19,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpipe.operators.enrich import with_sum
 from eventpipe.operators.records import classify, error_rows, outcome_counts, valid_rows
@@ -96,3 +97,17 @@ def run_enrich(
     append(with_sum(read_table(spark, source_table)), enriched_table, run_id)
     export_ndjson(read_table(spark, enriched_table), export_folder)
     return read_ndjson(spark, export_folder)
+
+
+def export_run_ndjson(spark: SparkSession, enriched_table: str, run_id: str, folder: str) -> DataFrame:
+    """Export only one run's enriched rows, as NDJSON under ``folder/run_id=<run_id>``.
+
+    For consumers that cannot reread the whole table every hour.  The run's
+    rows are read by partition pruning on the hidden write id; with dynamic
+    partition overwrite only that run's subfolder is replaced, so a retried
+    run rewrites its own export and every other run's export stays.
+    Returns that run's export read back.
+    """
+    rows = rows_of_write(spark, enriched_table, run_id).withColumn("run_id", F.lit(run_id))
+    export_ndjson(rows, folder, partition_by=("run_id",))
+    return read_ndjson(spark, f"{folder.rstrip('/')}/run_id={run_id}")

@@ -12,12 +12,12 @@ from eventpipe.operators import sketches
 from eventpipe.operators.enrich import with_sum
 from eventpipe.operators.latest_state import create_state_table, merge_latest, read_state
 from eventpipe.operators.outliers import number_float_outliers
-from eventpipe.plans.jobs import run_enrich
+from eventpipe.plans.jobs import export_run_ndjson, run_enrich
 from eventpipe.plans.workspace import load, open_workspace
 from eventpipe.sources.export import export_ndjson, read_ndjson
-from eventpipe.sources.tables import append
+from eventpipe.sources.tables import append, read_table
 from eventpipe.schemas import ENRICHED
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 
 def enrich_sum_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +135,19 @@ def enrich_rerun_same_run_query(spark: SparkSession, folder: str) -> DataFrame:
     return exported
 
 
+def export_incremental_ndjson_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Two hourly enrich runs, each exporting only its own rows; return both runs' exports read back.
+
+    The second run is retried once, which rewrites only its own export.
+    """
+    ws = _messages_table(spark, folder, "enrich_incremental")
+    out = ws.folder("export")
+    for run_id in ("run-1", "run-2", "run-2"):
+        append(with_sum(read_table(spark, ws.tables["messages"])), ws.tables["enriched"], run_id)
+        export_run_ndjson(spark, ws.tables["enriched"], run_id, out)
+    return read_ndjson(spark, out, StructType([*ENRICHED.fields, StructField("run_id", StringType(), True)]))
+
+
 def export_enriched_ndjson_query(spark: SparkSession, folder: str) -> DataFrame:
     """Export enriched rows as NDJSON into a folder and read them back without loss."""
     ws = open_workspace(spark, "export", ())

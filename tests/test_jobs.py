@@ -145,3 +145,19 @@ def test_created_tables_have_the_declared_columns(spark):
         ],
     }
     assert "_write_id" in spark.table(ws.tables["raw"]).columns
+
+
+def test_incremental_export_replaces_only_its_run(spark):
+    from eventpipe.plans.jobs import export_run_ndjson
+
+    ws = open_workspace(spark, "incremental", ("enriched",))
+    out = ws.folder("export")
+    append(with_sum(_messages(spark, [("a", 1, 1.0, T0)] * 2)), ws.tables["enriched"], "r1")
+    first = export_run_ndjson(spark, ws.tables["enriched"], "r1", out).count()
+    append(with_sum(_messages(spark, [("b", 1, 1.0, T0)])), ws.tables["enriched"], "r2")
+    export_run_ndjson(spark, ws.tables["enriched"], "r2", out)
+    append(with_sum(_messages(spark, [("c", 1, 1.0, T0)] * 3)), ws.tables["enriched"], "r2")
+    again = export_run_ndjson(spark, ws.tables["enriched"], "r2", out).collect()
+    assert first == 2
+    assert sorted(r.message for r in again) == ["c", "c", "c"]
+    assert read_ndjson(spark, f"{out}/run_id=r1").count() == 2
