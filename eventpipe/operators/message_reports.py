@@ -300,37 +300,87 @@ WINDOW w AS (PARTITION BY message ORDER BY "timestamp" RANGE BETWEEN UNBOUNDED P
 """
 
 
-def rolling_float_average_24h(messages: DataFrame) -> DataFrame:
+def rolling_float_average_24h(
+    messages: DataFrame, window_micros: int = MICROS_PER_DAY, bucket_micros: int = MICROS_PER_MINUTE
+) -> DataFrame:
     """Per row: rows and mean finite ``number_float`` of its name in (t - 24h, t].
 
-    Each row is also copied into the next UTC day as context, so the window of
-    any row lies inside one (name, day) partition.  That splits a hot name by
-    day at the cost of reading each row twice; context copies are dropped
-    after the window.
+    Skew-safe and without subtracting float sums.  Rows are combined per
+    (name, instant); every window then splits into three sums over
+    partitions bounded by one minute of one name, or by the minutes of one
+    name's history:
+
+    * the whole minutes strictly inside the window, from per-(name, minute)
+      totals with a RANGE frame over minutes;
+    * the rows of the row's own minute up to its instant (a running sum
+      within the minute);
+    * the rows of the minute holding ``t - 24h`` that come after that instant:
+      the query instant is placed among that minute's rows and a running sum
+      taken from the end of the minute.
+
+    ``window_micros`` must be a whole number of ``bucket_micros``.
     """
+    if window_micros % bucket_micros:
+        raise ValueError("window_micros must be a multiple of bucket_micros")
+    span = window_micros // bucket_micros
+    x = F.col("number_float")
     rows = messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull()).select(
         "message", "timestamp", "number_float"
     )
-    t = _micros(F.col("timestamp"))
-    day = F.floor(t / F.lit(MICROS_PER_DAY))
-    spread = rows.select(
-        "*",
-        t.alias("_ep_t"),
-        F.explode(F.array(F.struct(day.alias("d"), F.lit(False).alias("ctx")), F.struct((day + 1).alias("d"), F.lit(True).alias("ctx")))).alias("_ep_home"),
-    )
-    x = F.col("number_float")
-    w = Window.partitionBy("message", "_ep_home.d").orderBy("_ep_t").rangeBetween(-(MICROS_PER_DAY - 1), 0)
-    return (
-        spread.select(
-            "message",
-            "timestamp",
-            "number_float",
-            "_ep_home",
-            F.count(F.lit(1)).over(w).alias("rows_24h"),
-            F.avg(F.when(finite(x), x)).over(w).alias("avg_24h"),
+    instants = (
+        rows.groupBy("message", "timestamp")
+        .agg(
+            F.count(F.lit(1)).alias("c"),
+            F.count_if(finite(x)).alias("fc"),
+            F.sum(F.when(finite(x), x)).alias("fs"),
         )
-        .where(~F.col("_ep_home.ctx"))
-        .drop("_ep_home")
+        .withColumn("t", _micros(F.col("timestamp")))
+        .withColumn("m", F.floor(F.col("t") / F.lit(bucket_micros)))
+    )
+    sums = ("c", "fc", "fs")
+    # Whole minutes strictly between the window's two boundary minutes.
+    minutes = instants.groupBy("message", "m").agg(*[F.sum(k).alias(k) for k in sums])
+    inner = Window.partitionBy("message").orderBy("m").rangeBetween(-(span - 1), -1)
+    middle = minutes.select("message", "m", *[F.sum(k).over(inner).alias(f"mid_{k}") for k in sums])
+    # The row's own minute, up to and including its instant.
+    upto = Window.partitionBy("message", "m").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    head = instants.select("message", "timestamp", "t", "m", *[F.sum(k).over(upto).alias(f"own_{k}") for k in sums])
+    # The boundary minute after t - 24h: query points sorted before data rows
+    # at an equal instant, running sums from the end of the minute.
+    data = instants.select("message", "m", "t", F.lit(False).alias("q"), F.lit(None).cast("long").alias("for_t"), *sums)
+    queries = instants.select(
+        "message",
+        (F.col("m") - span).alias("m"),
+        (F.col("t") - window_micros).alias("t"),
+        F.lit(True).alias("q"),
+        F.col("t").alias("for_t"),
+        *[F.lit(None).cast(instants.schema[k].dataType).alias(k) for k in sums],
+    )
+    after = Window.partitionBy("message", "m").orderBy(F.desc("t"), F.desc("q")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    tail = (
+        data.unionByName(queries)
+        .select("message", "q", "for_t", *[F.sum(k).over(after).alias(f"tail_{k}") for k in sums])
+        .where(F.col("q"))
+        .select("message", F.col("for_t").alias("t"), *[f"tail_{k}" for k in sums])
+    )
+    totals = head.join(middle, ["message", "m"], "left").join(tail, ["message", "t"], "left")
+
+    def total(k: str) -> Column:
+        parts = [F.col(f"tail_{k}"), F.col(f"mid_{k}"), F.col(f"own_{k}")]
+        zero = F.lit(0.0) if k == "fs" else F.lit(0)
+        return (F.coalesce(parts[0], zero) + F.coalesce(parts[1], zero)) + F.coalesce(parts[2], zero)
+
+    fs_any = F.coalesce(F.col("tail_fc"), F.lit(0)) + F.coalesce(F.col("mid_fc"), F.lit(0)) + F.col("own_fc")
+    per_instant = totals.select(
+        "message",
+        "timestamp",
+        total("c").cast("bigint").alias("rows_24h"),
+        F.when(fs_any > 0, total("fs") / fs_any).alias("avg_24h"),
+    )
+    return rows.join(per_instant, ["message", "timestamp"]).select(
+        "message", "timestamp", "number_float", "rows_24h", "avg_24h"
     )
 
 

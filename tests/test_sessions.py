@@ -47,3 +47,29 @@ def test_sessions_and_gaps_match_brute_force(spark):
         s = _sessions([t for n, _, _, t in rows if n == name and t is not None], gap)
         want_gaps += [(name, s[i][1], s[i + 1][0]) for i in range(len(s) - 1)]
     assert gaps == sorted(want_gaps)
+
+
+def test_rolling_mean_with_small_buckets_matches_brute_force(spark):
+    from eventpipe.operators.message_reports import rolling_float_average_24h
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 3, 2)
+    rows = []
+    for name in ("hot", "cold"):
+        t = t0
+        for _ in range(250 if name == "hot" else 25):
+            t += dt.timedelta(seconds=rng.choice([0, 0, 1, 2, 4]), microseconds=rng.choice([0, 1, 500000, 999999]))
+            x = rng.choice([rng.uniform(-5, 5), float("nan"), float("inf"), None, 2.5])
+            rows.extend([(name, 1, x, t)] * rng.choice([1, 1, 2]))
+    df = spark.createDataFrame(rows, MESSAGES)
+    window, bucket = 10_000_000, 2_000_000  # a 10-second window over 2-second buckets
+    got = sorted(
+        (r.message, r.timestamp, r.rows_24h, None if r.avg_24h is None else round(r.avg_24h, 9))
+        for r in rolling_float_average_24h(df, window_micros=window, bucket_micros=bucket).collect()
+    )
+    want = []
+    for name, _, _, t in rows:
+        inside = [x for n, _, x, s in rows if n == name and t - dt.timedelta(microseconds=window) < s <= t]
+        fin = [x for x in inside if x is not None and x == x and abs(x) != float("inf")]
+        want.append((name, t, len(inside), round(sum(fin) / len(fin), 9) if fin else None))
+    assert got == sorted(want)
