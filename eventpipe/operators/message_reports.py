@@ -327,15 +327,18 @@ def rolling_float_average_24h(
     rows = messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull()).select(
         "message", "timestamp", "number_float"
     )
+    # One shuffle by (name, minute) serves the instant totals, the minute
+    # totals and the in-minute running sums below.
     instants = (
-        rows.groupBy("message", "timestamp")
+        rows.withColumn("m", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
+        .repartition("message", "m")
+        .groupBy("message", "m", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("c"),
             F.count_if(finite(x)).alias("fc"),
             F.sum(F.when(finite(x), x)).alias("fs"),
         )
         .withColumn("t", _micros(F.col("timestamp")))
-        .withColumn("m", F.floor(F.col("t") / F.lit(bucket_micros)))
     )
     sums = ("c", "fc", "fs")
     # Whole minutes strictly between the window's two boundary minutes.
