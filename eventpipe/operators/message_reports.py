@@ -245,13 +245,16 @@ def running_totals_per_message(messages: DataFrame, bucket_micros: int = MICROS_
     pair is split by adaptive skew-join handling.
     """
     rows = messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
+    # One shuffle by (name, minute) serves the instant totals, the minute
+    # totals and the in-minute running sums.
     per_instant = (
-        rows.groupBy("message", "timestamp")
+        rows.withColumn("bucket", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
+        .repartition("message", "bucket")
+        .groupBy("message", "bucket", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.col("number_int").cast("decimal(38,0)")).alias("s"),
         )
-        .withColumn("bucket", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
     )
     per_bucket = per_instant.groupBy("message", "bucket").agg(
         F.sum("n").alias("bn"), F.sum("s").alias("bs")
