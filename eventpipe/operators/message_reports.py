@@ -410,11 +410,13 @@ def silent_message_gaps(
     first and last instants, a window over at most one row per minute of the
     name's history.
     """
+    # One shuffle by (name, minute) serves the distinct instants, the per-minute
+    # summary and the in-minute ordering.
     instants = (
         messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
-        .select("message", "timestamp")
+        .select("message", "timestamp", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)).alias("bucket"))
+        .repartition("message", "bucket")
         .distinct()
-        .withColumn("bucket", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
     )
     inside = Window.partitionBy("message", "bucket").orderBy("timestamp")
     within = instants.select(
@@ -463,10 +465,11 @@ def session_activity(
     gap = F.lit(min_gap_seconds * 1_000_000)
     instants = (
         messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("message", "timestamp")
+        .withColumn("bucket", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
+        .repartition("message", "bucket")
+        .groupBy("message", "bucket", "timestamp")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("t", _micros(F.col("timestamp")))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros)))
     )
     inside = Window.partitionBy("message", "bucket").orderBy("t")
     by_bucket = Window.partitionBy("message").orderBy("bucket")
