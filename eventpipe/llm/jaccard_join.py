@@ -91,7 +91,7 @@ def near_duplicates(
     shared = kept(shared.select("bucket"), "shared-prefixes")
     wanted = spark.sparkContext.broadcast(membership_filter(shared, "bucket"))
     members = _prefixes(docs, size, percent, counts, wanted).join(shared, "bucket").distinct()
-    labels = bucket_components(docs, members, size, percent)
+    labels = bucket_components(docs, prints, members, size, percent)
 
     firsts = prints.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first"))
     firsts = firsts.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

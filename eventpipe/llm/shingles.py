@@ -13,8 +13,8 @@ from eventpipe.llm.components import connected_components
 from eventpipe.llm.scratch import kept, maybe_in, membership_filter
 from eventpipe.llm.words import mix, slices, words_of
 
-#: Ranges of the hash space whose shingle counts give the suffix bound.
-PARTS = 16
+#: Equal ranges of the hash space; a set's number of shingles in each gives the suffix bound.
+PARTS = 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -43,7 +43,11 @@ def set_id_of(shingles: np.ndarray) -> int:
 
 
 def set_ids(rows: DataFrame, size: int) -> DataFrame:
-    """Replace the column ``text`` by ``n_shingles`` and ``set_id``, which is null for an empty set."""
+    """Replace the column ``text`` by ``n_shingles``, ``set_id`` and ``parts``.
+
+    ``set_id`` is null for an empty set; ``parts`` has the number of shingles in
+    each of ``PARTS`` ranges of the hash space.
+    """
     others = [f for f in rows.schema if f.name != "text"]
 
     def run(batches):
@@ -51,43 +55,50 @@ def set_ids(rows: DataFrame, size: int) -> DataFrame:
             sets = list(shingle_sets(batch.column("text"), size))
             numbers = pa.array([len(s) for s in sets], pa.int64())
             ids = pa.array([set_id_of(s) if len(s) else None for s in sets], pa.int64())
+            parts = pa.array([np.bincount(s >> np.uint64(58), minlength=PARTS) for s in sets], pa.list_(pa.int32()))
             names = [f.name for f in others]
-            yield pa.record_batch([*map(batch.column, names), numbers, ids], names=[*names, "n_shingles", "set_id"])
+            columns = [*map(batch.column, names), numbers, ids, parts]
+            yield pa.record_batch(columns, names=[*names, "n_shingles", "set_id", "parts"])
 
     kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
-    return rows.mapInArrow(run, f"{kinds}n_shingles bigint, set_id bigint")
+    return rows.mapInArrow(run, f"{kinds}n_shingles bigint, set_id bigint, parts array<int>")
 
 
 def _wanted_sets(rows: DataFrame, size: int, wanted) -> DataFrame:
-    """Shingles of the sets in the filter ``wanted``, with their number in each part of the hash space."""
+    """(set_id, shingles) of the sets that the filter ``wanted`` lets pass."""
 
     def run(batches):
         for batch in batches:
-            ids, parts, sets = [], [], []
+            ids, sets = [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 if len(shingles) and maybe_in(wanted.value, np.array([set_id_of(shingles)]).view(np.uint64))[0]:
                     ids.append(set_id_of(shingles))
-                    edges = np.searchsorted(shingles, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(60))
-                    parts.append(np.diff(np.concatenate([[0], edges, [len(shingles)]])).astype(np.int32))
                     sets.append(shingles.view(np.int64))
             if ids:
-                columns = [pa.array(ids, pa.int64()), pa.array(parts, pa.list_(pa.int32())), pa.array(sets, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, names=["set_id", "parts", "shingles"])
+                yield pa.record_batch({"set_id": pa.array(ids, pa.int64()), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    found = rows.select("text").mapInArrow(run, "set_id bigint, parts array<int>, shingles array<bigint>")
+    found = rows.select("text").mapInArrow(run, "set_id bigint, shingles array<bigint>")
     return found.dropDuplicates(["set_id"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets whose Jaccard similarity reaches the threshold."""
-    left = sets.toDF("a", "a_parts", "a_shingles")
-    right = sets.toDF("b", "b_parts", "b_shingles")
-    total = "(size(a_shingles) + size(b_shingles))"
-    # Sets that share s of their shingles differ in total - 2s, and at least by their parts' differences.
+def _linked(pairs: DataFrame, rows: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets whose Jaccard similarity reaches the threshold.
+
+    The suffix bound needs only a short table; whole sets are gathered for the
+    pairs that it leaves.
+    """
+    # Sets that share s shingles differ in a_n + b_n - 2s of them, and at least by what their parts differ.
+    total = "(a_n + b_n)"
     apart = "aggregate(zip_with(a_parts, b_parts, (x, y) -> abs(x - y)), 0, (s, d) -> s + d)"
-    suffix = f"{100 + percent} * ({total} - {apart}) >= {2 * percent} * {total}"
-    exact = f"{100 + percent} * size(array_intersect(a_shingles, b_shingles)) >= {percent} * {total}"
-    return pairs.join(left, "a").join(right, "b").where(f"CASE WHEN {suffix} THEN {exact} ELSE false END").select("a", "b")
+    left = pairs.join(parts.toDF("a", "a_n", "a_parts"), "a").join(parts.toDF("b", "b_n", "b_parts"), "b")
+    left = left.where(f"{100 + percent} * ({total} - {apart}) >= {2 * percent} * {total}")
+    left = kept(left.select("a", "b"), "pairs")
+    wanted = membership_filter(left.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id")
+    sets = kept(_wanted_sets(rows, size, rows.sparkSession.sparkContext.broadcast(wanted)), "sets")
+    exact = left.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    total = "(size(a_set) + size(b_set))"
+    exact = exact.where(f"{100 + percent} * size(array_intersect(a_set, b_set)) >= {percent} * {total}")
+    return kept(exact.select("a", "b"), "links")
 
 
 def _bounds(percent: int) -> str:
@@ -110,12 +121,15 @@ def _labelled(members: DataFrame, links: DataFrame | None) -> DataFrame:
     return kept(rows.join(spread, "bucket"), "buckets")
 
 
-def bucket_components(rows: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def bucket_components(
+    rows: DataFrame, prints: DataFrame, members: DataFrame, size: int, percent: int
+) -> DataFrame:
     """Connect all sets that share a bucket and reach the Jaccard threshold: (``set_id``, ``component``).
 
     ``members`` has (``bucket``, ``set_id``, ``n``, ``at``): a set's number of
     shingles and how many of them come before the shared one in the global
-    order, or 0.  ``rows`` has the texts (``text``) that the sets come from.
+    order, or 0.  ``rows`` has the texts (``text``) that the sets come from and
+    ``prints`` the result of :func:`set_ids` for them.
     Sets without a link are left out.
 
     Each set first meets one partner, the one with which it shares most
@@ -123,8 +137,8 @@ def bucket_components(rows: DataFrame, members: DataFrame, size: int, percent: i
     check, so a large group of near copies costs about one check per set.
     """
     members = _labelled(members, None)
-    candidates = rows.sparkSession.sparkContext.broadcast(membership_filter(members, "set_id"))
-    sets = kept(_wanted_sets(rows, size, candidates), "candidate-sets")
+    parts = prints.where("set_id IS NOT NULL").select("set_id", "n_shingles", "parts").dropDuplicates(["set_id"])
+    parts = kept(parts.join(members.select("set_id").distinct(), "set_id"), "parts")
 
     x = "set_id AS a", "n AS x_n", "at AS x_at", "component AS x_component"
     partner = members.where("component <> first.component").selectExpr(
@@ -132,7 +146,7 @@ def bucket_components(rows: DataFrame, members: DataFrame, size: int, percent: i
     )
     partner = partner.where(_bounds(percent)).groupBy("a", "b").count()
     partner = partner.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = kept(_linked(partner, sets, percent), "links")
+    links = _linked(partner, rows, parts, size, percent)
 
     members = _labelled(members.drop("component", "first"), links)
     strays = members.where("component <> first.component").selectExpr("bucket", *x)
@@ -141,5 +155,5 @@ def bucket_components(rows: DataFrame, members: DataFrame, size: int, percent: i
     )
     pairs = strays.join(every, "bucket").where("x_component <> y_component AND (NOT stray OR a < b)")
     pairs = pairs.where(_bounds(percent)).select("a", "b").distinct()
-    links = links.union(kept(_linked(pairs, sets, percent), "links"))
+    links = links.union(_linked(pairs, rows, parts, size, percent))
     return connected_components(links).withColumnRenamed("node", "set_id")
