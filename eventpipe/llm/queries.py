@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpipe.llm.backoff_model import fit_backoff_model, score_texts
+from eventpipe.llm.bin_packing import pack
 from eventpipe.llm.decontamination import contaminated
 from eventpipe.llm.jaccard_join import near_duplicates
 from eventpipe.llm.language_profiles import identify_language, learn_profiles
 from eventpipe.llm.line_quality import learn_line_field, line_quality
+from eventpipe.llm.main_text import extract_main_text
 from eventpipe.llm.paragraph_repeats import repeated_paragraphs
+from eventpipe.llm.sharding import assign_shards
+from eventpipe.llm.surrogates import replace_personal_data
 from eventpipe.session import configure
 
 
@@ -49,3 +54,39 @@ def contamination_query(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs of 50 words or more that repeat one of another document, with the place of the first."""
     return repeated_paragraphs(table(spark, folder, "documents")).where("doc_id <> first_id")
+
+
+def main_text_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page: (page_id, url, text, n_chars)."""
+    pages = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sharding_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document out of 64: (doc_id, shard)."""
+    shards = [f"shard-{i:02d}" for i in range(64)]
+    return assign_shards(table(spark, folder, "documents").select("doc_id"), shards)
+
+
+def packing_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 words: (doc_id, piece, start, length, bin)."""
+    return pack(table(spark, folder, "documents"))
+
+
+def surrogates_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced: (doc_id, text, n_replaced)."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark), count="n_replaced")
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that picks surrogates, from the session setting ``eventpipe.surrogates.key``."""
+    return spark.conf.get("eventpipe.surrogates.key", "no secret set")
+
+
+def language_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model of six of seven of them, beside that by single words."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out("doc_id", 7).alias("held_out"))
+    model = fit_backoff_model(docs.where("NOT held_out"))
+    scores = score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

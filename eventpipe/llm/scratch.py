@@ -20,6 +20,8 @@ def kept(df: DataFrame, label: str) -> DataFrame:
     """
     path = f"{work_dir(df.sparkSession, label)}/rows"
     df.write.parquet(path)
+    # Collecting garbage lets Spark delete the shuffle files of finished steps.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
