@@ -10,6 +10,8 @@ from eventpipe.session import work_dir
 
 #: Bits of a membership filter: 2**26 bits are 8 MiB wherever it is sent.
 FILTER_BITS = 26
+#: Spark's setting to delete a query's shuffle files when it ends, not when the driver collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def kept(df: DataFrame, label: str) -> DataFrame:
@@ -19,9 +21,13 @@ def kept(df: DataFrame, label: str) -> DataFrame:
     executor costs no recomputation of what came before.
     """
     path = f"{work_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    # Collecting garbage lets Spark delete the shuffle files of finished steps.
-    df.sparkSession.sparkContext._jvm.System.gc()
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
