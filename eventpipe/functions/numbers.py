@@ -16,11 +16,11 @@ _WS = r"[ \t\n\x0B\f\r]*"
 # Digits with single underscores between them.
 _DIGITS = r"[0-9]+(?:_[0-9]+)*"
 # Integer text: optional sign and digits.
-INT_TEXT = rf"^{_WS}([+-]?{_DIGITS}){_WS}$"
+INT_TEXT = rf"^{_WS}([+-]?{_DIGITS}){_WS}\z"
 # Decimal or scientific text, inf/infinity with an optional sign, or nan; any case.
 FLOAT_TEXT = (
     rf"(?i)^{_WS}([+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
-    rf"|inf|infinity)|nan){_WS}$"
+    rf"|inf|infinity)|nan){_WS}\z"
 )
 
 
@@ -45,8 +45,12 @@ def to_int64(value: Column, kind: Column | None = None, text: Column | None = No
     objects fail.
     """
     kind = json_kind(value) if kind is None else kind
+    # A number with a fraction or an exponent is held as a double, whose cast would stop at the limits.
+    number = F.try_variant_get(value, "$", "double")
+    outside = F.schema_of_variant(value).isin("DOUBLE", "FLOAT") & ((number >= 2.0**63) | (number < -(2.0**63)))
     return (
-        F.when(kind.isin("number", "boolean"), F.try_variant_get(value, "$", "bigint"))
+        F.when((kind == "number") & outside, F.lit(None).cast("bigint"))
+        .when(kind.isin("number", "boolean"), F.try_variant_get(value, "$", "bigint"))
         .when(kind == "string", int_from_text(as_text(value) if text is None else text))
     )
 
@@ -56,10 +60,14 @@ def to_double(value: Column, kind: Column | None = None, text: Column | None = N
 
     Numbers are their double; ``true``/``false`` give 1.0/0.0; strings must be
     decimal or scientific text, ``inf``/``infinity`` (optionally signed) or
-    ``nan`` in any case.
+    ``nan`` in any case.  ``text``, if given, is a number's written form and
+    keeps the sign of ``-0.0``.
     """
     kind = json_kind(value) if kind is None else kind
+    number = F.try_variant_get(value, "$", "double")
+    if text is not None:
+        number = F.when((kind == "number") & (number == 0) & text.startswith("-"), F.lit(-0.0)).otherwise(number)
     return (
-        F.when(kind.isin("number", "boolean"), F.try_variant_get(value, "$", "double"))
+        F.when(kind.isin("number", "boolean"), number)
         .when(kind == "string", float_from_text(as_text(value) if text is None else text))
     )

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from eventpipe.functions.json import as_text, json_kind
 
 # Epoch seconds with an optional fraction of up to microseconds.
-EPOCH_TEXT = r"^-?[0-9]{1,12}(?:\.[0-9]{1,6})?$"
+EPOCH_TEXT = r"^-?[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
 # Calendar date, optional time and optional UTC offset.
 CIVIL_TEXT = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.session import ensure_checkpoint_dir
-from eventpipe.sources.tables import _require_dynamic_overwrite
 
 STATE_BUCKETS = 64
 STATE_COLUMNS = ("message", "number_int", "number_float", "timestamp")
@@ -47,6 +46,14 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _require_dynamic_overwrite(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "dynamic":
+        raise RuntimeError(
+            "merging needs spark.sql.sources.partitionOverwriteMode=dynamic (call eventpipe.configure); "
+            "in static mode an overwrite would delete the buckets that a batch leaves alone"
+        )
+
+
 def merge_latest(batch: DataFrame, table: str, buckets: int = STATE_BUCKETS) -> None:
     """Merge one batch of message rows into the state table."""
     spark = batch.sparkSession

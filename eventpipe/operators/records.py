@@ -82,7 +82,17 @@ def payload_fields(df: DataFrame, value: str = "value", is_text: bool = False) -
     is_object = (doc.isNotNull() & is_object_text(F.col(_TEXT))).alias("_ep_is_object")
     with_fields = parsed.select("*", is_object, *fields)
     kinds = [json_kind(F.col(_VALUES[name])).alias(_KINDS[name]) for name in FIELDS]
-    texts = [as_text(F.col(_VALUES[name])).alias(_TEXTS[name]) for name in FIELDS]
+    # A long number would lose digits, and -0.0 its sign, if printed from its parsed value.
+    written = F.from_json(F.col(_TEXT), "message string, number_float string")
+    is_number = {name: json_kind(F.col(_VALUES[name])) == "number" for name in ("message", "number_float")}
+    texts = [
+        (
+            F.when(is_number[name], written[name]).otherwise(as_text(F.col(_VALUES[name])))
+            if name in is_number
+            else as_text(F.col(_VALUES[name]))
+        ).alias(_TEXTS[name])
+        for name in FIELDS
+    ]
     return with_fields.select("*", *kinds, *texts)
 
 

@@ -15,7 +15,7 @@ with their arrival time cut to the second.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.functions.json import document, parse_strict_json
+from eventpipe.functions.json import parse_strict_json
 
 ACCEPTED, WRONG_METHOD, NOT_JSON = 204, 500, 415
 NOT_JSON_ERROR = "Function only works with JSON. Error: malformed_json"
@@ -50,12 +50,11 @@ def archive_rows(gated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Archive rows ``(timestamp, raw)`` of accepted requests from :func:`gate`.
 
     ``timestamp`` is the arrival time cut to the whole second (UTC) and
-    ``raw`` the body re-serialised as one-line JSON; a repeated key keeps its
-    last value.  Text is data only: quotes, backslashes and non-ASCII text
-    are escaped, never cut.
+    ``raw`` the body with its line breaks as spaces.  Valid JSON has line breaks
+    only between values, so the text stays the same value to the last digit.
     """
     return gated.where(F.col("status") == ACCEPTED).select(
         *keep,
         F.date_trunc("second", F.col("received_at")).alias("timestamp"),
-        F.to_json(document(F.col("_ep_doc"))).alias("raw"),
+        F.translate("body", "\r\n", "  ").alias("raw"),
     )

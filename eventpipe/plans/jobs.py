@@ -63,7 +63,8 @@ def run_parse(
     appends again.  Returns the rows the run added to ``messages``.
     """
     spark = topic.sparkSession
-    classified = classify(topic).persist(StorageLevel.MEMORY_AND_DISK)
+    # The payload is not written again, so it stays out of the cache.
+    classified = classify(topic).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append(valid_rows(classified), messages_table, run_id)
         append(error_rows(classified, now), errors_table, run_id)
@@ -109,5 +110,5 @@ def export_run_ndjson(spark: SparkSession, enriched_table: str, run_id: str, fol
     Returns that run's export read back.
     """
     rows = rows_of_write(spark, enriched_table, run_id).withColumn("run_id", F.lit(run_id))
-    export_ndjson(rows, folder, partition_by=("run_id",))
+    export_ndjson(rows, folder, partition_by=("run_id",), keep_other_partitions=True)
     return read_ndjson(spark, f"{folder.rstrip('/')}/run_id={run_id}")

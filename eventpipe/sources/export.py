@@ -17,13 +17,18 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def export_ndjson(
-    df: DataFrame, folder: str, single_file: bool = False, partition_by: tuple[str, ...] = ()
+    df: DataFrame,
+    folder: str,
+    single_file: bool = False,
+    partition_by: tuple[str, ...] = (),
+    keep_other_partitions: bool = False,
 ) -> None:
     """Write ``df`` as NDJSON into ``folder``, replacing what the folder held.
 
     ``single_file`` funnels the rows through one task into one part file;
     leave it off for large tables.  ``partition_by`` writes one subfolder per
-    value of those columns.
+    value of those columns; with ``keep_other_partitions`` only subfolders that
+    get rows are replaced.
     """
     out = df.coalesce(1) if single_file else df
     writer = (
@@ -31,6 +36,7 @@ def export_ndjson(
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreNullFields", "false")
         .option("compression", "none")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)

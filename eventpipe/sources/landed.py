@@ -15,43 +15,19 @@ def landed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Batch read of a landed table by name (``requests``, ``topic_messages``, ...).
-
-    With ``spread`` (the default), a scan that yields fewer partitions than
-    the session has cores, such as one small file stored as a single row
-    group, is spread round-robin over all cores so per-row work such as
-    parsing runs in parallel.  A large table already scans as many more
-    splits than cores and is left untouched, so this costs nothing at scale.
-    Pass ``spread=False`` when the file order of rows matters.
-    """
-    df = spark.read.schema(LANDED[name]).parquet(landed_path(folder, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
-
-
-def stream_landed(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A landed table stored as a folder of files, read as a stream of new files.
-
-    A stream source lists a folder, so a table stored as one bare file must
-    first be re-landed with :func:`land_files`.
-    """
-    reader = spark.readStream.schema(LANDED[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landed_path(folder, name))
+def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of a landed table by name (``requests``, ``topic_messages``, ...)."""
+    return spark.read.schema(LANDED[name]).parquet(landed_path(folder, name))
 
 
-def land_files(df: DataFrame, folder: str, files: int, order_by: str) -> None:
-    """Write rows as ``files`` Parquet files in ``order_by`` order, a source for streams.
+def stream_landed(spark: SparkSession, folder: str, name: str, batch_bytes: int = 10 << 30) -> DataFrame:
+    """A landed table as a stream of its own files, about ``batch_bytes`` in each micro-batch.
 
-    Range partitioning keeps each file a contiguous slice of time, so a
-    stream reading one file per trigger sees the data roughly in arrival
-    order.
+    A stream source lists a folder, so for a table stored as one bare file the
+    folder around it is read and all other files are left out by name.
     """
-    df.repartitionByRange(files, order_by).write.mode("append").parquet(folder)
+    reader = spark.readStream.schema(LANDED[name]).option("maxBytesPerTrigger", batch_bytes)
+    path = spark._jvm.org.apache.hadoop.fs.Path(landed_path(folder, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(landed_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -1,9 +1,9 @@
 """Catalog tables of the flow, with replay-safe appends.
 
 Each table is a Parquet table partitioned by a hidden ``_write_id`` column.
-``append`` overwrites only its own ``_write_id`` partition, so rerunning a
-job run or a streaming micro-batch with the same id replaces its rows
-instead of adding copies, and every other run's rows are untouched.
+``append`` overwrites exactly its own ``_write_id`` partition, so rerunning a
+job run or a streaming micro-batch with the same id replaces its rows, also
+when there are none any more, and every other run's rows are untouched.
 ``read_table`` hides the column.
 """
 
@@ -67,14 +67,6 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).drop(WRITE_ID)
 
 
-def _require_dynamic_overwrite(spark: SparkSession) -> None:
-    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "dynamic":
-        raise RuntimeError(
-            "append needs spark.sql.sources.partitionOverwriteMode=dynamic (call eventpipe.configure); "
-            "in static mode an overwrite would delete every other write's rows"
-        )
-
-
 def conform(df: DataFrame, schema: StructType, required: tuple[str, ...] = ()) -> DataFrame:
     """Select columns in table order with the table's types.
 
@@ -98,13 +90,13 @@ def append(df: DataFrame, table: str, write_id: str) -> None:
     the same ``write_id`` are replaced.
     """
     spark = df.sparkSession
-    _require_dynamic_overwrite(spark)
     if not spark.catalog.tableExists(table):
         raise RuntimeError(f"destination table {table} does not exist")
     schema = StructType([f for f in spark.table(table).schema.fields if f.name != WRITE_ID])
     short = table.split(".")[-1].strip("`")
     out = conform(df, schema, REQUIRED.get(short, ()))
-    out.withColumn(WRITE_ID, F.lit(write_id)).write.insertInto(table, overwrite=True)
+    partition = write_id.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{WRITE_ID}` = '{partition}') SELECT * FROM {{rows}}", rows=out)
 
 
 def rows_of_write(spark: SparkSession, table: str, write_id: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Named stream queries: each runs a stream to the end of its input and returns a table.
 
-Sources are the landed tables re-landed as several time-ordered files in a
-new folder, read one file per trigger, so every run spans several
-micro-batches.  Streams use ``availableNow`` triggers: they drain what is
-there and stop, like a scheduled run.
+Sources are the landed tables' own files.  Streams use ``availableNow``
+triggers: they drain what is there and stop, like a scheduled run.
 """
 
 from __future__ import annotations
@@ -11,44 +9,28 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from eventpipe.operators.records import classify, valid_rows
 from eventpipe.operators.requests import request_status
 from eventpipe.operators.latest_state import create_state_table, merge_latest, read_state
 from eventpipe.plans.workspace import Workspace, load, open_workspace
-from eventpipe.schemas import LANDED, MESSAGES, REQUEST_STATUS, TOPIC, TOPIC_MESSAGES
-from eventpipe.sources.landed import land_files
-from eventpipe.sources.tables import WRITE_ID, append, create_table, read_table, table_location
-from eventpipe.sources.topic import publish, subscribe
+from eventpipe.schemas import MESSAGES, REQUEST_STATUS, TOPIC, TOPIC_MESSAGES
+from eventpipe.sources.landed import stream_landed
+from eventpipe.sources.tables import append, create_table, read_table
+from eventpipe.sources.topic import publish, start_feed, subscribe
 from eventpipe.streaming import jobs, reports
 from eventpipe.streaming.batches import drain, start_batches
 
-# Files a landed table is split into when re-landed as a stream source.
-SOURCE_FILES = 4
-_ORDER = {"topic_messages": "publish_time", "requests": "received_at", "messages": "timestamp"}
-
 
 class InjectedStop(RuntimeError):
     """Raised on purpose to stop a stream part way through."""
 
 
-def source(ws: Workspace, folder: str, name: str, files: int = SOURCE_FILES) -> str:
-    """Re-land a landed table as ``files`` time-ordered files; return the folder."""
-    out = ws.folder(f"source_{name}")
-    land_files(load(ws.spark, folder, name), out, files, _ORDER[name])
-    return out
-
-
-def stream_of(ws: Workspace, path: str, schema: StructType, per_trigger: int = 1) -> DataFrame:
-    return subscribe(ws.spark, path, schema, per_trigger)
-
-
 def _result_table(ws: Workspace, name: str, schema: StructType) -> str:
     return create_table(ws.spark, ws.database, ws.folder("warehouse"), name, schema)
 
 
-def _run_parse(ws: Workspace, topic_path: str, checkpoint: str, after_messages=None) -> None:
-    stream = stream_of(ws, topic_path, TOPIC_MESSAGES)
+def _run_parse(ws: Workspace, stream: DataFrame, checkpoint: str, after_messages=None) -> None:
     query = jobs.start_parse(
         stream,
         ws.tables["messages"],
@@ -63,29 +45,29 @@ def _run_parse(ws: Workspace, topic_path: str, checkpoint: str, after_messages=N
 def parse_topic_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Run the parse job as a stream over the topic; return the ``messages`` table."""
     ws = open_workspace(spark, "parse_stream", ("messages", "errors", "parse_metrics"))
-    _run_parse(ws, source(ws, folder, "topic_messages"), ws.checkpoint("parse"))
+    _run_parse(ws, stream_landed(ws.spark, folder, "topic_messages"), ws.checkpoint("parse"))
     return read_table(spark, ws.tables["messages"])
 
 
 def stream_errors_query(spark: SparkSession, folder: str) -> DataFrame:
     """Run the parse job as a stream over the topic; return the dead-letter ``errors`` table."""
     ws = open_workspace(spark, "parse_stream_errors", ("messages", "errors", "parse_metrics"))
-    _run_parse(ws, source(ws, folder, "topic_messages"), ws.checkpoint("parse"))
+    _run_parse(ws, stream_landed(ws.spark, folder, "topic_messages"), ws.checkpoint("parse"))
     return read_table(spark, ws.tables["errors"])
 
 
 def route_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Records read, good and dead-lettered: the sum of the parse stream's per-batch counts."""
     ws = open_workspace(spark, "route_counts", ("messages", "errors", "parse_metrics"))
-    _run_parse(ws, source(ws, folder, "topic_messages"), ws.checkpoint("parse"))
+    _run_parse(ws, stream_landed(ws.spark, folder, "topic_messages"), ws.checkpoint("parse"))
     metrics = read_table(spark, ws.tables["parse_metrics"])
     return metrics.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "good", "errors")])
 
 
-def parse_stream_resume_query(spark: SparkSession, folder: str, stop_batch: int = 2) -> DataFrame:
+def parse_stream_resume_query(spark: SparkSession, folder: str, stop_batch: int = 0) -> DataFrame:
     """Stop the parse stream between its two table writes, restart it; nothing lost or repeated."""
     ws = open_workspace(spark, "parse_resume", ("messages", "errors", "parse_metrics"))
-    topic = source(ws, folder, "topic_messages")
+    topic = stream_landed(ws.spark, folder, "topic_messages")
     checkpoint = ws.checkpoint("parse")
 
     def stop_between_writes(batch_id: int) -> None:
@@ -103,9 +85,9 @@ def parse_stream_resume_query(spark: SparkSession, folder: str, stop_batch: int
 def parse_topic_exactly_once_query(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the topic with redeliveries dropped first; run, then restart from the checkpoint."""
     ws = open_workspace(spark, "parse_once", ("messages", "errors"))
-    topic = source(ws, folder, "topic_messages")
+    topic = stream_landed(ws.spark, folder, "topic_messages")
     for _ in range(2):
-        stream = stream_of(ws, topic, TOPIC_MESSAGES)
+        stream = topic
         query = jobs.start_parse_once_per_id(
             stream, ws.tables["messages"], ws.tables["errors"], ws.checkpoint("parse"), state_partitions=state_partitions(spark)
         )
@@ -117,13 +99,13 @@ def dedup_deliveries_stream_query(spark: SparkSession, folder: str) -> DataFrame
     """Exactly-once deliveries from an at-least-once stream: one row per message id."""
     ws = open_workspace(spark, "dedup_stream", ())
     table = _result_table(ws, "deliveries", TOPIC_MESSAGES)
-    topic = source(ws, folder, "topic_messages")
+    topic = stream_landed(ws.spark, folder, "topic_messages")
 
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
         append(batch, table, write_id)
 
     for _ in range(2):
-        stream = reports.dedup_deliveries(stream_of(ws, topic, TOPIC_MESSAGES))
+        stream = reports.dedup_deliveries(topic)
         drain(start_batches(stream, ws.checkpoint("dedup"), write, state_partitions=state_partitions(spark)))
     return read_table(spark, table)
 
@@ -147,28 +129,28 @@ def _complete_result(ws: Workspace, stream: DataFrame, name: str, checkpoint: st
 def stream_window_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly deliveries and failures over the topic stream, by publish time."""
     ws = open_workspace(spark, "window_counts", ())
-    stream = reports.window_counts(stream_of(ws, source(ws, folder, "topic_messages"), TOPIC_MESSAGES))
+    stream = reports.window_counts(stream_landed(ws.spark, folder, "topic_messages"))
     return _complete_result(ws, stream, "window_counts", ws.checkpoint("counts"))
 
 
 def stream_error_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of failed deliveries per error code over the topic stream."""
     ws = open_workspace(spark, "error_counts", ())
-    stream = reports.error_counts(stream_of(ws, source(ws, folder, "topic_messages"), TOPIC_MESSAGES))
+    stream = reports.error_counts(stream_landed(ws.spark, folder, "topic_messages"))
     return _complete_result(ws, stream, "error_counts", ws.checkpoint("counts"))
 
 
 def approx_distinct_payloads_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct payloads per publish day over the topic stream."""
     ws = open_workspace(spark, "distinct_payloads", ())
-    stream = reports.approx_distinct_payloads(stream_of(ws, source(ws, folder, "topic_messages"), TOPIC_MESSAGES))
+    stream = reports.approx_distinct_payloads(stream_landed(ws.spark, folder, "topic_messages"))
     return _complete_result(ws, stream, "distinct_payloads", ws.checkpoint("counts"))
 
 
 def event_time_windows_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Good messages per event-time hour, windows closed by a watermark."""
     ws = open_workspace(spark, "event_windows", ())
-    stream = reports.event_time_windows(stream_of(ws, source(ws, folder, "topic_messages"), TOPIC_MESSAGES))
+    stream = reports.event_time_windows(stream_landed(ws.spark, folder, "topic_messages"))
     table = _result_table(ws, "event_windows", stream.schema)
 
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
@@ -182,13 +164,13 @@ def stream_request_status_query(spark: SparkSession, folder: str) -> DataFrame:
     """Status of each request as it lands, from the requests stream; restarted once."""
     ws = open_workspace(spark, "request_status", ())
     table = _result_table(ws, "request_status", REQUEST_STATUS)
-    requests = source(ws, folder, "requests")
+    requests = stream_landed(spark, folder, "requests")
 
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
         append(batch, table, write_id)
 
     for _ in range(2):
-        stream = request_status(stream_of(ws, requests, LANDED["requests"]))
+        stream = request_status(requests)
         drain(start_batches(stream, ws.checkpoint("status"), write))
     return read_table(spark, table)
 
@@ -197,48 +179,51 @@ def stream_upsert_latest_messages_query(spark: SparkSession, folder: str) -> Dat
     """Keep the latest-state table current by merging each micro-batch of messages."""
     ws = open_workspace(spark, "stream_upsert", ())
     state = create_state_table(spark, f"`{ws.database}`.`latest`", ws.folder("latest"))
-    messages = source(ws, folder, "messages")
+    messages = stream_landed(spark, folder, "messages")
 
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
         merge_latest(batch, state)
 
     for _ in range(2):
-        drain(start_batches(stream_of(ws, messages, MESSAGES), ws.checkpoint("upsert"), write))
+        drain(start_batches(messages, ws.checkpoint("upsert"), write))
     return read_state(spark, state)
 
 
 def enrich_incremental_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich messages as a stream: each row appended to ``enriched`` exactly once."""
     ws = open_workspace(spark, "enrich_stream", ("enriched",))
-    messages = source(ws, folder, "messages")
+    messages = stream_landed(spark, folder, "messages")
     for _ in range(2):
-        drain(jobs.start_enrich(stream_of(ws, messages, MESSAGES), ws.tables["enriched"], ws.checkpoint("enrich")))
+        drain(jobs.start_enrich(messages, ws.tables["enriched"], ws.checkpoint("enrich")))
     return read_table(spark, ws.tables["enriched"])
 
 
 def ingest_requests_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Run ingest as a stream over landed requests; return the ``raw`` table."""
     ws = open_workspace(spark, "ingest_stream", ("raw",))
-    requests = source(ws, folder, "requests")
+    requests = stream_landed(spark, folder, "requests")
     for _ in range(2):
-        drain(*jobs.start_ingest(stream_of(ws, requests, LANDED["requests"]), ws.tables["raw"], ws.folder("topic"), ws.checkpoint("ingest")))
+        drain(*jobs.start_ingest(requests, ws.tables["raw"], ws.folder("topic"), ws.checkpoint("ingest")))
     return read_table(spark, ws.tables["raw"])
 
 
 def continuous_request_flow_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, parse and enrich as chained streams from landed requests; return ``enriched``."""
     ws = open_workspace(spark, "flow_stream")
-    requests = source(ws, folder, "requests")
+    requests = stream_landed(spark, folder, "requests")
     topic = ws.folder("topic")
-    drain(*jobs.start_ingest(stream_of(ws, requests, LANDED["requests"]), ws.tables["raw"], topic, ws.checkpoint("ingest")))
+    drain(*jobs.start_ingest(requests, ws.tables["raw"], topic, ws.checkpoint("ingest")))
     drain(
         jobs.start_parse(
             subscribe(spark, topic, TOPIC), ws.tables["messages"], ws.tables["errors"], ws.checkpoint("parse")
         )
     )
-    messages_path = table_location(spark, ws.tables["messages"])
-    schema = StructType([*MESSAGES.fields, StructField(WRITE_ID, StringType(), True)])
-    drain(jobs.start_enrich(subscribe(spark, messages_path, schema).drop(WRITE_ID), ws.tables["enriched"], ws.checkpoint("enrich")))
+    # A repeated parse batch replaces its files in the messages table, which another stream would
+    # take for new rows.  The file sink's log names each batch's files once, so enrich reads that.
+    feed = ws.folder("messages_feed")
+    good = valid_rows(classify(subscribe(spark, topic, TOPIC)))
+    drain(start_feed(good, feed, ws.checkpoint("feed")))
+    drain(jobs.start_enrich(subscribe(spark, feed, MESSAGES), ws.tables["enriched"], ws.checkpoint("enrich")))
     return read_table(spark, ws.tables["enriched"])
 
 
@@ -252,5 +237,5 @@ def topic_roundtrip_query(spark: SparkSession, folder: str) -> DataFrame:
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
         append(batch, table, write_id)
 
-    drain(start_batches(subscribe(spark, topic, TOPIC, 1), ws.checkpoint("read"), write))
+    drain(start_batches(subscribe(spark, topic, TOPIC), ws.checkpoint("read"), write))
     return read_table(spark, table)

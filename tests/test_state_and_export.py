@@ -13,7 +13,7 @@ from eventpipe.operators.request_reports import raw_archive_rows
 from eventpipe.plans.workspace import open_workspace
 from eventpipe.schemas import LANDED, MESSAGES
 from eventpipe.sources.export import export_ndjson, read_ndjson
-from eventpipe.sources.landed import land_files, read_landed
+from eventpipe.sources.landed import read_landed
 from eventpipe.sources.tables import read_table
 from eventpipe.sources.topic import read_topic, subscribe
 from eventpipe.streaming import jobs
@@ -48,7 +48,7 @@ def test_merge_rules_and_idempotent_remerge(spark):
 def test_merged_state_equals_latest_per_message(spark, odd):
     ws = open_workspace(spark, "merge_odd", ())
     table = create_state_table(spark, f"`{ws.database}`.`latest`", ws.folder("latest"))
-    messages = read_landed(spark, odd, "messages", spread=False)
+    messages = read_landed(spark, odd, "messages")
     # Three batches by day of month; rows without a timestamp go in the first.
     day = F.coalesce(F.dayofmonth("timestamp"), F.lit(0))
     for lo, hi in ((0, 3), (3, 7), (7, 100)):
@@ -76,7 +76,7 @@ def test_export_by_day_puts_each_row_in_one_folder(spark, small):
 def test_ingest_stream_restarts_without_loss_or_copies(spark, small):
     ws = open_workspace(spark, "ingest_stream", ("raw",))
     source = ws.folder("requests")
-    land_files(read_landed(spark, small, "requests"), source, 3, "received_at")
+    read_landed(spark, small, "requests").repartitionByRange(3, "received_at").write.mode("append").parquet(source)
     for _ in range(2):
         stream = subscribe(spark, source, LANDED["requests"], 1)
         drain(*jobs.start_ingest(stream, ws.tables["raw"], ws.folder("topic"), ws.checkpoint("ingest")))
@@ -90,7 +90,7 @@ def test_ingest_stream_restarts_without_loss_or_copies(spark, small):
 def test_enrich_stream_appends_each_row_once(spark, small):
     ws = open_workspace(spark, "enrich_stream", ("enriched",))
     source = ws.folder("messages")
-    land_files(read_landed(spark, small, "messages"), source, 3, "timestamp")
+    read_landed(spark, small, "messages").repartitionByRange(3, "timestamp").write.mode("append").parquet(source)
     for _ in range(2):
         drain(jobs.start_enrich(subscribe(spark, source, MESSAGES, 1), ws.tables["enriched"], ws.checkpoint("enrich")))
     assert read_table(spark, ws.tables["enriched"]).count() == read_landed(spark, small, "messages").count()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventpipe.operators.records import classify, valid_rows
 from eventpipe.plans.workspace import open_workspace
 from eventpipe.schemas import TOPIC_MESSAGES
-from eventpipe.sources.landed import land_files, read_landed
+from eventpipe.sources.landed import read_landed
 from eventpipe.sources.tables import read_table
 from eventpipe.sources.topic import subscribe
 from eventpipe.streaming import jobs, reports
@@ -29,7 +29,7 @@ def topic_sample(spark, odd):
 
 def _topic_folder(spark, ws, rows):
     folder = ws.folder("topic")
-    land_files(rows, folder, FILES, "publish_time")
+    rows.repartitionByRange(FILES, "publish_time").write.mode("append").parquet(folder)
     return folder
 
 
