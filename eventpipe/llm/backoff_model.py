@@ -134,5 +134,5 @@ def score_texts(docs: DataFrame, model: BackoffModel, text_column: str = "text")
         F.sum(F.col("n") * score).alias("score"),
     )
     others = [c for c in docs.columns if c not in (text_column, "n_tokens", "n_known", "base_score", "score")]
-    keyed = docs.select(*others, F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("row"))
-    return keyed.join(kept(sums, "text-scores"), "row").drop("row")
+    keyed = docs.select(*others, F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("_text_hash"))
+    return keyed.join(kept(sums.withColumnRenamed("row", "_text_hash"), "text-scores"), "_text_hash").drop("_text_hash")
