@@ -66,14 +66,15 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", language_column:
 
     def count(batches):
         for batch in batches:
-            by_language: dict[str, list[np.ndarray]] = {}
-            for language, grams in zip(batch.column("language").to_pylist(), gram_arrays(batch.column("text"))):
-                by_language.setdefault(language, []).append(grams)
-            for language, arrays in by_language.items():
-                values, counts = np.unique(np.concatenate(arrays), return_counts=True)
-                yield pa.record_batch(
-                    {"language": pa.array([language] * len(values), pa.string()), "gram": values, "n": counts}
-                )
+            # One slice's n-grams at a time; a whole batch's would take many times the memory of its text.
+            for start, stop in slices(batch.column("text")):
+                part, by_language = batch.slice(start, stop - start), {}
+                for language, grams in zip(part.column("language").to_pylist(), gram_arrays(part.column("text"))):
+                    by_language.setdefault(language, []).append(grams)
+                for language, arrays in by_language.items():
+                    values, counts = np.unique(np.concatenate(arrays), return_counts=True)
+                    names = pa.array([language] * len(values), pa.string())
+                    yield pa.record_batch({"language": names, "gram": values, "n": counts})
 
     rows = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     rows = rows.where("text IS NOT NULL AND language IS NOT NULL")
