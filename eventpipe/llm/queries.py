@@ -52,8 +52,8 @@ def contamination_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs of 50 words or more that repeat one of another document, with the place of the first."""
-    return repeated_paragraphs(table(spark, folder, "documents")).where("doc_id <> first_id")
+    """Places of passages that another document has too, for passages of 50 words or more, with the place of the first."""
+    return repeated_paragraphs(table(spark, folder, "documents"))
 
 
 def main_text_query(spark: SparkSession, folder: str) -> DataFrame:

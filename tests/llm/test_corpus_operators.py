@@ -139,12 +139,23 @@ def test_alignment_scores_match_the_plain_recurrence():
         assert align(a, b) == h.max() / 24
 
 
-def test_repeated_paragraphs_are_removed_once(spark):
-    docs = table(spark, [r for r in ODD if r[0] in (10, 11)])
-    repeats = repeated_paragraphs(docs)
-    assert [(r.doc_id, r.line, r.first_id, r.first_line) for r in repeats.collect()] == [(11, 1, 10, 1)]
+def test_every_shared_run_of_fifty_words_is_found(spark):
+    shared = {n: prose(n, 100 + n) for n in (50, 51, 64, 200)}
+    docs = [(k, f"é {prose(30 + k, k)}") for k in range(100, 140)]  # share no run
+    for n, passage in shared.items():
+        docs += [(n * 10 + k, f"{prose(40 + 7 * k, n * 10 + k)} {passage}\n{prose(25, n * 20 + k + 9000)} ü") for k in range(4)]
+    docs = table(spark, docs)
+    repeats = repeated_paragraphs(docs).cache()
+    found = repeats.collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(n * 10 + k, n * 10) for n in shared for k in (1, 2, 3)}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert all(texts[r.doc_id][r.start : r.end] in shared[r.doc_id // 10] for r in found if r.exact)
+
     left = {r.doc_id: r.text for r in without_repeats(docs, repeats).collect()}
-    assert left == {10: ODD[-2][1], 11: prose(40, 5)}
+    assert left.keys() == texts.keys()
+    for key, text in texts.items():
+        cut = {i for r in found if r.doc_id == key for i in range(r.start, r.end)}
+        assert left[key] == "".join(c for i, c in enumerate(text) if i not in cut)
 
 
 def test_backoff_probabilities_sum_to_one_in_every_context(spark):
