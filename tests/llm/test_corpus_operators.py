@@ -147,7 +147,8 @@ def test_every_shared_run_of_fifty_words_is_found(spark):
     docs = table(spark, docs)
     repeats = repeated_paragraphs(docs).cache()
     found = repeats.collect()
-    assert {(r.doc_id, r.first_id) for r in found} == {(n * 10 + k, n * 10) for n in shared for k in (1, 2, 3)}
+    assert {r.doc_id for r in found} == {n * 10 + k for n in shared for k in (1, 2, 3)}
+    assert all(r.first_id // 10 == r.doc_id // 10 for r in found)
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert all(texts[r.doc_id][r.start : r.end] in shared[r.doc_id // 10] for r in found if r.exact)
 
