@@ -245,16 +245,16 @@ def running_totals_per_message(messages: DataFrame, bucket_micros: int = MICROS_
     pair is split by adaptive skew-join handling.
     """
     rows = messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
-    # One shuffle by (name, minute) serves the instant totals, the minute
-    # totals and the in-minute running sums.
+    # Rows combine per instant before any shuffle; the totals are then dealt by
+    # (name, minute) once, for the minute totals and the in-minute running sums.
     per_instant = (
         rows.withColumn("bucket", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
-        .repartition("message", "bucket")
         .groupBy("message", "bucket", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.col("number_int").cast("decimal(38,0)")).alias("s"),
         )
+        .repartition("message", "bucket")
     )
     per_bucket = per_instant.groupBy("message", "bucket").agg(
         F.sum("n").alias("bn"), F.sum("s").alias("bs")
@@ -330,17 +330,17 @@ def rolling_float_average_24h(
     rows = messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull()).select(
         "message", "timestamp", "number_float"
     )
-    # One shuffle by (name, minute) serves the instant totals, the minute
-    # totals and the in-minute running sums below.
+    # Rows combine per instant before any shuffle; the totals are then dealt by
+    # (name, minute) once, for the minute totals and the running sums below.
     instants = (
         rows.withColumn("m", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
-        .repartition("message", "m")
         .groupBy("message", "m", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("c"),
             F.count_if(finite(x)).alias("fc"),
             F.sum(F.when(finite(x), x)).alias("fs"),
         )
+        .repartition("message", "m")
         .withColumn("t", _micros(F.col("timestamp")))
     )
     sums = ("c", "fc", "fs")
@@ -410,13 +410,13 @@ def silent_message_gaps(
     first and last instants, a window over at most one row per minute of the
     name's history.
     """
-    # One shuffle by (name, minute) serves the distinct instants, the per-minute
-    # summary and the in-minute ordering.
+    # Repeated instants go before any shuffle; the rest is dealt by (name, minute)
+    # once, for the per-minute summary and the in-minute ordering.
     instants = (
         messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
         .select("message", "timestamp", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)).alias("bucket"))
-        .repartition("message", "bucket")
         .distinct()
+        .repartition("message", "bucket")
     )
     inside = Window.partitionBy("message", "bucket").orderBy("timestamp")
     within = instants.select(
@@ -466,9 +466,9 @@ def session_activity(
     instants = (
         messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
         .withColumn("bucket", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
-        .repartition("message", "bucket")
         .groupBy("message", "bucket", "timestamp")
         .agg(F.count(F.lit(1)).alias("n"))
+        .repartition("message", "bucket")
         .withColumn("t", _micros(F.col("timestamp")))
     )
     inside = Window.partitionBy("message", "bucket").orderBy("t")

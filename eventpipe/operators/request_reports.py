@@ -48,28 +48,27 @@ def retried_requests(requests: DataFrame, window_seconds: int = 60) -> DataFrame
     """Accepted requests repeating the body of an accepted request at most ``window_seconds`` earlier.
 
     The match is the immediately preceding accepted request with the same
-    body in (received_at, request_id) order.  To keep a hot body from landing
-    in one task, rows are partitioned by (body, time slot of
-    ``window_seconds``) and each row is also copied into the next slot as
-    context: any predecessor within the window lies in the same or the
-    previous slot.  No pairs are enumerated.
+    body in (received_at, request_id) order.  A body that every client sends
+    stays spread over tasks: requests are ordered within one second of one
+    body, and the first of a second finds its predecessor in a summary with one
+    row per body and second, which is combined before it is shuffled.  Bodies
+    travel as their SHA-256.
     """
-    accepted = gate(requests).where(F.col("status") == ACCEPTED).select("request_id", "received_at", "body")
-    slot_len = window_seconds * MICROS_PER_SECOND
-    t = F.unix_micros(F.col("received_at"))
-    slot = F.floor(t / F.lit(slot_len))
-    homes = F.array(
-        F.struct(slot.alias("slot"), F.lit(False).alias("ctx")),
-        F.struct((slot + 1).alias("slot"), F.lit(True).alias("ctx")),
+    accepted = gate(requests).where(F.col("status") == ACCEPTED).select(
+        "request_id",
+        "received_at",
+        F.sha2(F.col("body").cast("binary"), 256).alias("body"),
+        F.date_trunc("second", "received_at").alias("second"),
     )
-    spread = accepted.select("request_id", "received_at", "body", F.explode(homes).alias("h"))
-    order = Window.partitionBy("body", "h.slot").orderBy("received_at", "request_id")
-    prev_id = F.lag("request_id").over(order)
-    prev_at = F.lag("received_at").over(order)
-    gap = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("prev_at"))) / F.lit(float(MICROS_PER_SECOND))
+    this = F.struct("received_at", "request_id")
+    latest = accepted.groupBy("body", "second").agg(F.max(this).alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("body").orderBy("second"))
+    before = latest.select("body", "second", earlier.alias("before"))
+    inside = Window.partitionBy("body", "second").orderBy("received_at", "request_id")
+    ordered = accepted.withColumn("previous", F.lag(this).over(inside)).join(before, ["body", "second"])
+    previous = F.coalesce("previous", "before")
+    gap = (F.unix_micros("received_at") - F.unix_micros(previous["received_at"])) / F.lit(float(MICROS_PER_SECOND))
     return (
-        spread.select("request_id", "received_at", F.col("h.ctx").alias("ctx"), prev_id.alias("previous_request_id"), prev_at.alias("prev_at"))
-        .where(~F.col("ctx") & F.col("previous_request_id").isNotNull())
-        .select("request_id", "previous_request_id", gap.alias("gap_seconds"))
+        ordered.select("request_id", previous["request_id"].alias("previous_request_id"), gap.alias("gap_seconds"))
         .where(F.col("gap_seconds") <= F.lit(float(window_seconds)))
     )

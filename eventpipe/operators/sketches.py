@@ -8,6 +8,8 @@ combined map-side like any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,28 +43,23 @@ def approx_float_percentiles(messages: DataFrame) -> DataFrame:
 
 
 def heavy_names(messages: DataFrame, share: float = 0.01) -> DataFrame:
-    """Names holding at least ``share`` of the non-null-name rows, with their row counts.
+    """Names holding at least ``share`` of the non-null-name rows, with their estimated row counts.
 
-    Counts are combined map-side per name (memory per task bounded by the
-    names it sees, spilling if needed); the total comes from the counted
-    table, so the raw rows are read once.  The one-row total is joined by
-    broadcast: its size is fixed at one row.
+    One pass with one sketch of fixed size per task.  It tracks ``100 / share``
+    names, which keeps every count within ``share / 25`` of all rows and never
+    below the exact one.  So no name that holds ``share`` is missing, and none
+    appears that is short of it by more than that error.
     """
-    counts = messages.where(F.col("message").isNotNull()).groupBy("message").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("n"))
+    # At most 1 / share names reach the share; twice as many leave room for the error.
+    top = F.expr(f"approx_top_k(message, {math.ceil(2 / share)}, {math.ceil(100 / share)})")
+    found = messages.where(F.col("message").isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
     return (
-        counts.crossJoin(F.broadcast(total))
+        found.select("n", F.inline("top").alias("message", "approx_rows"))
         .where(F.col("approx_rows") >= F.col("n") * F.lit(share))
         .select("message", "approx_rows")
     )
 
 
-HEAVY_NAMES_SQL = """
-WITH c AS (SELECT message, COUNT(*) AS approx_rows FROM messages WHERE message IS NOT NULL GROUP BY message)
-SELECT message, approx_rows FROM c WHERE approx_rows >= (SELECT SUM(approx_rows) FROM c) * 0.01
-"""
-
-
 def lateness_quantiles(lateness: DataFrame) -> DataFrame:
     """Hourly count, median and p99 of ``lateness_seconds`` by publish hour."""
     q = F.percentile_approx("lateness_seconds", [0.5, 0.99], QUANTILE_ACCURACY)

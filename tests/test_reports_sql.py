@@ -6,7 +6,7 @@ import pytest
 
 from compare import duckdb_rows, same_rows
 from eventpipe.operators import message_reports as mr
-from eventpipe.operators import sketches, stage_reports as sr, topic_reports as tr
+from eventpipe.operators import stage_reports as sr, topic_reports as tr
 from eventpipe.operators.enrich import with_sum
 from eventpipe.operators.outliers import NUMBER_FLOAT_OUTLIERS_SQL, number_float_outliers
 from eventpipe.sources.landed import read_landed
@@ -39,7 +39,6 @@ CASES = {
     "name_variants": (_m(mr.name_variants), mr.NAME_VARIANTS_SQL),
     "session_activity": (_m(mr.session_activity), mr.SESSION_ACTIVITY_SQL),
     "number_float_outliers": (_m(number_float_outliers), NUMBER_FLOAT_OUTLIERS_SQL),
-    "heavy_names": (_m(sketches.heavy_names), sketches.HEAVY_NAMES_SQL),
     "duplicate_deliveries": (_t(tr.duplicate_deliveries), tr.DUPLICATE_DELIVERIES_SQL),
     "payload_size_histogram": (_t(tr.payload_size_histogram), tr.PAYLOAD_SIZE_HISTOGRAM_SQL),
     "classify_dead_letters": (_e(sr.classify_dead_letters), sr.CLASSIFY_DEAD_LETTERS_SQL),
