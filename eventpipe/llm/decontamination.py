@@ -1,50 +1,60 @@
 """Find documents that contain benchmark items, also edited or paraphrased ones.
 
-Rare word n-grams of the items are seeds.  A document that holds a seed is
+All word n-grams of the items are seeds.  A document that holds a seed is
 aligned with the seed's item by the Smith-Waterman algorithm on words, and the
 alignment's score tells a copy with edits from a chance hit.
 
-Rarity is relative: in every stretch of an item the n-gram that the corpus has
-least often is a seed.  An item that leaked into a third of all documents thus
-keeps its seeds.
+No seed is left out for being common or rare: in an edited copy any of them
+may be the only one that the edits spared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.llm.scratch import kept, maybe_in, membership_filter
 from eventpipe.llm.words import slices, words_of
 
-#: Words in a seed, and n-grams in each stretch of an item of which the rarest is one.
-SEED_WORDS, STRETCH = 3, 5
+#: Words in a seed.
+SEED_WORDS = 3
 #: Items are aligned in pieces of so many words, each starting half a piece after the one before.
 PIECE = 64
 #: Share of the highest possible score that makes an alignment a copy.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Pairs that are aligned together.
+TOGETHER = 256
 
 
-def align(item: np.ndarray, text: np.ndarray) -> float:
-    """The Smith-Waterman score of two word sequences as a share of the item's score with itself.
+def align_all(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+    """The Smith-Waterman scores of pairs of word sequences as shares of each item's score with itself.
 
     Only the length of the item's longest unmatched end and edits lower it, so
-    an exact copy anywhere in ``text`` scores 1.
+    an exact copy anywhere in a text scores 1.
     """
-    if not len(item):
-        return 0.0
-    rise = np.arange(len(text) + 1) * -GAP
-    row, best = np.zeros(len(text) + 1, dtype=np.int64), 0
-    for word in item:
+    sizes = np.array([len(item) for item in items])
+    # One column for each pair.  The fill values match nothing, so they never raise a score.
+    words = np.zeros((max(sizes, default=0), len(items)), dtype=np.int64)
+    text = np.ones((max(map(len, texts), default=0), len(items)), dtype=np.int64)
+    for k, (item, other) in enumerate(zip(items, texts)):
+        words[: len(item), k], text[: len(other), k] = item, other
+    rise = np.arange(len(text) + 1, dtype=np.int32)[:, None] * np.int32(-GAP)
+    row, best = np.zeros((len(text) + 1, len(items)), dtype=np.int32), np.zeros(len(items), dtype=np.int32)
+    for word in words:
         new = np.zeros_like(row)
-        new[1:] = np.maximum(row[:-1] + np.where(text == word, MATCH, MISMATCH), row[1:] + GAP)
+        new[1:] = np.maximum(row[:-1] + np.where(text == word, np.int32(MATCH), np.int32(MISMATCH)), row[1:] + np.int32(GAP))
         # A gap in the item costs the same per word, so its best start is a running maximum.
         row = np.maximum(np.maximum.accumulate(np.maximum(new, 0) + rise) - rise, 0)
-        best = max(best, int(row.max()))
-    return best / (MATCH * len(item))
+        best = np.maximum(best, row.max(axis=0))
+    return best / (MATCH * np.maximum(sizes, 1))
+
+
+def align(item: np.ndarray, text: np.ndarray) -> float:
+    """The score of one pair, as :func:`align_all` gives it."""
+    return float(align_all([item], [text])[0])
 
 
 def _pieces(items: DataFrame) -> DataFrame:
@@ -74,19 +84,6 @@ def _pieces(items: DataFrame) -> DataFrame:
     return items.mapInArrow(run, f"item {kind}, piece int, words array<bigint>, grams array<bigint>")
 
 
-def _found(docs: DataFrame, wanted) -> DataFrame:
-    """How often documents have each n-gram that the filter lets pass: (gram, n)."""
-
-    def run(batches):
-        for batch in batches:
-            for start, stop in slices(batch.column("text")):
-                grams, _ = words_of(batch.column("text").slice(start, stop - start)).grams(SEED_WORDS)
-                values, n = np.unique(grams[maybe_in(wanted.value, grams)].view(np.int64), return_counts=True)
-                yield pa.record_batch({"gram": values, "n": n})
-
-    return docs.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 def _stretches(docs: DataFrame, wanted) -> DataFrame:
     """Stretches of text around possible seeds: (id, at, words, grams).
 
@@ -142,13 +139,7 @@ def contaminated(
     items = benchmark.select(F.col(item_column).alias("item"), F.lower(item_text_column).alias("text"))
     pieces = kept(_pieces(items.where("text IS NOT NULL")).distinct(), "benchmark-pieces")
 
-    grams = pieces.select("item", "piece", F.posexplode("grams").alias("at", "gram"))
-    counts = _found(docs, context.broadcast(membership_filter(grams, "gram")))
-    stretch = Window.partitionBy("item", "piece").orderBy("at").rowsBetween(0, STRETCH - 1)
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram")).over(stretch)
-    seeds = grams.join(counts, "gram", "left").select("item", "piece", rarest.alias("rarest"))
-    # A seed that no document has is of no use.
-    seeds = kept(seeds.where("rarest.n > 0").select("item", "piece", F.col("rarest.gram").alias("gram")).distinct(), "seeds")
+    seeds = kept(pieces.select("item", "piece", F.explode("grams").alias("gram")).distinct(), "seeds")
 
     stretches = _stretches(docs, context.broadcast(membership_filter(seeds, "gram")))
     stretches = kept(stretches.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
@@ -161,7 +152,8 @@ def contaminated(
     def score(item_words, words):
         import pandas as pd
 
-        return pd.Series([align(a, b) for a, b in zip(item_words, words)], dtype=float)
+        parts = [slice(i, i + TOGETHER) for i in range(0, len(words), TOGETHER)]
+        return pd.Series(np.concatenate([align_all(list(item_words[p]), list(words[p])) for p in parts] or [[]]), dtype=float)
 
     scored = pairs.select("id", "item", "at", score("item_words", "words").alias("score"))
     best = scored.where(F.col("score") >= least_score).groupBy("id", "item").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventpipe.llm.backoff_model import discounts, fit_backoff_model, score_texts
 from eventpipe.llm.bin_packing import best_fit, pack
 from eventpipe.llm.components import connected_components
-from eventpipe.llm.decontamination import align, contaminated
+from eventpipe.llm.decontamination import align, align_all, contaminated
 from eventpipe.llm.jaccard_join import near_duplicates
 from eventpipe.llm.language_profiles import identify_language, learn_profiles
 from eventpipe.llm.line_quality import learn_line_field, line_quality
@@ -128,6 +128,15 @@ def test_an_edited_benchmark_item_is_found_and_clean_text_is_not(spark):
     assert [(r.doc_id, r.item_id) for r in contaminated(table(spark, rows), bench).collect()] == [(1, 7)]
 
 
+def test_a_benchmark_item_with_every_sixth_word_changed_is_found(spark):
+    item = prose(40, 54).split()
+    edited = [w if k % 6 != 3 else f"new{k}" for k, w in enumerate(item)]
+    rows = [(1, f"{prose(90, 55)} {' '.join(edited)} {prose(90, 56)}"), (2, f"{prose(50, 57)} {' '.join(item)}"), (3, prose(300, 58))]
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in contaminated(table(spark, rows), bench).collect()}
+    assert found.keys() == {1, 2} and found[1] >= 0.7 and found[2] == 1
+
+
 def test_alignment_scores_match_the_plain_recurrence():
     draw = np.random.default_rng(3)
     for _ in range(20):
@@ -139,6 +148,12 @@ def test_alignment_scores_match_the_plain_recurrence():
         assert align(a, b) == h.max() / 24
 
 
+def test_alignment_of_many_pairs_equals_that_of_each():
+    draw = np.random.default_rng(4)
+    items, texts = ([draw.integers(10, 14, n) for n in draw.integers(0, 30, 40)] for _ in range(2))
+    assert align_all(items, texts).tolist() == [align(a, b) for a, b in zip(items, texts)]
+
+
 def test_every_shared_run_of_fifty_words_is_found(spark):
     shared = {n: prose(n, 100 + n) for n in (50, 51, 64, 200)}
     docs = [(k, f"é {prose(30 + k, k)}") for k in range(100, 140)]  # share no run
