@@ -3,8 +3,8 @@
 Entities are found by patterns.  A keyed hash of each one picks its surrogate,
 so the same entity has the same surrogate in all documents, and nobody without
 the key can compute it.  Surrogates keep the entity's format: digits stay
-digits, letters keep their case and script, a titled name keeps the gender that
-its title tells.  Different entities never share a surrogate, and no surrogate
+digits, letters keep their case and script, whatever script it is, a titled name
+keeps the gender that its title tells.  Different entities never share a surrogate, and no surrogate
 is another document's real value.
 
 All steps are built-in functions, joins and aggregations.
@@ -41,10 +41,14 @@ FIRST_NAMES = {
     ("man", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Сергей Юрий",
     ("woman", "cyrillic"): "Алла Вера Галина Дарья Елена Жанна Зоя Инна Лидия Мария Нина Ольга Полина Рита Софья Юлия",
 }
-#: Letters that replace each other, in lower case: vowels and consonants of two scripts.
-_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
+#: Letters that replace each other, in lower case: vowels and consonants of three scripts.
+#: Others are replaced by their neighbours in Unicode, see :func:`_neighbour`.
+_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 #: Tries to find a free surrogate for an entity.
 MOST_TRIES = 50
+#: SQL for the characters by which a surrogate is longer than its entity.  A short name or address has
+#: few forms; when the first tries find none free, longer ones follow.
+_LONGER = "greatest(try - 4, 0) div 4"
 
 
 def _kind(entity: str) -> str:
@@ -52,36 +56,56 @@ def _kind(entity: str) -> str:
     return f"CASE {whens} ELSE 'other' END"
 
 
+def _neighbour(folded: str, draw: str) -> str:
+    """SQL for a letter or digit of the script and class of ``c``, one of the 32 code points around it.
+
+    Scripts fill whole rows of code points, so these are of the same script.
+    Only letters that survive a change of case and back are drawn.
+    """
+    kind = r"CASE WHEN c RLIKE '\\p{Nd}' THEN '^\\p{Nd}$' WHEN c RLIKE '[\\p{Lu}\\p{Ll}\\p{Lt}]' THEN '^\\p{Lu}$' ELSE '^\\p{Lo}$' END"
+    around = f"transform(sequence(0, 31), j -> decode(unhex(lpad(hex(ascii({folded}) div 32 * 32 + j), 8, '0')), 'UTF-32'))"
+    alike = rf"filter({around}, d -> upper(d) RLIKE {kind} AND lower(upper(d)) = d AND NOT d RLIKE '\\p{{Lu}}')"
+    return f"coalesce(transform(array({alike}), a -> try_element_at(a, cast(1 + {draw} % greatest(size(a), 1) AS int)))[0], 'x')"
+
+
 def _reshaped(value: str, kind: str) -> str:
     """SQL for a value with each digit and letter replaced by one of its class, as the hash ``h`` picks."""
     draw = "cast(conv(substr(h, 1 + pmod(i * 3, 126), 3), 16, 10) AS int)"
-    upper = "c <> lower(c)"
+    upper, folded = "c <> lower(c)", "lower(upper(c))"
     whens = [f"WHEN c RLIKE '[0-9]' THEN cast(if(i = 0, 1 + {draw} % 9, {draw} % 10) AS string)"]
     whens.append(f"WHEN {kind} = 'secret' AND lower(c) RLIKE '[a-f]' THEN substr('abcdef', 1 + {draw} % 6, 1)")
     for letters in _LETTERS:
-        whens.append(f"WHEN instr('{letters}', lower(c)) > 0 THEN substr('{letters}', 1 + {draw} % {len(letters)}, 1)")
+        whens.append(f"WHEN instr('{letters}', {folded}) > 0 THEN substr('{letters}', 1 + {draw} % {len(letters)}, 1)")
+    whens.append(rf"WHEN c RLIKE '[\\p{{L}}\\p{{Nd}}]' THEN {_neighbour(folded, draw)}")
     drawn = f"CASE {' '.join(whens)} ELSE c END"
     return f"array_join(transform(split({value}, ''), (c, i) -> if({upper}, upper({drawn}), {drawn})), '')"
 
 
 def _surrogate() -> str:
-    """SQL for the surrogate of ``entity`` of ``kind`` under the hash ``h``."""
+    """SQL for the surrogate of ``entity`` of ``kind`` under the hash ``h`` at the given ``try``."""
     octets = "transform(sequence(0, 3), i -> cast(1 + cast(conv(substr(h, 1 + i * 4, 4), 16, 10) AS int) % 254 AS string))"
     ending = "regexp_extract(entity, '[.][^.]*$', 0)"
-    email = f"concat({_reshaped(f'left(entity, length(entity) - length({ending}))', 'kind')}, {ending})"
+    email = f"concat({_reshaped(f"concat(repeat('x', {_LONGER}), left(entity, length(entity) - length({ending})))", 'kind')}, {ending})"
+    given = "split(entity, ' ')[1]"
     first = "CASE " + " ".join(
-        f"WHEN kind = '{gender}' AND entity {'' if script == 'cyrillic' else 'NOT '}RLIKE '[а-яА-Я]$' THEN "
+        rf"WHEN kind = '{gender}' AND {given} RLIKE '^\\p{{Is{script}}}' THEN "
         f"split('{names}', ' ')[cast(conv(substr(h, 100, 4), 16, 10) AS int) % {len(names.split())}]"
         for (gender, script), names in FIRST_NAMES.items()
     )
-    last = _reshaped("element_at(split(entity, ' '), -1)", "kind")
-    name = f"concat_ws(' ', split(entity, ' ')[0], if(size(split(entity, ' ')) > 2, {first} END, NULL), {last})"
+    first = f"{first} ELSE {_reshaped(given, 'kind')} END"
+    last = _reshaped(_longer("element_at(split(entity, ' '), -1)"), "kind")
+    name = f"concat_ws(' ', split(entity, ' ')[0], if(size(split(entity, ' ')) > 2, {first}, NULL), {last})"
     return (
         f"CASE kind WHEN 'email' THEN {email} WHEN 'ip' THEN array_join({octets}, '.') "
-        f"WHEN 'man' THEN {name} WHEN 'woman' THEN {name} ELSE {_reshaped('entity', 'kind')} END"
+        f"WHEN 'man' THEN {name} WHEN 'woman' THEN {name} ELSE {_reshaped(_longer('entity'), 'kind')} END"
     )
 
 
+def _longer(value: str) -> str:
+    """SQL for a value with its last character repeated as often as the try asks for."""
+    return f"concat({value}, repeat(right({value}, 1), {_LONGER}))"
+
+
 def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A distinct surrogate for each distinct value of ``entity``: (entity, kind, surrogate).
 
@@ -114,7 +138,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
     entities.  A null text stays null.
     """
     text = F.col(text_column)
-    likely = text.rlike("[0-9@]")
+    likely = text.rlike(r"[\p{Nd}@]")
     for title in _TITLES:
         likely = likely | text.contains(title)
     has = F.coalesce(likely & text.rlike(_ANY), F.lit(False))

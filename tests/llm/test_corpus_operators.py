@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -228,3 +229,27 @@ def test_surrogates_keep_format_and_identity(spark):
     assert len(emails) == 4 and len({e.lower() for e in emails}) == 2 and emails[1] == emails[0].upper()
     assert re.search(r"\+\d \(\d{3}\) \d{3}-\d{4}\. ", one) and re.search(r"Mrs\. [A-Z][a-z]+ [A-Z][a-z]+ at \d+\.\d+\.\d+\.\d+\.$", one)
     assert not re.search(r"ann\.lee|Jane|Roe|9999|10\.1\.2\.3", one, re.IGNORECASE) and three == rows[2][1]
+
+
+def test_surrogates_replace_names_of_every_script(spark):
+    # Made-up names, one for each script or kind of letter.
+    names = ["Mr Νίκος Παππάς", "Mr Νίκος", "Mrs Անի Պետրոսյան", "Herr Jörg Größ", "господин Юрій Їжак", "Ms Łucja Żółć", "Mr Ññ"]
+    rows = [(i, f"{name}, once") for i, name in enumerate(names)] + [(98, "tel. +٣٠ ٢١٠ ٥٥٥ ٠١٢٣"), (99, "李雷@mail.example.com")]
+    found = {r.doc_id: r.text for r in replace_personal_data(table(spark, rows), "key").collect()}
+    for i, name in enumerate(names):
+        title, *old = name.split()
+        assert found[i].startswith(title + " ") and found[i].endswith(", once")
+        new = found[i].removesuffix(", once").split()[1:]
+        assert len(new) == len(old) and new[-1] != old[-1]
+        for a, b in zip("".join(old[-1:]), "".join(new[-1:])):
+            assert unicodedata.name(a).split()[0] == unicodedata.name(b).split()[0] and a.isupper() == b.isupper()
+    assert re.fullmatch(r"tel\. \+[٠-٩]{2} [٠-٩]{3} [٠-٩]{3} [٠-٩]{4}", found[98]) and "٢١٠ ٥٥٥" not in found[98]
+    assert re.fullmatch(r"[一-鿿]{2}@[a-z]{4}\.[a-z]{7}\.com", found[99]) and "李雷" not in found[99]
+
+
+def test_short_names_get_longer_surrogates_when_their_forms_run_out(spark):
+    # Made-up names: every one of the 105 forms that "Li" can take is in use.
+    names = [f"Mr {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    found = [r.text for r in replace_personal_data(table(spark, list(enumerate(names))), "key").collect()]
+    assert len(set(found)) == len(names) and not set(found) & set(names)
+    assert all(re.fullmatch("Mr [A-Z][a-z]+", name) for name in found)
