@@ -29,6 +29,19 @@ def publish(df: DataFrame, folder: str, value: str = "value", keep: tuple[str, .
     df.select(*keep, payload_column(df, value).alias("value")).write.mode("append").parquet(folder)
 
 
+def publish_by_day(df: DataFrame, folder: str, staging: str, time: str = "publish_time") -> None:
+    """Append payloads one UTC day of ``time`` after the other, each day as many files.
+
+    A stream reads files in the order in which they were written, so it then
+    gets the days in order.  ``staging`` is a new folder for the rows by day.
+    """
+    rows = df.select(F.to_date(time).alias("day"), time, "value").repartitionByRange(time)
+    rows.write.partitionBy("day").parquet(staging)
+    rows = df.sparkSession.read.schema(rows.schema).parquet(staging)
+    for (day,) in rows.select("day").distinct().orderBy("day").collect():
+        publish(rows.where(F.col("day").eqNullSafe(F.lit(day).cast("date"))), folder)
+
+
 def publish_stream(
     df: DataFrame,
     folder: str,
@@ -67,9 +80,12 @@ def subscribe(
     folder: str,
     schema: StructType = TOPIC,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a topic folder as a stream of new files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)

@@ -17,7 +17,7 @@ from eventpipe.plans.workspace import Workspace, load, open_workspace
 from eventpipe.schemas import MESSAGES, REQUEST_STATUS, TOPIC, TOPIC_MESSAGES
 from eventpipe.sources.landed import stream_landed
 from eventpipe.sources.tables import append, create_table, read_table
-from eventpipe.sources.topic import publish, start_feed, subscribe
+from eventpipe.sources.topic import publish, publish_by_day, start_feed, subscribe
 from eventpipe.streaming import jobs, reports
 from eventpipe.streaming.batches import drain, start_batches
 
@@ -147,17 +147,23 @@ def approx_distinct_payloads_stream_query(spark: SparkSession, folder: str) -> D
     return _complete_result(ws, stream, "distinct_payloads", ws.checkpoint("counts"))
 
 
-def event_time_windows_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Good messages per event-time hour, windows closed by a watermark."""
+def event_time_windows_stream_query(spark: SparkSession, folder: str, batch_bytes: int = 10 << 30) -> DataFrame:
+    """Good messages per event-time hour, windows closed by a watermark.
+
+    Messages are streamed by publish day.  Each batch writes the counts that it
+    raised, so hours still open at the end of the input are reported too.
+    """
     ws = open_workspace(spark, "event_windows", ())
-    stream = reports.event_time_windows(stream_landed(ws.spark, folder, "topic_messages"))
+    topic = ws.folder("topic")
+    publish_by_day(load(spark, folder, "topic_messages"), topic, ws.folder("days"))
+    stream = reports.event_time_windows(subscribe(spark, topic, TOPIC, max_bytes_per_trigger=batch_bytes))
     table = _result_table(ws, "event_windows", stream.schema)
 
     def write(batch: DataFrame, write_id: str, batch_id: int) -> None:
         append(batch, table, write_id)
 
-    drain(start_batches(stream, ws.checkpoint("windows"), write, state_partitions=state_partitions(spark)))
-    return read_table(spark, table)
+    drain(start_batches(stream, ws.checkpoint("windows"), write, output_mode="update", state_partitions=state_partitions(spark)))
+    return read_table(spark, table).groupBy("window_start", "window_end").agg(F.max("messages").alias("messages"))
 
 
 def stream_request_status_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,11 +50,12 @@ def error_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def event_time_windows(stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
+def event_time_windows(stream: DataFrame, lateness: str = "8 days") -> DataFrame:
     """Good messages per event-time hour; a window closes once the watermark passes its end.
 
     Messages without an event time cannot be placed in a window and are not
-    counted; rows later than the watermark are dropped.
+    counted; rows later than the watermark are dropped.  Events may be six days
+    older than their arrival, and messages of one day arrive in any order.
     """
     rows = valid_rows(classify(stream)).where(F.col("timestamp").isNotNull())
     return (

@@ -116,3 +116,19 @@ def test_event_time_windows_do_not_depend_on_the_run(spark, small):
     )
     good = classify(spark.read.parquet(f"{small}/topic_messages.parquet")).where(F.col("error_code").isNull()).count()
     assert first == second and 0 < sum(r[-1] for r in first) <= good
+
+
+def test_event_time_windows_count_every_message_whatever_the_order_of_files(spark, tmp_path):
+    # Made-up messages of twelve days, the latest day's file written first; every third event is six days old.
+    sent = [(dt.datetime(2026, 3, day, hour), day * 24 + hour) for day in range(12, 0, -1) for hour in range(0, 24, 5)]
+    rows = []
+    for time, n in sent:
+        event = time - dt.timedelta(days=6 * (n % 3 == 0))
+        rows.append((n, time, GOOD.replace("2026-03-02 10:00:00", f"{event:%Y-%m-%d %H:%M:%S}").encode()))
+    for start in range(0, len(rows), 20):
+        part = spark.createDataFrame(rows[start : start + 20], "message_id long, publish_time timestamp, value binary")
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic_messages.parquet")
+    expected = classify(spark.read.parquet(f"{tmp_path}/topic_messages.parquet")).groupBy(F.date_trunc("hour", "timestamp")).count()
+    for batch_bytes in (10 << 30, 5000):
+        found = event_time_windows_stream_query(spark, str(tmp_path), batch_bytes).select("window_start", "messages")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
