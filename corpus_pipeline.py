@@ -25,16 +25,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     ).drop("_language", "_score")
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Write the rows with a key of their own in ``_row``: ids may be null or repeat."""
+    return kept(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; a null id comes last."""
+    rows = _with_row_keys(docs)
+    groups = near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+    firsts = groups.agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item, exactly or edited."""
-    found = contaminated(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(docs)
+    found = contaminated(rows, table(spark, folder, "benchmark"), "_row").select("_row").distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
