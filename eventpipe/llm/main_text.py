@@ -1,8 +1,10 @@
 """Main text of web pages by scoring the page's element tree.
 
 Each paragraph gives points for its length and commas to the elements around
-it, less the share of its text that lies in links.  The best element and those
-of its siblings that score well hold the article.
+it, less the share of its text that lies in links.  The best element may be only
+a part of the article, such as a long list or section, so the article is the
+``article`` or ``main`` around it, or else all that stands around it below the
+page's body and is not mostly links.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
     " strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that hold a whole article and nothing else.
+_WHOLE = {"article", "main"}
+#: Elements that continue the text beside them where the page's body holds it directly.
+_TEXT = set("h1 h2 h3 h4 h5 h6 hgroup ul ol dl table blockquote pre figure section details".split())
 #: Elements that have no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Parts of class names, ids and roles that mark what surrounds an article.
@@ -36,7 +42,7 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parent, self.hidden = [0], [False]
+        self.parent, self.hidden, self.tag = [0], [False], [""]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.blocks: list[tuple[int, str, float]] = []
         self.text: list[str] = []
@@ -64,6 +70,7 @@ class _Tree(HTMLParser):
         inside = any(name in ("article", "main") for name, _ in self.open)
         out = tag in _HIDDEN or tag == "header" and not inside or "hidden" in known or known.get("aria-hidden") == "true"
         self.parent.append(above)
+        self.tag.append(tag)
         self.hidden.append(self.hidden[above] or out or tag not in ("body", "article", "main") and bool(_AROUND.search(around)))
         self.open.append((tag, len(self.parent) - 1))
 
@@ -100,11 +107,29 @@ def main_text(html: str | None) -> str:
             if tree.parent[above] != above:
                 scores[tree.parent[above]] += points / 6
     best = max(range(len(scores)), key=scores.__getitem__)
-    keep = [False] * len(scores)
-    for node, above in enumerate(tree.parent):  # parents come before their children
-        sibling = node and best and above == tree.parent[best] and scores[node] >= max(3, scores[best] / 5)
-        keep[node] = node == best or bool(sibling) or node != above and keep[above]
-    return " ".join(text for node, text, _ in tree.blocks if keep[node])
+    top, around = best, {best}
+    while tree.tag[top] not in _WHOLE and tree.tag[tree.parent[top]] not in ("", "body"):
+        top = tree.parent[top]
+        around.add(top)
+    whole = tree.tag[top] in _WHOLE
+    # How many more characters of each element lie outside of links than in them.
+    plain = [0.0] * len(scores)
+    for node, text, links in tree.blocks:
+        plain[node] += len(text) * (1 - 2 * links)
+    for node in range(len(scores) - 1, 0, -1):  # parents come before their children
+        plain[tree.parent[node]] += plain[node]
+    beside = tree.parent[top]
+    keep, inside = [False] * len(scores), [False] * len(scores)
+    for node, above in enumerate(tree.parent):
+        inside[node] = node == best or node != above and inside[above]
+        if node in around:
+            keep[node] = True
+        elif node and top and above == beside:
+            keep[node] = scores[node] >= max(3, scores[best] / 5) or not whole and tree.tag[node] in _TEXT and plain[node] > 0
+        elif node != above:
+            keep[node] = keep[above] and (whole or inside[node] or plain[node] >= 0)
+    direct = top and not whole
+    return " ".join(text for node, text, links in tree.blocks if keep[node] or direct and node == beside and links < 0.5)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", to: str = "text") -> DataFrame:

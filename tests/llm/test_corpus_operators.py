@@ -221,6 +221,22 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(page) == "A & B First, text here. Last one."
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div", "body"])
+def test_main_text_keeps_what_stands_beside_a_long_list_or_section(around):
+    items = "".join(f"<li>Item {i}, which is long, has commas, and says much.</li>" for i in range(20))
+    short = "<section><h2>Short part</h2><p>Few words.</p></section>"
+    inner = f"<h1>Title</h1><p>One paragraph, before.</p><ul>{items}</ul>{short}<p>One paragraph, after.</p>"
+    page = f"<nav>Menu</nav><{around}>{inner}</{around}><footer>Imprint</footer>"
+    page = page if around == "body" else f"<body>{page}</body>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", inner).split())
+
+
+def test_main_text_leaves_out_links_beside_the_article():
+    text = "<p>A paragraph, which is long, has commas, and says much.</p>" * 5
+    page = f"<body><div><div><a href=a>Other page</a> <a href=b>One more</a></div><h1>Title</h1><div>{text}</div></div></body>"
+    assert main_text(page) == "Title " + " ".join(re.sub("<[^>]*>", " ", text).split())
+
+
 def test_surrogates_keep_format_and_identity(spark):
     text = "Write to ann.lee@mail.example.com or +1 (555) 010-9999. ANN.LEE@MAIL.EXAMPLE.COM met Mrs. Jane Roe at 10.1.2.3."
     rows = [(1, text), (2, "ann.lee@mail.example.com, bob@mail.example.com"), (3, "version 2.0, in 2024")]
