@@ -12,9 +12,11 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventpipe.llm.scratch import kept
+
 #: Documents that are packed together, on average.  Groups are drawn by hash, so their number
 #: grows with the data while each one stays small.
 GROUP = 4000
@@ -50,30 +52,39 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
     return bins
 
 
+def plain_words(text_column: str) -> Column:
+    """A text's words in lower case with one space between them; a null text has none."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text_column, F.lit(""))), "[ \\t-\\r]+", " "))
+
+
 def pack(
     docs: DataFrame,
     capacity: int = 2048,
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    cluster_column: str | None = None,
 ) -> DataFrame:
     """Assign every document's words to bins of ``capacity`` words, counting one more for the text's end.
 
     Returns (id column, ``piece``, ``start``, ``length``, ``bin``): a document
     longer than a bin is cut into pieces that fill bins of their own and a rest
-    that is packed.  Texts that are equal but for case and white space form a
-    duplicate cluster.  A null or empty text is an end alone, of no cluster.
+    that is packed.  Rows with the same value in ``cluster_column`` form a
+    duplicate cluster; without that column, texts that are equal but for case
+    and white space do.  A null or empty text is an end alone, of no cluster.
     Every input row gets at least one piece; ``bin`` names are unique.
     """
-    words = F.regexp_replace(F.lower(F.coalesce(text_column, F.lit(""))), "[ \\t-\\r]+", " ")
-    words = F.trim(words)
+    words = plain_words(text_column)
+    cluster = F.xxhash64(words if cluster_column is None else F.col(cluster_column))
+    clustered = words != "" if cluster_column is None else (words != "") & F.col(cluster_column).isNotNull()
     sizes = docs.select(
         F.col(id_column).alias("id"),
         F.col(source_column).cast("string").alias("source"),
-        F.when(words != "", F.xxhash64(words)).alias("cluster"),
+        F.when(clustered, cluster).alias("cluster"),
         F.when(words == "", 1).otherwise(F.length(words) - F.length(F.translate(words, " ", "")) + 2).cast("long").alias("size"),
     )
-    groups = docs.count() // GROUP + 1
+    sizes = kept(sizes, "text-sizes")
+    groups = sizes.count() // GROUP + 1
     group = F.pmod(F.xxhash64("id", "cluster", "size"), F.lit(groups))
     kind = docs.schema[id_column].dataType.simpleString()
 

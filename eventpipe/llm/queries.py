@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.llm.backoff_model import fit_backoff_model, score_texts
-from eventpipe.llm.bin_packing import pack
+from eventpipe.llm.bin_packing import pack, plain_words
 from eventpipe.llm.decontamination import contaminated
 from eventpipe.llm.jaccard_join import near_duplicates
 from eventpipe.llm.language_profiles import identify_language, learn_profiles
 from eventpipe.llm.line_quality import learn_line_field, line_quality
 from eventpipe.llm.main_text import extract_main_text
 from eventpipe.llm.paragraph_repeats import repeated_paragraphs
+from eventpipe.llm.scratch import kept
 from eventpipe.llm.sharding import assign_shards
 from eventpipe.llm.surrogates import replace_personal_data
 from eventpipe.session import configure
@@ -69,8 +70,14 @@ def sharding_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words: (doc_id, piece, start, length, bin)."""
-    return pack(table(spark, folder, "documents"))
+    """Every document's place in training sequences of 2,048 words: (doc_id, piece, start, length, bin).
+
+    Near duplicates never share a sequence.
+    """
+    docs = table(spark, folder, "documents").withColumn("copy", F.xxhash64(plain_words("text")))
+    clusters = near_duplicates(docs.select("copy", F.lower("text").alias("text")), "copy")
+    clusters = kept(clusters.select("copy", F.col("component_id").alias("cluster")).distinct(), "clusters")
+    return pack(docs.join(clusters, "copy"), cluster_column="cluster")
 
 
 def surrogates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from eventpipe.llm.language_profiles import identify_language, learn_profiles
 from eventpipe.llm.line_quality import learn_line_field, line_quality
 from eventpipe.llm.main_text import extract_main_text, main_text
 from eventpipe.llm.paragraph_repeats import repeated_paragraphs, without_repeats
+from eventpipe.llm.queries import packing_query
 from eventpipe.llm.sharding import assign_shards, lookup_table
 from eventpipe.llm.surrogates import replace_personal_data
 from eventpipe.llm.words import words_of
@@ -206,6 +207,14 @@ def test_packing_covers_each_text_and_no_bin_overflows(spark):
     assert found[found.doc_id == 9]["length"].sum() == 30_001
 
 
+def test_near_copies_from_different_sources_are_packed_apart(spark, tmp_path):
+    text = prose(60, 70)
+    rows = [(1, text, "a"), (2, f"{text} more", "b"), (3, text.upper(), "c"), (4, prose(60, 71), "d"), (5, None, "e"), (6, "", "f")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {r.doc_id: r.bin for r in packing_query(spark, str(tmp_path)).collect()}
+    assert len(bins) == 6 and len({bins[1], bins[2], bins[3]}) == 3 == len(set(bins.values()))
+
+
 def test_lookup_table_is_even_and_stable():
     before = lookup_table([str(i) for i in range(10)], 1009)
     after = lookup_table([str(i) for i in range(9)], 1009)
