@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from eventpipe.llm.backoff_model import fit_backoff_model, score_texts
 from eventpipe.llm.bin_packing import pack, plain_words
+from eventpipe.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from eventpipe.llm.decontamination import contaminated
 from eventpipe.llm.jaccard_join import near_duplicates
 from eventpipe.llm.language_profiles import identify_language, learn_profiles
 from eventpipe.llm.line_quality import learn_line_field, line_quality
 from eventpipe.llm.main_text import extract_main_text
+from eventpipe.llm.manifest import fold, proof_digest, prove_rows, row_digest
 from eventpipe.llm.paragraph_repeats import repeated_paragraphs
+from eventpipe.llm.phrases import collocations
 from eventpipe.llm.scratch import kept
 from eventpipe.llm.sharding import assign_shards
 from eventpipe.llm.surrogates import replace_personal_data
@@ -97,3 +100,42 @@ def language_model_query(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_backoff_model(docs.where("NOT held_out"))
     scores = score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def manifest_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a Merkle tree over the table, checked on rows of which every seventh was changed.
+
+    ``verified`` tells whether the row, as it is after the change of ``n_chars``, still leads to ``root``.
+    """
+    docs = table(spark, folder, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    is_changed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0) & F.col("n_chars").isNotNull()
+    rows = docs.select(
+        "doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(is_changed, leaf(F.col("n_chars") + 1)).alias("changed")
+    )
+    proven = prove_rows(rows, "lang", "doc_id")
+    folded = fold(F.coalesce("changed", "leaf"), F.col("proof"))
+    proven = proven.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokens_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = read_ranks()
+    docs = encode_texts(table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return decode_tokens(docs, ranks).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def phrases_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language: (lang, rank, phrase, a, l, r, n, score)."""
+    return collocations(table(spark, folder, "documents").select("lang", "text"))

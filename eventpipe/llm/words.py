@@ -101,12 +101,20 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         row = stop
 
 
-def words_of(texts: pa.Array, lower: bool = True) -> Words:
-    """Find and hash the words of all ``texts``, with A-Z lower-cased before hashing if ``lower``."""
+def words_of(texts: pa.Array, lower: bool = True, breaks: bytes = b"") -> Words:
+    """Find and hash the words of all ``texts``, with A-Z lower-cased before hashing if ``lower``.
+
+    With ``breaks``, texts are cut after these ASCII characters, which belong to
+    no word, and each cut counts as a text of its own.
+    """
     data, bounds = text_buffers(texts)
     base, bounds = bounds[0] if len(bounds) else 0, bounds - (bounds[0] if len(bounds) else 0)
     data = data[base : base + bounds[-1]]
     inside = ~_SPACE[data]
+    if breaks:
+        cuts = np.isin(np.arange(256), list(breaks))[data]
+        inside &= ~cuts
+        bounds = np.union1d(bounds, np.flatnonzero(cuts) + 1)
     # A word starts where the byte before is white space or belongs to another text.
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
