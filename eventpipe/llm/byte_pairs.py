@@ -21,11 +21,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventpipe.llm.words import slices
+
 #: How the vocabularies' authors cut texts before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces that a task remembers with their ids; beyond it starts anew, which only costs time.
-MOST_KNOWN = 1 << 19
+MOST_KNOWN = 1 << 18
+#: Bytes of text whose new pieces are encoded together.
+SLICE_BYTES = 1 << 23
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -47,8 +51,8 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
-        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int32)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         # Every way to make a token from two others, sorted by that pair.
         pairs = [
@@ -66,7 +70,7 @@ class Encoder:
 
     def _merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair makes, or -1."""
-        pair = left * len(self.lengths) + right
+        pair = left * np.int64(len(self.lengths)) + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
@@ -79,7 +83,8 @@ class Encoder:
         """
         data = np.frombuffer(b"".join(pieces), np.uint8)
         size = len(data)
-        token, end, start = self.byte_ids[data], np.arange(1, size + 1), np.arange(-1, size)
+        place = np.int32 if size < 1 << 31 else np.int64
+        token, end, start = self.byte_ids[data], np.arange(1, size + 1, dtype=place), np.arange(-1, size, dtype=place)
         edges = np.cumsum([0, *map(len, pieces)])
         is_edge = np.zeros(size + 1, bool)
         is_edge[edges] = True
@@ -98,7 +103,7 @@ class Encoder:
                     heappush(due, rank)
                 places[rank].append(left[first:last])
 
-        right = np.flatnonzero(~is_edge[:-1])
+        right = np.flatnonzero(~is_edge[:-1]).astype(place)
         index(right - 1, right)
         while due:
             rank = heappop(due)
@@ -123,16 +128,19 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit integers; a null is an empty text."""
+        return pa.array([ids for first, stop in slices(texts, SLICE_BYTES) for ids in self._encode(texts[first:stop])], pa.binary())
+
+    def _encode(self, texts: pa.Array) -> Iterator[bytes]:
         if len(self.numbers) > MOST_KNOWN:
             self._forget()
         number = self.numbers.__getitem__
-        rows = [np.fromiter(map(number, self.split(text.as_py() or "")), np.int64) for text in texts]
+        rows = [np.fromiter(map(number, self.split(text.as_py() or "")), np.int32) for text in texts]
         new = [piece.encode() for piece in islice(self.numbers, len(self.bounds) - 1, None)]
         if new:
             ids, bounds = self.replay_merges(new)
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
             self.ids = np.concatenate([self.ids, ids])
-        return pa.array([self._ids_of(row).astype("<u4").tobytes() for row in rows], pa.binary())
+        return (self._ids_of(row).astype("<u4").tobytes() for row in rows)
 
     def _ids_of(self, pieces: np.ndarray) -> np.ndarray:
         first, counts = self.bounds[pieces], self.bounds[pieces + 1] - self.bounds[pieces]
