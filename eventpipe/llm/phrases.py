@@ -26,10 +26,10 @@ from eventpipe.llm.words import Words, slices, words_of
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 5
 #: Bytes of text whose n-grams share one partition, on average.
-PARTITION_BYTES = 1 << 25
+PARTITION_BYTES = 1 << 23
 #: N-grams or phrases that a task holds before it hands them on.
-MOST_HELD = 1 << 23
-MOST_PHRASES = 1 << 19
+MOST_HELD = 1 << 21
+MOST_PHRASES = 1 << 18
 
 
 def _texts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
@@ -47,12 +47,16 @@ def _keys(lang: str, words: Words, n: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Small numbers with all first bytes together, then all second bytes, so that the many zeros compress."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Small numbers in as few bytes each as the largest needs, all first bytes together, then all second ones."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    width = data[0]
+    values = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1).T
+    return values.view("<u8").ravel()
 
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +97,9 @@ def _survivors(docs: DataFrame, least: int) -> DataFrame:
     # Far more keys than there can be n-grams, and no fewer than the filter tells apart.
     bits = min(max(size.bit_length() + 10, FILTER_BITS), 63)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.array([(i << bits) // partitions for i in range(partitions + 1)], np.uint64)
+    edges = np.array([(i << bits) // partitions for i in range(partitions + 1)], np.uint64)
 
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hand_on(held: list[np.ndarray]) -> pa.RecordBatch:
             keys = np.sort(np.concatenate(held))
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
@@ -109,7 +113,7 @@ def _survivors(docs: DataFrame, least: int) -> DataFrame:
                 {
                     "part": pa.array(parts * 2, pa.int32()),
                     "mass": pa.array([int(c.sum()) for _, _, c in rows] + nothing, pa.int64()),
-                    "keys": pa.array(nothing + [_pack(np.diff(k, prepend=np.uint64(0))) for _, k, _ in rows], pa.binary()),
+                    "keys": pa.array(nothing + [_pack(np.diff(k, prepend=edges[part])) for part, k, _ in rows], pa.binary()),
                     "counts": pa.array(nothing + [_pack(c) for _, _, c in rows], pa.binary()),
                 }
             )
@@ -140,7 +144,8 @@ def _survivors(docs: DataFrame, least: int) -> DataFrame:
                     mass += row["mass"]
                     summary.capacity = mass // least + 1
                 else:
-                    summary.merge(np.cumsum(_unpack(row["keys"])), _unpack(row["counts"]).astype(np.int64))
+                    keys = np.cumsum(_unpack(row["keys"])) + edges[part]
+                    summary.merge(keys, _unpack(row["counts"]).astype(np.int64))
         yield found(summary)
 
     blocks = docs.mapInArrow(summarise, "part int, mass long, keys binary, counts binary")
