@@ -29,7 +29,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces that a task remembers with their ids; beyond it starts anew, which only costs time.
 MOST_KNOWN = 1 << 18
 #: Bytes of text whose new pieces are encoded together.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
