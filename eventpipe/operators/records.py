@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from eventpipe.functions.json import as_text, field, is_object_text, json_kind, parse_strict_json
 from eventpipe.functions.numbers import to_double, to_int64
-from eventpipe.functions.text import decode_utf8
+from eventpipe.functions.text import decode_utf8, utf8_bytes
 from eventpipe.functions.times import event_time_of, parse_instant
 
 FIELDS = ("message", "number_int", "number_float", "timestamp")
@@ -188,6 +188,17 @@ def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> Data
     return out.observe(f"record_outcomes_{uuid.uuid4().hex[:12]}", *outcome_counts())
 
 
+def repair_message_key(topic: DataFrame, value: str = "value") -> DataFrame:
+    """Mend payloads of producers that write a comma after the key ``"message"``: ``{"message", ...``.
+
+    Such a text is never JSON as it stands.  All other payloads stay byte for byte.
+    """
+    space = r"[ \t\n\r]*"
+    broken = rf'^(\{{{space}"message"{space}),'
+    text = decode_utf8(F.col(value))
+    return topic.withColumn(value, F.when(text.rlike(broken), utf8_bytes(F.regexp_replace(text, broken, "$1:"))).otherwise(F.col(value)))
+
+
 def valid_rows(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Good records as ``messages`` rows, with any ``keep`` columns first."""
     return classified.where(F.col("error_code").isNull()).select(

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators.enrich import with_sum
 from eventpipe.operators.records import classify, error_rows, outcome_counts, valid_rows
-from eventpipe.operators.requests import archive_rows, gate
+from eventpipe.operators.requests import archive_rows, gate, request_status
 from eventpipe.sources.export import export_ndjson, read_ndjson
-from eventpipe.sources.tables import append, read_table, rows_of_write
+from eventpipe.sources.runs import log_runs, replace_runs
+from eventpipe.sources.tables import RUN_ID, append, read_table, rows_of_write, stored_rows
 from eventpipe.sources.topic import publish
 
 log = logging.getLogger(__name__)
@@ -39,14 +40,13 @@ def run_ingest(requests: DataFrame, raw_table: str, topic_folder: str, write_id:
     encoding of the archived ``raw`` text.  Each call appends again.
     """
     write_id = write_id or uuid.uuid4().hex
-    gated = gate(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    archived = archive_rows(gate(requests)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        archived = archive_rows(gated)
         append(archived, raw_table, write_id)
-        publish(archive_rows(gated), topic_folder, value="raw")
+        publish(archived, topic_folder, value="raw")
     finally:
-        gated.unpersist()
-    return gate(requests).select("request_id", "status", "error")
+        archived.unpersist()
+    return request_status(requests)
 
 
 def run_parse(
@@ -74,6 +74,29 @@ def run_parse(
     return rows_of_write(spark, messages_table, run_id)
 
 
+def run_parse_by_hour(topic: DataFrame, messages_table: str, errors_table: str, now: Column | dt.datetime | None = None) -> None:
+    """Parse deliveries as one run per UTC hour of ``publish_time``, all hours in one job.
+
+    Hours parsed before are replaced in both tables, also where one of them gets
+    no rows any more.  Runs of other hours stay untouched.
+    """
+    hour = F.date_format("publish_time", "yyyy-MM-dd'T'HH")
+    classified = classify(topic.withColumn("hour", hour)).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        hours = [row["hour"] for row in classified.select("hour").distinct().collect()]
+        replace_runs(valid_rows(classified, keep=("hour",)), messages_table, "hour", hours)
+        log_runs(topic.sparkSession, messages_table, hours)
+        replace_runs(error_rows(classified, now, keep=("hour",)), errors_table, "hour", hours)
+    finally:
+        classified.unpersist()
+
+
+def rows_by_hour(spark: SparkSession, table: str) -> DataFrame:
+    """``(hour, rows)`` of a table that :func:`run_parse_by_hour` wrote."""
+    hour = F.to_timestamp(RUN_ID, "yyyy-MM-dd'T'HH")
+    return stored_rows(spark, table).groupBy(hour.alias("hour")).agg(F.count("*").alias("rows"))
+
+
 def record_counts(classified: DataFrame, write_id: str, metrics_table: str | None) -> None:
     """Log the records read, good and dead-lettered, and append them to ``metrics_table``."""
     row = classified.agg(*outcome_counts()).first()

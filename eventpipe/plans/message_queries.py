@@ -11,10 +11,12 @@ from eventpipe.operators import message_reports as mr
 from eventpipe.operators import sketches
 from eventpipe.operators.enrich import with_sum
 from eventpipe.operators.latest_state import create_state_table, merge_latest, read_state
+from eventpipe.operators.name_reports import event_family_rollup, message_value_history
 from eventpipe.operators.outliers import number_float_outliers
 from eventpipe.plans.jobs import export_run_ndjson, run_enrich
 from eventpipe.plans.workspace import load, open_workspace
 from eventpipe.sources.export import export_ndjson, read_ndjson
+from eventpipe.sources.runs import compact, replace_runs
 from eventpipe.sources.tables import append, read_table
 from eventpipe.schemas import ENRICHED
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -183,3 +185,28 @@ def upsert_latest_messages_query(spark: SparkSession, folder: str, batches: int
     for lo in bounds + bounds[-1:]:
         merge_latest(rows.where((pid >= lo) & (pid < lo + step)), table)
     return read_state(spark, table)
+
+
+def compact_messages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store messages in many runs, merge their files, and repeat one run, which replaces just its own rows."""
+    ws = open_workspace(spark, "compact", ("messages",))
+    table = ws.tables["messages"]
+    # One run for each day of the events, as a daily load has.
+    day = F.coalesce(F.date_format("timestamp", "yyyy-MM-dd"), F.lit("no time"))
+    rows = load(spark, folder, "messages").withColumn("day", day)
+    days = [row["day"] for row in rows.select("day").distinct().orderBy("day").collect()]
+    replace_runs(rows, table, "day", days)
+    compact(spark, table)
+    for run in days[:1]:
+        append(rows.where(F.col("day") == run), table, run)
+    return read_table(spark, table)
+
+
+def event_family_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic by event family and day, with subtotals."""
+    return event_family_rollup(load(spark, folder, "messages"))
+
+
+def message_value_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that each message name had, with the time for which each was valid."""
+    return message_value_history(load(spark, folder, "messages"))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.operators import sketches
 from eventpipe.operators import topic_reports as tr
-from eventpipe.operators.records import classify, error_rows, valid_rows
-from eventpipe.plans.jobs import run_parse
+from eventpipe.operators.publish_reports import client_error_report, publish_reconciliation
+from eventpipe.operators.records import classify, error_rows, repair_message_key, valid_rows
+from eventpipe.plans.jobs import rows_by_hour, run_parse, run_parse_by_hour
 from eventpipe.plans.workspace import load, open_workspace
 from eventpipe.sources.tables import append
 from eventpipe.sources.topic import publish, read_topic
@@ -144,6 +146,32 @@ def parse_topic_batch_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reparse_repaired_hours_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every hour, mend a known producer bug, and parse the hours again in place of the first runs.
+
+    Per hour: the rows that both tables then hold, and the deliveries that the repair brought back.
+    """
+    ws = open_workspace(spark, "reparse", ("messages", "errors"))
+    messages, errors = ws.tables["messages"], ws.tables["errors"]
+    topic = load(spark, folder, "topic_messages")
+    run_parse_by_hour(topic, messages, errors)
+    rows_by_hour(spark, messages).write.parquet(ws.folder("first_round"))
+    run_parse_by_hour(repair_message_key(topic), messages, errors)
+    counts = {
+        "messages": rows_by_hour(spark, messages),
+        "errors": rows_by_hour(spark, errors),
+        "before": spark.read.schema("hour timestamp, rows long").parquet(ws.folder("first_round")),
+    }
+    tables = [rows.withColumn("counted", F.lit(name)) for name, rows in counts.items()]
+    found = {name: F.coalesce(F.sum(F.when(F.col("counted") == name, F.col("rows"))), F.lit(0)) for name in counts}
+    return reduce(DataFrame.unionByName, tables).groupBy("hour").agg(
+        found["messages"].alias("messages"),
+        found["errors"].alias("errors"),
+        # The repair changes only payloads that were bad, so no message was lost.
+        (found["messages"] - found["before"]).alias("repaired"),
+    )
+
+
 def replay_topic_since(spark: SparkSession, folder: str, since: dt.datetime | None = None) -> DataFrame:
     """Reprocess deliveries published at or after ``since``; dead letters go to ``errors``.
 
@@ -169,3 +197,13 @@ def hourly_volume_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
     from eventpipe.operators.forecast import hourly_volume_forecast
 
     return hourly_volume_forecast(load(spark, folder, "topic_messages"))
+
+
+def publish_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages lost after a confirmed publish, never logged, or delivered without a confirmation."""
+    return publish_reconciliation(load(spark, folder, "publishes"), load(spark, folder, "topic_messages"))
+
+
+def client_error_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """For each client, how many of its messages fail parsing and why."""
+    return client_error_report(load(spark, folder, "publishes"), load(spark, folder, "topic_messages"))

@@ -2,6 +2,9 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
+    DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -69,6 +72,27 @@ PARSE_METRICS = StructType(
     ]
 )
 
+# Totals of each stored run per event day.
+DAILY_TOTALS = StructType(
+    [
+        StructField("day", DateType(), True),
+        StructField("messages", LongType(), True),
+        StructField("int_total", DecimalType(38, 0), True),
+        StructField("last_event", TimestampType(), True),
+    ]
+)
+
+# Publish attempts as the sending clients logged them.
+PUBLISHES = StructType(
+    [
+        StructField("publish_id", LongType(), False),
+        StructField("message_id", LongType(), True),
+        StructField("client", StringType(), True),
+        StructField("sent_at", TimestampType(), False),
+        StructField("confirmed", BooleanType(), True),
+    ]
+)
+
 REQUEST_STATUS = StructType(
     [
         StructField("request_id", LongType(), True),
@@ -84,6 +108,7 @@ TABLES = {
     "errors": ERRORS,
     "enriched": ENRICHED,
     "parse_metrics": PARSE_METRICS,
+    "daily_totals": DAILY_TOTALS,
 }
 
 # Landed input tables, by name.
@@ -93,6 +118,7 @@ LANDED = {
     "raw_archive": StructType([StructField("timestamp", TimestampType(), True), StructField("raw", StringType(), True)]),
     "messages": MESSAGES,
     "errors": ERRORS,
+    "publishes": PUBLISHES,
 }
 
 __all__ = [
@@ -104,6 +130,8 @@ __all__ = [
     "ERRORS",
     "ENRICHED",
     "PARSE_METRICS",
+    "DAILY_TOTALS",
+    "PUBLISHES",
     "REQUEST_STATUS",
     "TABLES",
     "LANDED",

@@ -4,11 +4,17 @@ Each table is a Parquet table partitioned by a hidden ``_write_id`` column.
 ``append`` overwrites exactly its own ``_write_id`` partition, so rerunning a
 job run or a streaming micro-batch with the same id replaces its rows, also
 when there are none any more, and every other run's rows are untouched.
-``read_table`` hides the column.
+
+``_run_id`` names the run that a row belongs to.  It stays when the rows of many
+runs are merged into one partition (see ``eventpipe.sources.runs``); a run that
+is then repeated has a partition of its own again, which hides its merged rows.
+``read_table`` leaves out both columns and hidden rows.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +22,9 @@ from pyspark.sql.types import StructType
 from eventpipe.schemas import TABLES
 
 WRITE_ID = "_write_id"
+RUN_ID = "_run_id"
+#: Start of the names of partitions that hold the rows of many runs.
+MERGED = "merged-"
 # Columns a table requires; a null there fails the write.
 REQUIRED = {"raw": ("timestamp", "raw")}
 
@@ -34,24 +43,15 @@ def create_tables(
 
     Returns the qualified name of each table.  Existing tables are kept.
     """
-    location = location.rstrip("/")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    qualified = {}
-    for name in names:
-        table = f"`{database}`.`{name}`"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(TABLES[name])}, `{WRITE_ID}` string) "
-            f"USING parquet PARTITIONED BY (`{WRITE_ID}`) LOCATION '{location}/{name}'"
-        )
-        qualified[name] = f"{database}.{name}"
-    return qualified
-
-
-def create_table(spark: SparkSession, database: str, location: str, name: str, schema: StructType) -> str:
-    """Create one extra table with the flow's ``_write_id`` partitioning."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}'")
+    return {name: create_table(spark, database, name, TABLES[name]) for name in names}
+
+
+def create_table(spark: SparkSession, database: str, name: str, schema: StructType) -> str:
+    """Create one table in the database's folder, with the flow's hidden columns."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}, `{WRITE_ID}` string) "
-        f"USING parquet PARTITIONED BY (`{WRITE_ID}`) LOCATION '{location.rstrip('/')}/{name}'"
+        f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}, `{RUN_ID}` string, `{WRITE_ID}` string) "
+        f"USING parquet PARTITIONED BY (`{WRITE_ID}`)"
     )
     return f"{database}.{name}"
 
@@ -62,9 +62,30 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
+def partitions(spark: SparkSession, table: str) -> list[str]:
+    """The ``_write_id`` of every partition, also of those without rows."""
+    return [unquote(row[0].split("=", 1)[1]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+
+def current(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table with the files that it has now: another session, such as a stream's, may have replaced some."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def stored_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a flow table with its hidden columns, without merged rows of runs repeated since."""
+    rows = current(spark, table)
+    names = partitions(spark, table)
+    repeated = [name for name in names if not name.startswith(MERGED)]
+    if len(repeated) == len(names):
+        return rows
+    return rows.where(~F.col(WRITE_ID).startswith(MERGED) | ~F.col(RUN_ID).isin(repeated))
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A flow table without its ``_write_id`` column."""
-    return spark.table(table).drop(WRITE_ID)
+    """A flow table without its hidden columns."""
+    return stored_rows(spark, table).drop(WRITE_ID, RUN_ID)
 
 
 def conform(df: DataFrame, schema: StructType, required: tuple[str, ...] = ()) -> DataFrame:
@@ -92,13 +113,30 @@ def append(df: DataFrame, table: str, write_id: str) -> None:
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         raise RuntimeError(f"destination table {table} does not exist")
-    schema = StructType([f for f in spark.table(table).schema.fields if f.name != WRITE_ID])
-    short = table.split(".")[-1].strip("`")
-    out = conform(df, schema, REQUIRED.get(short, ()))
-    partition = write_id.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{WRITE_ID}` = '{partition}') SELECT * FROM {{rows}}", rows=out)
+    if write_id.startswith(MERGED):
+        raise ValueError(f"run ids must not start with {MERGED}")
+    out = to_table_rows(df, table).withColumn(RUN_ID, F.lit(write_id))
+    partition = partition_of(write_id)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=out)
+    # A run without rows keeps its partition, which hides rows of it merged earlier.
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition})")
+
+
+def partition_of(write_id: str) -> str:
+    """A partition as SQL."""
+    quoted = write_id.replace("\\", "\\\\").replace("'", "\\'")
+    return f"`{WRITE_ID}` = '{quoted}'"
+
+
+def to_table_rows(df: DataFrame, table: str, hidden: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with the columns and types of a flow table, and those of its hidden columns that ``hidden`` names."""
+    left_out = {WRITE_ID, RUN_ID} - set(hidden)
+    schema = StructType([f for f in df.sparkSession.table(table).schema.fields if f.name not in left_out])
+    return conform(df, schema, REQUIRED.get(table.split(".")[-1].strip("`"), ()))
 
 
 def rows_of_write(spark: SparkSession, table: str, write_id: str) -> DataFrame:
-    """The rows one run or micro-batch wrote (partition pruned)."""
-    return spark.table(table).where(F.col(WRITE_ID) == write_id).drop(WRITE_ID)
+    """The rows one run or micro-batch wrote, read from its partition, or from merged ones once it has none."""
+    own = write_id in partitions(spark, table)
+    place = F.col(WRITE_ID) == write_id if own else F.col(WRITE_ID).startswith(MERGED) & (F.col(RUN_ID) == write_id)
+    return current(spark, table).where(place).drop(WRITE_ID, RUN_ID)

@@ -64,12 +64,6 @@ def publish_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_feed(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append a stream's rows to a folder whose files are never replaced, for other streams to read."""
-    writer = df.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
-
-
 def read_topic(spark: SparkSession, folder: str, schema: StructType = TOPIC) -> DataFrame:
     """Batch read of a topic folder."""
     return spark.read.schema(schema).parquet(folder)

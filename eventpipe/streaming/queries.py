@@ -10,14 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpipe.operators.records import classify, valid_rows
 from eventpipe.operators.requests import request_status
 from eventpipe.operators.latest_state import create_state_table, merge_latest, read_state
 from eventpipe.plans.workspace import Workspace, load, open_workspace
-from eventpipe.schemas import MESSAGES, REQUEST_STATUS, TOPIC, TOPIC_MESSAGES
+from eventpipe.schemas import REQUEST_STATUS, TOPIC, TOPIC_MESSAGES
 from eventpipe.sources.landed import stream_landed
 from eventpipe.sources.tables import append, create_table, read_table
-from eventpipe.sources.topic import publish, publish_by_day, start_feed, subscribe
+from eventpipe.sources.topic import publish, publish_by_day, subscribe
 from eventpipe.streaming import jobs, reports
 from eventpipe.streaming.batches import drain, start_batches
 
@@ -27,7 +26,7 @@ class InjectedStop(RuntimeError):
 
 
 def _result_table(ws: Workspace, name: str, schema: StructType) -> str:
-    return create_table(ws.spark, ws.database, ws.folder("warehouse"), name, schema)
+    return create_table(ws.spark, ws.database, name, schema)
 
 
 def _run_parse(ws: Workspace, stream: DataFrame, checkpoint: str, after_messages=None) -> None:
@@ -224,15 +223,23 @@ def continuous_request_flow_query(spark: SparkSession, folder: str) -> DataFrame
             subscribe(spark, topic, TOPIC), ws.tables["messages"], ws.tables["errors"], ws.checkpoint("parse")
         )
     )
-    # A repeated parse batch replaces its files in the messages table, which another stream would
-    # take for new rows.  The file sink's log names each batch's files once, so enrich reads that.
-    feed = ws.folder("messages_feed")
-    good = valid_rows(classify(subscribe(spark, topic, TOPIC)))
-    drain(start_feed(good, feed, ws.checkpoint("feed")))
-    drain(jobs.start_enrich(subscribe(spark, feed, MESSAGES), ws.tables["enriched"], ws.checkpoint("enrich")))
+    drain(jobs.start_enrich_runs(spark, ws.tables["messages"], ws.tables["enriched"], ws.checkpoint("enrich")))
     return read_table(spark, ws.tables["enriched"])
 
 
+def live_daily_totals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per event day, kept by a stream that follows the messages while another one still parses the topic."""
+    ws = open_workspace(spark, "live_totals", ("messages", "errors", "parse_metrics", "daily_totals"))
+    messages, totals = ws.tables["messages"], ws.tables["daily_totals"]
+    follower = jobs.start_daily_totals(spark, messages, totals, ws.checkpoint("totals"), {"processingTime": "1 second"})
+    try:
+        _run_parse(ws, stream_landed(spark, folder, "topic_messages"), ws.checkpoint("parse"))
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
+    return jobs.read_daily_totals(spark, totals)
+
+
 def topic_roundtrip_query(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every delivery's bytes to a new topic folder and read it back as a stream."""
     ws = open_workspace(spark, "roundtrip", ())

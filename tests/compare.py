@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("requests", "topic_messages", "raw_archive", "messages", "errors")
+TABLES = ("requests", "topic_messages", "raw_archive", "messages", "errors", "publishes")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:

@@ -109,7 +109,7 @@ def test_complete_mode_counts_equal_batch(spark, topic_sample):
     ws = open_workspace(spark, "counts", ())
     folder = _topic_folder(spark, ws, topic_sample)
     stream = reports.error_counts(subscribe(spark, folder, TOPIC_MESSAGES, 1))
-    table = create_table(spark, ws.database, ws.folder("wh"), "counts", stream.schema)
+    table = create_table(spark, ws.database, "counts", stream.schema)
     drain(start_batches(stream, ws.checkpoint("c"), lambda b, w, i: append(b, table, "current"), output_mode="complete"))
     got = {r.error_code: r.records for r in read_table(spark, table).collect()}
     expected = {
