@@ -111,13 +111,14 @@ def kind_of(name: str) -> Column:
     return F.col(_KINDS[name])
 
 
-def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> DataFrame:
+def classify(df: DataFrame, value: str = "value", is_text: bool = False, fields: dict[str, Column] | None = None) -> DataFrame:
     """Type each payload or give the first rule it breaks.
 
     ``value`` names a BINARY column of UTF-8 bytes, or a STRING column when
     ``is_text`` is true.  Adds ``message``, ``number_int``, ``number_float``,
     ``timestamp``, ``error_code`` (null for a good record) and ``err_message``.
-    Typed columns are filled only on good records.
+    Typed columns are filled only on good records.  ``fields`` adds further
+    columns from the parsed document (see ``optional_fields``).
     """
     typed = payload_fields(df, value, is_text)
     doc = F.col(_DOC)
@@ -180,6 +181,7 @@ def classify(df: DataFrame, value: str = "value", is_text: bool = False) -> Data
         F.when(good, F.col("_ep_event.event_time")).alias("timestamp"),
         err.alias("error_code"),
         message.alias("err_message"),
+        *(F.when(good, column).alias(name) for name, column in (fields or {}).items()),
     )
     # Observed metrics report each run's outcome counts.  The observation is
     # also a code-generation boundary: it keeps the classifier's large

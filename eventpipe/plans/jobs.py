@@ -56,17 +56,20 @@ def run_parse(
     run_id: str,
     now: Column | dt.datetime | None = None,
     metrics_table: str | None = None,
+    fields: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Parse a topic backlog once: good rows to ``messages``, the rest to ``errors``.
 
     Rerunning with the same ``run_id`` replaces that run's rows; a new id
-    appends again.  Returns the rows the run added to ``messages``.
+    appends again.  ``fields`` are stored beside the four typed columns, which the
+    table must have room for (see ``add_columns``).  Returns the rows the run added
+    to ``messages``.
     """
     spark = topic.sparkSession
     # The payload is not written again, so it stays out of the cache.
-    classified = classify(topic).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify(topic, fields=fields).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append(valid_rows(classified), messages_table, run_id)
+        append(valid_rows(classified, keep=tuple(fields or ())), messages_table, run_id)
         append(error_rows(classified, now), errors_table, run_id)
         record_counts(classified, run_id, metrics_table)
     finally:

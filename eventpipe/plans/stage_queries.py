@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpipe.operators import stage_reports as sr
+from eventpipe.plans.erasure import erase_names
 from eventpipe.plans.jobs import run_enrich, run_ingest, run_parse
 from eventpipe.plans.workspace import load, open_workspace
+from eventpipe.sources.export import read_ndjson
 from eventpipe.sources.topic import read_topic
 
 
@@ -45,3 +47,20 @@ def request_to_export_query(spark: SparkSession, folder: str) -> DataFrame:
     run_ingest(load(spark, folder, "requests"), ws.tables["raw"], topic)
     run_parse(read_topic(spark, topic), ws.tables["messages"], ws.tables["errors"], uuid.uuid4().hex)
     return run_enrich(spark, ws.tables["messages"], ws.tables["enriched"], ws.folder("export"), uuid.uuid4().hex)
+
+
+def erase_names_everywhere(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Run the whole flow with two enrich runs, erase ``names`` from all that it stored, and return the new export."""
+    ws = open_workspace(spark, "erasure")
+    topic, export = ws.folder("topic"), ws.folder("export")
+    run_ingest(load(spark, folder, "requests"), ws.tables["raw"], topic)
+    run_parse(read_topic(spark, topic), ws.tables["messages"], ws.tables["errors"], uuid.uuid4().hex)
+    for _ in range(2):
+        run_enrich(spark, ws.tables["messages"], ws.tables["enriched"], export, uuid.uuid4().hex)
+    erase_names(spark, names, ws.tables, topic, export)
+    return read_ndjson(spark, export)
+
+
+def erase_names_everywhere_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase every trace of the ``heartbeat`` messages; return the export that remains."""
+    return erase_names_everywhere(spark, folder, ["heartbeat"])

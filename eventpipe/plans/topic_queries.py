@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators import sketches
 from eventpipe.operators import topic_reports as tr
+from eventpipe.operators.optional_fields import OPTIONAL_FIELDS, optional_fields
 from eventpipe.operators.publish_reports import client_error_report, publish_reconciliation
 from eventpipe.operators.records import classify, error_rows, repair_message_key, valid_rows
 from eventpipe.plans.jobs import rows_by_hour, run_parse, run_parse_by_hour
 from eventpipe.plans.workspace import load, open_workspace
-from eventpipe.sources.tables import append
+from eventpipe.sources.tables import add_columns, append, read_table
 from eventpipe.sources.topic import publish, read_topic
 from eventpipe.schemas import TOPIC
 
@@ -207,3 +208,20 @@ def publish_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
 def client_error_report_query(spark: SparkSession, folder: str) -> DataFrame:
     """For each client, how many of its messages fail parsing and why."""
     return client_error_report(load(spark, folder, "publishes"), load(spark, folder, "topic_messages"))
+
+
+def evolve_messages_schema(spark: SparkSession, folder: str, switch: dt.datetime) -> DataFrame:
+    """Parse deliveries before ``switch`` into the four columns, widen the table, and parse the rest with optional fields."""
+    ws = open_workspace(spark, "evolve", ("messages", "errors"))
+    messages, errors = ws.tables["messages"], ws.tables["errors"]
+    topic = load(spark, folder, "topic_messages")
+    is_old = F.col("publish_time") < F.lit(switch).cast("timestamp")
+    run_parse(topic.where(is_old), messages, errors, "before")
+    add_columns(spark, messages, OPTIONAL_FIELDS)
+    run_parse(topic.where(~is_old), messages, errors, "after", fields=optional_fields())
+    return read_table(spark, messages)
+
+
+def evolve_messages_schema_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages with the optional fields of newer producers from 2026-03-16 on."""
+    return evolve_messages_schema(spark, folder, dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))

@@ -11,7 +11,7 @@ twice with the same result.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,23 @@ def clear_runs(spark: SparkSession, table: str, runs: Iterable[str]) -> None:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
 
 
+def delete_rows(spark: SparkSession, table: str, flagged: Callable[[DataFrame], DataFrame], flag: str) -> None:
+    """Delete the rows for which the column ``flag``, added by ``flagged``, is true.
+
+    Partitions without such rows are not written.  All others keep their other
+    rows and runs.
+    """
+    rows = flagged(current(spark, table))
+    counts = rows.groupBy(WRITE_ID).agg(F.count_if(flag).alias("gone"), F.count_if(~F.col(flag)).alias("left"))
+    left = dict(counts.where("gone > 0").select(WRITE_ID, "left").collect())
+    sizes = {name: size for name, size in left.items() if size}
+    if sizes:
+        # A dynamic overwrite reads a partition to the end before it replaces it.
+        others = rows.where(F.col(WRITE_ID).isin(sorted(sizes)) & ~F.col(flag)).drop(flag)
+        _by_partition(others, sizes).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    clear_runs(spark, table, left.keys() - sizes.keys())
+
+
 def run_rows(spark: SparkSession, table: str, runs: list[str]) -> DataFrame:
     """The present rows of some runs, with ``_run_id``.
 
@@ -100,7 +117,7 @@ def follow_runs(spark: SparkSession, table: str, most_files: int = 1000) -> Data
     return reader.parquet(_log_folder(spark, table))
 
 
-def compact(spark: SparkSession, table: str) -> None:
+def compact(spark: SparkSession, table: str) -> list[str]:
     """Merge the files of all runs stored since the last time, and keep each row's run.
 
     The merged files are written first, to a new folder, and are hidden while the
@@ -108,14 +125,14 @@ def compact(spark: SparkSession, table: str) -> None:
     after the other to its merged rows.  Stopped anywhere, the table therefore
     has each row once, and calling this again completes the work.  Runs that were
     merged before and repeated since replace their rows in the same merged
-    partition; only such partitions are written anew.  A partition's earlier
-    folder stays on disk for readers that still use it.
+    partition; only such partitions are written anew.  Their earlier folders stay
+    on disk for readers that still use them; they are returned, to be deleted later.
 
     Don't repeat runs while this works on them.
     """
     own = [name for name in partitions(spark, table) if not name.startswith(MERGED)]
     if not own:
-        return
+        return []
     rows = current(spark, table)
     is_merged = F.col(WRITE_ID).startswith(MERGED)
     # Runs merged before and repeated since go back to the merged partition that has their old rows.
@@ -130,12 +147,16 @@ def compact(spark: SparkSession, table: str) -> None:
         folder = f"{table_location(spark, table)}-merged/{uuid.uuid4().hex}"
         # Sorted by run, so that a reader of one run skips most of the files.
         _by_partition(merged, sizes).sortWithinPartitions(WRITE_ID, RUN_ID).write.partitionBy(WRITE_ID).parquet(folder)
+    replaced = []
     for name in sorted({*homes.values(), *sizes}):
         place = f"'{folder}/{WRITE_ID}={name}'" if name in sizes else None
         if name == new:
             spark.sql(f"ALTER TABLE {table} ADD PARTITION ({partition_of(name)}) LOCATION {place}")
         elif place:
+            details = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({partition_of(name)})")
+            replaced.append(details.where("col_name = 'Location'").first()["data_type"])
             spark.sql(f"ALTER TABLE {table} PARTITION ({partition_of(name)}) SET LOCATION {place}")
         else:
             spark.sql(f"ALTER TABLE {table} DROP PARTITION ({partition_of(name)})")
     spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION ({partition_of(name)})" for name in own))
+    return replaced

@@ -56,6 +56,17 @@ def create_table(spark: SparkSession, database: str, name: str, schema: StructTy
     return f"{database}.{name}"
 
 
+def add_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Add the columns of ``schema`` that a flow table lacks; they are null in all rows stored before.
+
+    Writers that don't know them yet must fill them with null or stop meanwhile.
+    """
+    known = spark.table(table).columns
+    new = StructType([field for field in schema.fields if field.name not in known])
+    if new.fields:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_ddl(new)})")
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
@@ -115,7 +126,7 @@ def append(df: DataFrame, table: str, write_id: str) -> None:
         raise RuntimeError(f"destination table {table} does not exist")
     if write_id.startswith(MERGED):
         raise ValueError(f"run ids must not start with {MERGED}")
-    out = to_table_rows(df, table).withColumn(RUN_ID, F.lit(write_id))
+    out = to_table_rows(df.withColumn(RUN_ID, F.lit(write_id)), table, hidden=(RUN_ID,))
     partition = partition_of(write_id)
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=out)
     # A run without rows keeps its partition, which hides rows of it merged earlier.

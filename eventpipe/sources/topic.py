@@ -24,9 +24,9 @@ def payload_column(df: DataFrame, value: str) -> F.Column:
     return F.col(value) if dtype == "binary" else utf8_bytes(F.col(value))
 
 
-def publish(df: DataFrame, folder: str, value: str = "value", keep: tuple[str, ...] = ()) -> None:
-    """Append payloads to a topic folder; text is encoded as UTF-8 bytes."""
-    df.select(*keep, payload_column(df, value).alias("value")).write.mode("append").parquet(folder)
+def publish(df: DataFrame, folder: str, value: str = "value", keep: tuple[str, ...] = (), mode: str = "append") -> None:
+    """Append payloads to a topic folder, or replace it with ``mode="overwrite"``; text is encoded as UTF-8 bytes."""
+    df.select(*keep, payload_column(df, value).alias("value")).write.mode(mode).parquet(folder)
 
 
 def publish_by_day(df: DataFrame, folder: str, staging: str, time: str = "publish_time") -> None:
