@@ -71,3 +71,18 @@ def json_kind(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A scalar VARIANT as text: strings as decoded, numbers and booleans printed."""
     return F.try_variant_get(value, "$", "string")
+
+
+def written_number(text: Column, name: str, value: Column) -> Column:
+    """The digits with which a JSON text writes the number ``value`` of its top-level key ``name``.
+
+    A parsed number can lose digits, its exponent or the sign of ``-0.0``.  Nested
+    keys may have the same name, so only a number equal to ``value`` is taken;
+    where the key itself is written with escapes, the parsed number is printed.
+    Zeros that end a fraction are cut: ``2.50`` gives ``2.5``, and ``2.00`` ``2.0``.
+    """
+    pattern = rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][-+.0-9eE]*)'
+    number = F.try_variant_get(value, "$", "double")
+    equal = F.filter(F.regexp_extract_all(text, F.lit(pattern), 1), lambda written: written.try_cast("double") == number)
+    written = F.regexp_replace(F.try_element_at(equal, F.lit(-1)), r"(\.[0-9]+?)0+$", "$1")
+    return F.coalesce(written, as_text(value))

@@ -31,7 +31,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.functions.json import as_text, field, is_object_text, json_kind, parse_strict_json
+from eventpipe.functions.json import as_text, field, is_object_text, json_kind, parse_strict_json, written_number
 from eventpipe.functions.numbers import to_double, to_int64
 from eventpipe.functions.text import decode_utf8, utf8_bytes
 from eventpipe.functions.times import event_time_of, parse_instant
@@ -82,17 +82,17 @@ def payload_fields(df: DataFrame, value: str = "value", is_text: bool = False) -
     is_object = (doc.isNotNull() & is_object_text(F.col(_TEXT))).alias("_ep_is_object")
     with_fields = parsed.select("*", is_object, *fields)
     kinds = [json_kind(F.col(_VALUES[name])).alias(_KINDS[name]) for name in FIELDS]
-    # A long number would lose digits, and -0.0 its sign, if printed from its parsed value.
-    written = F.from_json(F.col(_TEXT), "message string, number_float string")
-    is_number = {name: json_kind(F.col(_VALUES[name])) == "number" for name in ("message", "number_float")}
-    texts = [
-        (
-            F.when(is_number[name], written[name]).otherwise(as_text(F.col(_VALUES[name])))
-            if name in is_number
-            else as_text(F.col(_VALUES[name]))
-        ).alias(_TEXTS[name])
-        for name in FIELDS
-    ]
+    # The written form is looked up only where it matters: a name's digits and the sign of a zero.
+    is_zero = F.try_variant_get(F.col(_VALUES["number_float"]), "$", "double") == 0
+    as_written = {"message": F.lit(True), "number_float": is_zero}
+    texts = []
+    for name in FIELDS:
+        value = F.col(_VALUES[name])
+        text = as_text(value)
+        if name in as_written:
+            is_number = json_kind(value) == "number"
+            text = F.when(is_number & as_written[name], written_number(F.col(_TEXT), name, value)).otherwise(text)
+        texts.append(text.alias(_TEXTS[name]))
     return with_fields.select("*", *kinds, *texts)
 
 

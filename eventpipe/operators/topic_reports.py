@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.functions.json import ROOT
+from eventpipe.functions.json import ROOT, written_number
 from eventpipe.functions.numbers import to_double, to_int64
 from eventpipe.functions.text import decode_utf8
 from eventpipe.functions.times import event_time_of, parse_instant
@@ -183,15 +183,13 @@ def field_type_profile(topic: DataFrame) -> DataFrame:
     """JSON type of each expected field's last value, over object payloads.
 
     Numbers are split into ``integer`` (written without fraction or exponent)
-    and ``number``; the written form is read with ``from_json`` into a
-    string, which keeps a decimal point or exponent for non-integers.
+    and ``number``.
     """
     fields = payload_fields(topic).where(F.col("_ep_is_object"))
-    lexical = F.from_json(F.col(_TEXT), ", ".join(f"`{name}` string" for name in FIELDS))
     rows = fields.select(
         *[
             F.when(kind_of(name) != "number", kind_of(name))
-            .when(lexical[name].rlike("[.eE]"), F.lit("number"))
+            .when(written_number(F.col(_TEXT), name, value_of(name)).rlike("[.eE]"), F.lit("number"))
             .otherwise(F.lit("integer"))
             .alias(name)
             for name in FIELDS

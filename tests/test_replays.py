@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators.records import classify
 from eventpipe.operators.requests import archive_rows, gate
+from eventpipe.operators.topic_reports import field_type_profile
 from eventpipe.plans.jobs import run_enrich, run_parse
 from eventpipe.plans.workspace import open_workspace
 from eventpipe.schemas import MESSAGES
@@ -75,6 +76,19 @@ def test_written_numbers_keep_sign_and_digits(spark):
     assert row.message == digits and math.copysign(1, row.number_float) == -1
 
 
+@pytest.mark.parametrize("number", ["1e400", "0.1234567890123456789012345", "-0.0", "1E+2", "123456789012345678901234567890.5"])
+def test_a_number_as_name_keeps_its_written_form(spark, number):
+    # Other keys of the same name, nested or repeated, must not be taken for it.
+    payload = GOOD.replace('"a"', f'7, "inner": {{"message": 8}}, "message" :\n {number}, "more": [{{"message": 9}}]')
+    assert classify(_topic(spark, payload)).first().message == number
+
+
+def test_huge_numbers_are_no_integers(spark):
+    payload = GOOD.replace('"a"', "1e400").replace("1,", "12345678901234567890123,")
+    found = {(row.field, row.json_type) for row in field_type_profile(_topic(spark, payload)).collect()}
+    assert {("message", "number"), ("number_int", "integer"), ("number_float", "number")} <= found
+
+
 def test_archived_text_keeps_long_numbers_on_one_line(spark):
     body = '{"n":\r\n 12345678901234567890123456789012345678901234567890}'
     request = spark.createDataFrame([(1, dt.datetime(2026, 3, 2), "POST", "application/json", body)],
