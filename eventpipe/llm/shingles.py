@@ -102,8 +102,13 @@ def _linked(pairs: DataFrame, rows: DataFrame, parts: DataFrame, size: int, perc
 
 
 def _bounds(percent: int) -> str:
-    """Length and positional bounds for sets x and y that share a bucket."""
-    rest = "least(x_n - x_at, y_n - y_at) + least(x_at, y_at)"
+    """Length and positional bounds for sets x and y that share a bucket.
+
+    The positional bound holds for the first shingle that two sets share: all
+    others that they share come after it in both.  A similar pair thus passes in
+    that shingle's bucket, and it need not pass in any other.
+    """
+    rest = "least(x_n - x_at, y_n - y_at)"
     length = f"100 * least(x_n, y_n) >= {percent} * greatest(x_n, y_n)"
     return f"{length} AND {100 + percent} * ({rest}) >= {percent} * (x_n + y_n)"
 
