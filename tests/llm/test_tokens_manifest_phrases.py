@@ -37,14 +37,14 @@ def ranks():
     return read_ranks()
 
 
-def test_token_ids_equal_those_of_the_reference_encoder(spark, ranks):
-    reference = tiktoken.Encoding("same", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def test_token_ids_equal_those_of_tiktoken(spark, ranks):
+    plain = tiktoken.Encoding("same", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
     found = decode_tokens(encode_texts(docs, ranks), ranks).collect()
     assert len(found) == len(rows)
     for row in found:
-        assert np.frombuffer(row["tokens"], "<u4").tolist() == reference.encode_ordinary(row["text"] or "")
+        assert np.frombuffer(row["tokens"], "<u4").tolist() == plain.encode_ordinary(row["text"] or "")
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
 
 
