@@ -10,6 +10,7 @@ page's body and is not mostly links.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -28,13 +29,38 @@ _WHOLE = {"article", "main"}
 _TEXT = set("h1 h2 h3 h4 h5 h6 hgroup ul ol dl table blockquote pre figure section details".split())
 #: Elements that have no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Parts of class names, ids and roles that mark what surrounds an article.
-_AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead"
+#: Words in class names, ids and roles that mark what surrounds an article.
+_AROUND = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|sponsor\w*|subscribe|toolbar|widget)"
 )
+_AROUND_NAME = re.compile(_AROUND, re.IGNORECASE)
+_AROUND_PART = re.compile(rf"(?:^|[_-]){_AROUND}(?:$|[_-])", re.IGNORECASE)
+#: Names that only tell what a page has or lacks beside the article, such as ``has-sidebar`` and ``no-comments``.
+_LAYOUT = re.compile(r"(?:^|[_-])(?:has|hide|no|show|with|without)[_-]", re.IGNORECASE)
+#: Names of elements that hold an article.
+_ARTICLE_NAMES = set("article content entry hentry main page post story".split())
+#: Elements whose end tag may be missing: a start tag of the first kind ends open ones of the second
+#: kind, but none outside of the nearest element of the third kind.
+_ENDS = {
+    "li": (["li"], ["ul", "ol", "menu"]),
+    "dt": (["dt", "dd"], ["dl"]),
+    "dd": (["dt", "dd"], ["dl"]),
+    "td": (["td", "th"], ["tr", "table"]),
+    "th": (["td", "th"], ["tr", "table"]),
+    "tr": (["tr"], ["table"]),
+    "option": (["option"], ["select"]),
+}
+
+
+def _surrounds(names: list[str]) -> bool:
+    """Whether an element's class names, id and role mark it as something beside the article."""
+    if any(_AROUND_NAME.fullmatch(name) for name in names):
+        return True
+    if not _ARTICLE_NAMES.isdisjoint(name.lower() for name in names):
+        return False
+    return any(_AROUND_PART.search(name) and not _LAYOUT.search(name) for name in names)
 
 
 class _Tree(HTMLParser):
@@ -44,6 +70,8 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.hidden, self.tag = [0], [False], [""]
         self.open: list[tuple[str, int]] = [("", 0)]
+        # Where in ``open`` each tag's open elements are, so that no tag has to search for them.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.blocks: list[tuple[int, str, float]] = []
         self.text: list[str] = []
         self.links = self.in_link = 0
@@ -54,6 +82,14 @@ class _Tree(HTMLParser):
             self.blocks.append((self.open[-1][1], text, min(self.links / len(text), 1)))
         self.text, self.links = [], 0
 
+    def last(self, tags: list[str]) -> int:
+        """The place of the innermost open element with one of these tags, or 0."""
+        return max(self.places[tag][-1] if self.places[tag] else 0 for tag in tags)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "a":
             self.in_link = 1
@@ -63,15 +99,21 @@ class _Tree(HTMLParser):
         self.in_link = 0
         if tag in _VOID or tag in ("p", "html"):
             return
+        if tag in _ENDS:
+            ended, within = _ENDS[tag]
+            place = self.last(ended)
+            if place > self.last(within):
+                self.close_from(place)
         known = dict(attrs)
-        around = " ".join(known.get(k) or "" for k in ("class", "id", "role"))
+        names = " ".join(known.get(k) or "" for k in ("class", "id", "role")).split()
         above = self.open[-1][1]
         # A header inside an article has its title; one outside has the site's.
-        inside = any(name in ("article", "main") for name, _ in self.open)
+        inside = self.last(["article", "main"]) > 0
         out = tag in _HIDDEN or tag == "header" and not inside or "hidden" in known or known.get("aria-hidden") == "true"
         self.parent.append(above)
         self.tag.append(tag)
-        self.hidden.append(self.hidden[above] or out or tag not in ("body", "article", "main") and bool(_AROUND.search(around)))
+        self.hidden.append(self.hidden[above] or out or tag not in ("body", "article", "main") and _surrounds(names))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, len(self.parent) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -80,9 +122,8 @@ class _Tree(HTMLParser):
         if tag in _INLINE:
             return
         self.end_block()
-        if any(name == tag for name, _ in self.open):
-            while self.open.pop()[0] != tag:
-                pass
+        if self.places[tag]:
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import unicodedata
 from collections import Counter
 
@@ -278,3 +279,23 @@ def test_short_names_get_longer_surrogates_when_their_forms_run_out(spark):
     found = [r.text for r in replace_personal_data(table(spark, list(enumerate(names))), "key").collect()]
     assert len(set(found)) == len(names) and not set(found) & set(names)
     assert all(re.fullmatch("Mr [A-Z][a-z]+", name) for name in found)
+
+
+@pytest.mark.parametrize("names", ["content has-sidebar", "post no-comments", "layout-with-sidebar", "entry sidebar-right"])
+def test_main_text_keeps_an_article_whose_class_names_tell_the_layout(names):
+    text = "<p>A paragraph, which is long, has commas, and says much.</p>" * 3
+    page = f"<body><div class='{names}'>{text}</div><div class='post-comments'><p>Me, too, and more, much more!</p></div></body>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", text).split())
+
+
+def test_main_text_takes_time_in_proportion_to_unclosed_tags():
+    items = "".join(f"<li>Item {i}, as said" for i in range(100_000))
+    start = time.process_time()
+    found = main_text(f"<body><nav><ul><li>Menu</ul></nav><ul>{items}</ul><div>" + "<div></b></section>" * 20_000)
+    assert found.startswith("Item 0, as said Item 1, as said") and found.endswith("Item 99999, as said")
+    assert time.process_time() - start < 10
+
+
+def test_main_text_ends_cells_and_rows_as_browsers_do():
+    rows = "<tr><td class=sidebar>Menu<td><table><tr><td>Inner, one<td>two</table><p>A long paragraph, with commas, and more.<tr><td>Last, cell"
+    assert main_text(f"<body><table>{rows}</table></body>") == "Inner, one two A long paragraph, with commas, and more. Last, cell"
