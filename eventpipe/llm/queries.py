@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from eventpipe.llm.sharding import assign_shards
 from eventpipe.llm.surrogates import replace_personal_data
 from eventpipe.session import configure
 
+#: The session setting with the secret key of surrogates.
+SURROGATE_KEY = "eventpipe.surrogates.key"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the corpus by name (``documents``, ``pages``, ``benchmark``, ``labels``)."""
@@ -90,8 +95,14 @@ def surrogates_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that picks surrogates, from the session setting ``eventpipe.surrogates.key``."""
-    return spark.conf.get("eventpipe.surrogates.key", "no secret set")
+    """The secret that picks surrogates, from the session setting ``eventpipe.surrogates.key``.
+
+    A session without one gets a random key of its own: nobody can compute its
+    surrogates again, and other sessions choose different ones.
+    """
+    if not spark.conf.get(SURROGATE_KEY, ""):
+        spark.conf.set(SURROGATE_KEY, secrets.token_hex(32))
+    return spark.conf.get(SURROGATE_KEY)
 
 
 def language_model_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,12 @@ def kept(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_names(df: DataFrame, *stems: str) -> list[str]:
+    """Names for helper columns that ``df`` has no column of."""
+    longest = max(map(len, df.columns), default=0)
+    return [f"{stem}_{'_' * max(longest - len(stem), 0)}" for stem in stems]
+
+
 def membership_filter(df: DataFrame, column: str) -> np.ndarray:
     """A bitmap of 2**26 bits of the 64-bit hashes in ``column``, for :func:`maybe_in`.
 

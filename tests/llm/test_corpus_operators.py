@@ -299,3 +299,24 @@ def test_main_text_takes_time_in_proportion_to_unclosed_tags():
 def test_main_text_ends_cells_and_rows_as_browsers_do():
     rows = "<tr><td class=sidebar>Menu<td><table><tr><td>Inner, one<td>two</table><p>A long paragraph, with commas, and more.<tr><td>Last, cell"
     assert main_text(f"<body><table>{rows}</table></body>") == "Inner, one two A long paragraph, with commas, and more. Last, cell"
+
+
+def test_surrogates_keep_who_is_meant(spark):
+    # Made-up people and account numbers.
+    text = "Mr Adam Stone came. Mr Stone sat, Adam Stone spoke, and Stone left with Mrs Eve Stone. Stonewall stood."
+    rows = [(1, text), (2, "Mr Carl Stone; Stone age"), (3, "Adam Stone has no title here"), (4, "GB29 NWBK 6016 1331 9268 19, FR1420041010050500013M02606.")]
+    found = {r.doc_id: r.text for r in replace_personal_data(table(spark, rows), "key").collect()}
+    shape = r"Mr (\w+) (\w+) came\. Mr \2 sat, \1 \2 spoke, and \2 left with Mrs (\w+) \2\. Stonewall stood\."
+    adam, stone, eve = re.fullmatch(shape, found[1]).groups()
+    carl = re.fullmatch(rf"Mr (\w+) {stone}; {stone} age", found[2])[1]
+    assert len({adam, stone, eve, carl, "Adam", "Stone", "Eve", "Carl"}) == 8 and found[3] == rows[2][1]
+    assert re.fullmatch(r"[A-Z]{2}\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d, [A-Z]{2}\d{19}\w{8}\.|[A-Z]{2}\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d, [A-Z]{2}\w{25}\.", found[4])
+    assert "NWBK" not in found[4] and "2004101005" not in found[4]
+
+
+def test_surrogates_leave_columns_with_any_name(spark):
+    docs = table(spark, [(1, "10.1.2.3"), (2, None)]).select("*", *(F.lit(7).alias(c) for c in ("digest_", "new_", "at", "entity", "_md5", "found")))
+    rows = replace_personal_data(docs.withColumn("n_replaced", F.lit("old")), "key", count="n_replaced").collect()
+    assert {(r.doc_id, r.digest_, r.new_, r.at, r.entity, r._md5, r.n_replaced) for r in rows} == {(1, 7, 7, 7, 7, 7, 1), (2, 7, 7, 7, 7, 7, 0)}
+    with pytest.raises(ValueError):
+        replace_personal_data(docs, "")
