@@ -1,80 +1,141 @@
-"""Language-model scores from a Katz backoff model over word pairs.
+"""Language-model scores from a Katz backoff model over runs of up to three words.
 
-Seen pairs keep a Good-Turing discounted share of their count.  What the
-discounts free in each context goes to the words not seen there, in proportion
-to their single-word probabilities, with a weight that makes every context's
-probabilities sum to exactly 1.
+Seen runs keep a Good-Turing discounted share of their context's count.  What
+the discounts free in each context goes to the words not seen there, in
+proportion to their probability after the context's last word alone, with a
+weight that makes every context's probabilities sum to exactly 1.  As Katz
+proposed, pairs and triples that occur once count as not seen.
 
-Counts stay in tables that Spark partitions; nothing of the vocabulary is sent
-to the driver or to every task.
+A word's probability backs off recursively: from the triple to the pair to the
+word.  In logarithms each step only adds a term, so every run of words has one
+value of its own, and a text's score is the sum of its runs' values:
+
+* a word: its own probability, and its weight as a context;
+* a seen pair or triple: its probability less what backing off would have
+  given, and its weight as a context.
+
+The values stay in tables that Spark partitions.  Tasks get a bounded number of
+the most frequent ones, which settles most runs without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.llm.scratch import kept
-from eventpipe.llm.words import slices, words_of
+from eventpipe.llm.scratch import kept, maybe_in, membership_filter, unused_names
+from eventpipe.llm.words import mix, slices, words_of
 
 #: Counts up to this one are discounted.
 MOST_DISCOUNTED = 5
+#: Pairs and triples with fewer occurrences count as not seen.
+LEAST_SEEN = 2
+#: Values that are sent to every task, 24 bytes each.
+MOST_SENT = 1 << 19
 #: Stand for a text's start as a context and for its end as a token.
 START, END = 1, 2
+#: Bytes of text whose runs are counted together before they are shuffled, and in one group after that.
+_SLICE, _GROUP = 1 << 22, 1 << 24
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
+def _runs(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Each text's words between a start and an end: their texts, and hashes of runs of one to three with their places."""
+    words = words_of(texts)
+    lengths = np.diff(words.first) + 2
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    chain = np.full(len(owner), END, dtype=np.uint64)
+    ends = np.cumsum(lengths)
+    chain[ends - lengths] = START
+    inner = np.ones(len(owner), dtype=bool)
+    inner[ends - lengths] = inner[ends - 1] = False
+    chain[inner] = words.hash
+    pairs = mix(chain[:-1] * _FACTOR + chain[1:])
+    triples = mix(pairs[:-1] * _FACTOR + chain[2:] + np.uint64(3))
+    places = [np.arange(len(chain)), np.flatnonzero(owner[:-1] == owner[1:]), np.flatnonzero(owner[:-2] == owner[2:])]
+    return owner, [chain, pairs, triples], places
 
-def _pairs(rows: DataFrame, by_row: bool) -> DataFrame:
-    """Counts of each (context, word), per ``row`` if ``by_row``; a null text is an end alone."""
 
+def _parts(batches, *columns: str) -> Iterator[list[pa.Array]]:
+    """Slices of the batches' columns, the first of which has texts."""
+    for batch in batches:
+        for start, stop in slices(batch.column(columns[0]), _SLICE):
+            yield [batch.column(c).slice(start, stop - start) for c in columns]
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches):
-        for batch in batches:
-            for start, stop in slices(batch.column("text")):
-                words = words_of(batch.column("text").slice(start, stop - start))
-                # Each text's words stand between a start and an end.
-                texts = np.arange(stop - start)
-                at = np.arange(len(words.hash)) + np.repeat(texts, np.diff(words.first)) + 1
-                chain = np.full(len(words.hash) + len(texts) + 1, END, dtype=np.uint64)
-                chain[at - 1] = words.hash
-                before = np.concatenate([[np.uint64(START)], chain[:-2]])
-                before[(words.first[:-1] + texts)[1:]] = START
-                owner = np.repeat(texts, np.diff(words.first) + 1)
-                frame = {"owner": owner if by_row else owner * 0, "context": before.view(np.int64), "word": chain[:-1].view(np.int64)}
-                counts = pa.table(frame).group_by(list(frame)).aggregate([([], "count_all")])
-                columns = [counts["context"], counts["word"], counts["count_all"]]
-                if by_row:
-                    columns.append(batch.column("row").slice(start, stop - start).take(counts["owner"].combine_chunks()))
-                yield from pa.table(columns, names=names).to_batches()
-
-    names = ["context", "word", "n", *(["row"] if by_row else [])]
-    return rows.mapInArrow(run, ", ".join(f"{c} bigint" for c in names))
+        for (part,) in _parts(batches, "text"):
+            values, counts = np.unique(_runs(part)[1][0], return_counts=True)
+            yield pa.record_batch({"run": values.view(np.int64), "n": counts})
 
+    return texts.mapInArrow(run, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
 
-@dataclass
-class BackoffModel:
-    """Tables of a fitted model.
 
-    ``pairs`` has each seen (context, word) with its log10 probability ``seen``;
-    ``words`` each word's count ``n``; ``contexts`` each context's log10 backoff
-    weight.  ``tokens`` and ``types`` are the numbers of tokens and distinct ones.
-    """
+def _packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on: those of sorted values compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _unpacked(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(b, np.uint8).reshape(size, -1).T for b in blocks.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
 
-    pairs: DataFrame
-    words: DataFrame
-    contexts: DataFrame
-    tokens: int
-    types: int
 
-    def single(self, count) -> F.Column:
-        """Log10 probability of a word by its count alone, one being added to all counts."""
-        return F.log10((F.coalesce(count, F.lit(0)) + 1) / F.lit(float(self.tokens + self.types + 1)))
+def _run_counts(texts: DataFrame, order: int, groups: int) -> DataFrame:
+    """Runs of ``order`` words that are seen often enough: (run, n).  Rows without a run tell how many occur once."""
+    edges = (np.arange(1, groups, dtype=np.float64) * (2.0**64 / groups)).astype(np.uint64)
+
+    def count(batches):
+        for (part,) in _parts(batches, "text"):
+            _, runs, places = _runs(part)
+            values, counts = np.unique(runs[order - 1][places[order - 1]], return_counts=True)
+            cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
+            blocks = [(g, a, b) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            yield pa.record_batch({
+                "group": pa.array([g for g, _, _ in blocks], pa.int32()),
+                "runs": pa.array([_packed(values[a:b]) for _, a, b in blocks], pa.binary()),
+                "counts": pa.array([_packed(counts[a:b].astype(np.uint32)) for _, a, b in blocks], pa.binary()),
+            })
+
+    def merge(table: pa.Table) -> pa.Table:
+        values, at = np.unique(_unpacked(table["runs"], np.uint64), return_inverse=True)
+        counts = np.bincount(at, weights=_unpacked(table["counts"], np.uint32)).astype(np.int64)
+        seen = counts >= LEAST_SEEN
+        runs = pa.array([*values[seen].view(np.int64).tolist(), None], pa.int64())
+        return pa.table({"run": runs, "n": np.append(counts[seen], (counts == 1).sum())})
+
+    blocks = texts.mapInArrow(count, "group int, runs binary, counts binary")
+    return blocks.groupBy("group").applyInArrow(merge, "run bigint, n bigint")
+
+
+def _related(texts: DataFrame, order: int, counts: DataFrame) -> DataFrame:
+    """Seen runs with their count, ``context`` (all but the last word) and ``rest`` (all but the first)."""
+    wanted = texts.sparkSession.sparkContext.broadcast(membership_filter(counts, "run"))
+
+    def run(batches):
+        for (part,) in _parts(batches, "text"):
+            _, runs, places = _runs(part)
+            at = places[order - 1]
+            own, first = np.unique(runs[order - 1][at], return_index=True)
+            likely = maybe_in(wanted.value, own)
+            at = at[first[likely]]
+            below = runs[order - 2].view(np.int64)
+            yield pa.record_batch({"run": own[likely].view(np.int64), "context": below[at], "rest": below[at + 1]})
+
+    found = texts.mapInArrow(run, "run bigint, context bigint, rest bigint")
+    return found.join(counts, "run", "left_semi").dropDuplicates(["run"]).join(counts, "run")
 
 
 def discounts(numbers: dict[int, int], most: int = MOST_DISCOUNTED) -> dict[int, float]:
-    """Katz's factor for each count up to ``most``, given how many pairs have each count.
+    """Katz's factor for each count up to ``most``, given how many runs have each count.
 
     Where the numbers are too few or uneven to give a factor between 0 and 1,
     the count loses half a token instead.
@@ -89,50 +150,151 @@ def discounts(numbers: dict[int, int], most: int = MOST_DISCOUNTED) -> dict[int,
     return found
 
 
+@dataclass
+class BackoffModel:
+    """A fitted model.
+
+    ``values`` has for each run of words its count ``n``, for single words
+    ``base`` (log10 of the count and one more), and ``more``, the sum of its other
+    terms.  ``tokens`` and ``types`` are the numbers of tokens and distinct ones.
+    """
+
+    values: DataFrame
+    tokens: int
+    types: int
+
+    @property
+    def mass(self) -> float:
+        """What the counts of all words, one being added to each and to unknown words, sum to."""
+        return float(self.tokens + self.types + 1)
+
+
+def _with_order(texts: DataFrame, order: int, groups: int, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of seen runs, (run, n, p, more), and weights of their contexts, (run, more).
+
+    ``below`` has the count ``n`` and the probability ``p`` of all runs that are one word shorter.
+    """
+    counted = kept(_run_counts(texts, order, groups), "run-counts")
+    counts = counted.where("run IS NOT NULL")
+    once = counted.where("run IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    numbers = counts.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
+    factors = discounts({1: once} | {r["n"]: r["count"] for r in numbers})
+    discount = F.coalesce(*(F.when(F.col("n") == k, F.lit(v)) for k, v in factors.items()), F.lit(1.0))
+
+    runs = _related(texts, order, counts).join(below.select(F.col("run").alias("rest"), F.col("p").alias("lower")), "rest")
+    runs = kept(runs.select("run", "context", "n", (F.col("n") * discount).alias("share"), "lower"), "runs")
+    sums = runs.groupBy("context").agg(F.sum("share").alias("given"), F.sum("lower").alias("known"))
+    contexts = sums.join(below.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
+    # A context whose runs are all frequent frees nothing; it still gives half a token to others.
+    given = F.least("given", F.col("total") - 0.5)
+    weight = F.log10((1 - given / F.col("total")) / (1 - F.col("known")))
+    contexts = kept(contexts.select("context", (given / F.col("given") / F.col("total")).alias("scale"), weight.alias("weight")), "contexts")
+    p = F.col("share") * F.col("scale")
+    seen = runs.join(contexts, "context").select("run", "n", p.alias("p"), (F.log10(p / F.col("lower")) - F.col("weight")).alias("more"))
+    return kept(seen, "run-scores"), contexts.select(F.col("context").alias("run"), F.col("weight").alias("more"))
+
+
 def fit_backoff_model(docs: DataFrame, text_column: str = "text") -> BackoffModel:
-    """Count all texts' word pairs and derive the model; A-Z count as a-z, a null text is empty."""
+    """Count all texts' runs of words and derive the model; A-Z count as a-z, a null text is empty.
+
+    An empty table gives a model that has seen nothing.
+    """
     texts = docs.select(F.col(text_column).alias("text"))
-    pairs = kept(_pairs(texts, False).groupBy("context", "word").agg(F.sum("n").alias("n")), "pair-counts")
-    words = kept(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = size // _GROUP + 1
+    counts = kept(_word_counts(texts), "word-counts")
+    words = counts.where(F.col("run") != START)
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    numbers = pairs.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
-    factors = discounts({r["n"]: r["count"] for r in numbers})
-    model = BackoffModel(pairs, words, pairs, tokens, types)
-
-    share = F.col("n") * F.coalesce(*(F.when(F.col("n") == k, F.lit(v)) for k, v in factors.items()), F.lit(1.0))
-    single = words.select("word", F.pow(F.lit(10.0), model.single(F.col("n"))).alias("single"))
-    by_context = pairs.join(single, "word").groupBy("context")
-    contexts = by_context.agg(F.sum("n").alias("total"), F.sum(share).alias("left"), F.sum("single").alias("known"))
-    # A context whose pairs are all frequent frees nothing; it still gives half a token to others.
-    left = F.when(F.col("left") < F.col("total"), F.col("left")).otherwise(F.col("total") - 0.5)
-    contexts = contexts.select("context", "total", (left / F.col("left")).alias("scale"), left.alias("left"), "known")
-    contexts = kept(contexts.withColumn("weight", F.log10((1 - F.col("left") / F.col("total")) / (1 - F.col("known")))), "contexts")
-    seen = F.log10(share * F.col("scale") / F.col("total"))
-    model.pairs = kept(pairs.join(contexts, "context").select("context", "word", seen.alias("seen")), "pair-scores")
-    model.contexts = contexts.select("context", "weight")
+    model = BackoffModel(counts, tokens, types)
+    singles = counts.withColumn("p", (F.col("n") + 1) / model.mass)
+    pairs, after_one = _with_order(texts, 2, groups, singles)
+    triples, after_two = _with_order(texts, 3, groups, pairs)
+
+    base = F.when(F.col("run") != START, F.log10(F.col("n") + 1))
+    terms = [counts.select("run", "n", base.alias("base")), pairs.select("run", "n", "more"), triples.select("run", "n", "more"), after_one, after_two]
+    terms = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
+    values = terms.groupBy("run").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.coalesce(F.sum("more"), F.lit(0.0)).alias("more"))
+    model.values = kept(values, "run-values")
     return model
 
 
+def _most_frequent(values: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """A count that at most :data:`MOST_SENT` runs reach, and these runs in order with their two values."""
+    step = F.floor(F.log2("n") * 8)
+    number, least = 0, 0
+    for row in values.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        number += row["count"]
+        if number > MOST_SENT:
+            least = row["step"] + 1
+            break
+    sent = values.where(step >= least).select("run", F.coalesce("base", F.lit(0.0)).alias("base"), "more").toArrow()
+    runs = sent["run"].to_numpy().view(np.uint64)
+    order = np.argsort(runs)
+    return least, runs[order], sent["base"].to_numpy()[order], sent["more"].to_numpy()[order]
+
+
 def score_texts(docs: DataFrame, model: BackoffModel, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to each row, without the text.
 
     ``score`` is the log10 probability of the text's words and its end,
     ``base_score`` that by single-word counts, ``n_known`` the number of tokens
-    that the model has seen.  Equal texts are scored once.
+    that the model has seen.  A null text is an end alone.  Equal texts are
+    scored once; other columns stay, but for those with the names of the new ones.
     """
-    texts = docs.select(F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("row"), F.col(text_column).alias("text"))
-    pairs = _pairs(texts, True).groupBy("row", "context", "word").agg(F.min("n").alias("n"))
-    found = pairs.join(model.pairs, ["context", "word"], "left").join(model.words.withColumnRenamed("n", "count"), "word", "left")
-    seen = found.where("seen IS NOT NULL").withColumn("weight", F.lit(None).cast("double"))
-    unseen = found.where("seen IS NULL").join(model.contexts, "context", "left").select(seen.columns)
-    single = model.single(F.col("count"))
-    score = F.coalesce("seen", F.coalesce("weight", F.lit(0.0)) + single)
-    sums = seen.union(unseen).groupBy("row").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * single).alias("base_score"),
-        F.sum(F.col("n") * score).alias("score"),
+    key = F.xxhash64(F.coalesce(text_column, F.lit("")))
+    texts = docs.select(key.alias("text_key"), F.col(text_column).alias("text"))
+    least, sent_runs, sent_base, sent_more = _most_frequent(model.values)
+    others = model.values.where(F.floor(F.log2("n") * 8) < least)
+    context = docs.sparkSession.sparkContext
+    sent = context.broadcast((sent_runs, sent_base, sent_more, membership_filter(others, "run")))
+
+    def run(batches):
+        known_runs, base, more, wanted = sent.value
+        for part, keys in _parts(batches, "text", "text_key"):
+            owner, runs, places = _runs(part)
+            tokens = np.bincount(owner, minlength=len(part)) - 1.0
+            sums = np.zeros((3, len(part)))
+            left = []
+            for values, at in zip(runs, places):
+                values, whose = values[at], owner[at]
+                found = np.minimum(np.searchsorted(known_runs, values), max(len(known_runs) - 1, 0))
+                hit = known_runs[found] == values if len(known_runs) else np.zeros(len(values), dtype=bool)
+                for total, weights in zip(sums, (base[found[hit]] > 0, base[found[hit]], more[found[hit]])):
+                    total += np.bincount(whose[hit], weights=weights, minlength=len(part))
+                rest = ~hit & maybe_in(wanted, values)
+                left.append((whose[rest], values[rest]))
+            # What is settled here has a kind below 0; single runs of kind 0 are still to be looked up.
+            for kind, amounts in enumerate([tokens, *sums], start=-4):
+                yield pa.record_batch([keys, keys, pa.array(np.full(len(part), kind, np.int32)), pa.array(amounts)], names=names)
+            whose, values = (np.concatenate(x) for x in zip(*left))
+            zeros, ones = np.zeros(len(values), np.int32), np.ones(len(values))
+            yield pa.record_batch([keys.take(pa.array(whose)), pa.array(values.view(np.int64)), pa.array(zeros), pa.array(ones)], names=names)
+
+    names = ["text_key", "run", "kind", "amount"]
+    found = texts.dropDuplicates(["text_key"]).mapInArrow(run, "text_key bigint, run bigint, kind int, amount double")
+    values = others.select("run", F.lit(0).alias("kind"), "base", "more")
+    found = found.join(values, ["run", "kind"], "left")
+
+    def total(kind: int, looked_up) -> F.Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("amount")).when(F.col("kind") == 0, looked_up).otherwise(0.0))
+
+    def known(value) -> F.Column:
+        return F.coalesce(value, F.lit(0.0))
+
+    sums = found.groupBy("text_key").agg(
+        total(-4, F.lit(0.0)).alias("tokens"),
+        total(-3, (known(F.col("base")) > 0).cast("double")).alias("known"),
+        total(-2, known(F.col("base"))).alias("base"),
+        total(-1, known(F.col("more"))).alias("more"),
     )
-    others = [c for c in docs.columns if c not in (text_column, "n_tokens", "n_known", "base_score", "score")]
-    keyed = docs.select(*others, F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("_text_hash"))
-    return keyed.join(kept(sums.withColumnRenamed("row", "_text_hash"), "text-scores"), "_text_hash").drop("_text_hash")
+    base_score = F.col("base") - F.col("tokens") * F.log10(F.lit(model.mass))
+    added = {
+        "n_tokens": F.col("tokens").cast("long"),
+        "n_known": F.col("known").cast("long"),
+        "base_score": base_score,
+        "score": base_score + F.col("more"),
+    }
+    (text_key,) = unused_names(docs, "text_key")
+    scores = kept(sums.select(F.col("text_key").alias(text_key), *(v.alias(k) for k, v in added.items())), "text-scores")
+    others = [c for c in docs.columns if c not in (text_column, *added)]
+    return docs.select(*others, key.alias(text_key)).join(scores, text_key).drop(text_key)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from eventpipe.llm import backoff_model
 from eventpipe.llm.backoff_model import discounts, fit_backoff_model, score_texts
 from eventpipe.llm.bin_packing import best_fit, pack
 from eventpipe.llm.components import connected_components
@@ -177,18 +178,60 @@ def test_every_shared_run_of_fifty_words_is_found(spark):
         assert left[key] == "".join(c for i, c in enumerate(text) if i not in cut)
 
 
-def test_backoff_probabilities_sum_to_one_in_every_context(spark):
-    docs = table(spark, [(i, prose(12, i % 9).replace("a", "b")) for i in range(30)])
-    model = fit_backoff_model(docs)
-    singles = {r.word: (r.n + 1) / (model.tokens + model.types + 1) for r in model.words.collect()}
-    singles["unknown"] = 1 / (model.tokens + model.types + 1)
-    seen = Counter()
-    known = Counter()
-    for r in model.pairs.collect():
-        seen[r.context] += 10**r.seen
-        known[r.context] += singles[r.word]
-    for r in model.contexts.collect():
-        assert seen[r.context] + 10**r.weight * (sum(singles.values()) - known[r.context]) == pytest.approx(1)
+class PlainKatz:
+    """The backoff recursion on dictionaries, one word at a time."""
+
+    def __init__(self, texts):
+        self.runs = [Counter(), Counter(), Counter()]
+        for text in texts:
+            chain = self.chain(text)
+            for k, runs in enumerate(self.runs):
+                runs.update(tuple(chain[i : i + k + 1]) for i in range(len(chain) - k))
+        self.words = {w: n for (w,), n in self.runs[0].items() if w != "<start>"}
+        self.mass = sum(self.words.values()) + len(self.words) + 1
+        self.factors = [discounts(Counter(runs.values())) for runs in self.runs]
+
+    @staticmethod
+    def chain(text):
+        return ["<start>", *re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), "<end>"]
+
+    def probability(self, context, word):
+        if not context:
+            return (self.words.get(word, 0) + 1) / self.mass
+        runs, factors = self.runs[len(context)], self.factors[len(context)]
+        seen = {w: runs[(*context, w)] for w in self.words if runs[(*context, w)] >= 2}
+        if not seen:
+            return self.probability(context[1:], word)
+        total = self.runs[len(context) - 1][context]
+        shares = {w: n * factors.get(n, 1) for w, n in seen.items()}
+        given = min(sum(shares.values()), total - 0.5)
+        if word in seen:
+            return shares[word] * given / sum(shares.values()) / total
+        known = sum(self.probability(context[1:], w) for w in seen)
+        return (1 - given / total) / (1 - known) * self.probability(context[1:], word)
+
+    def score(self, text):
+        chain = self.chain(text)
+        return sum(np.log10(self.probability(tuple(chain[max(i - 2, 0) : i]), chain[i])) for i in range(1, len(chain)))
+
+
+@pytest.mark.parametrize("most_sent", [0, 40, 1 << 19])
+def test_backoff_scores_equal_the_plain_recursion(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(backoff_model, "MOST_SENT", most_sent)
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices("abcdefg", weights=[9, 7, 5, 3, 2, 1, 1], k=draw.randint(0, 14))) for _ in range(60)]
+    plain = PlainKatz([*texts, None])
+    for context in [(), ("a",), ("<start>",), ("a", "b"), ("<start>", "a"), ("g", "f"), ("b", "b")]:
+        assert sum(plain.probability(context, w) for w in [*plain.words, "unknown"]) == pytest.approx(1)
+    model = fit_backoff_model(table(spark, list(enumerate([*texts, None]))))
+    odd = [*texts[:20], "A B a new b a", "", None, "new", texts[0]]
+    found = {r.doc_id: r for r in score_texts(table(spark, list(enumerate(odd))), model).collect()}
+    assert len(found) == len(odd)
+    for i, text in enumerate(odd):
+        chain = plain.chain(text)[1:]
+        assert found[i].score == pytest.approx(plain.score(text))
+        assert found[i].base_score == pytest.approx(sum(np.log10(plain.probability((), w)) for w in chain))
+        assert (found[i].n_tokens, found[i].n_known) == (len(chain), sum(w in plain.words for w in chain))
 
 
 def test_discounts_stay_between_zero_and_one():
