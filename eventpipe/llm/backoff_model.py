@@ -36,12 +36,14 @@ from eventpipe.llm.words import mix, slices, words_of
 MOST_DISCOUNTED = 5
 #: Pairs and triples with fewer occurrences count as not seen.
 LEAST_SEEN = 2
-#: Values that are sent to every task, 24 bytes each.
+#: Values that are sent to every task, 24 bytes each.  What remains is rare enough to be grouped by run.
 MOST_SENT = 1 << 19
 #: Stand for a text's start as a context and for its end as a token.
 START, END = 1, 2
 #: Bytes of text whose runs are counted together before they are shuffled, and in one group after that.
 _SLICE, _GROUP = 1 << 22, 1 << 24
+#: Runs that a task remembers, so as not to hand them on again.
+_REMEMBERED = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,55 +85,70 @@ def _packed(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def _unpacked(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    parts = [np.frombuffer(b, np.uint8).reshape(size, -1).T for b in blocks.to_pylist()]
-    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+def _unpacked(block: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _run_counts(texts: DataFrame, order: int, groups: int) -> DataFrame:
+def _column(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([_unpacked(block, kind) for block in blocks.to_pylist()])
+
+
+def _blocks(bits: int, runs: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Runs and what belongs to them, packed by group; they come in the groups' order.
+
+    The first ``bits`` bits of a run tell its group.
+    """
+    groups = runs >> np.uint64(64 - bits) if bits else np.zeros(len(runs), np.uint64)
+    used, first = np.unique(groups, return_index=True)
+    ranges = list(zip(first, [*first[1:], len(runs)]))
+    packed = {k: pa.array([_packed(v[a:b]) for a, b in ranges], pa.binary()) for k, v in {"runs": runs, **columns}.items()}
+    return pa.record_batch({"group": pa.array(used.astype(np.int32)), **packed})
+
+
+def _run_counts(texts: DataFrame, order: int, bits: int) -> DataFrame:
     """Runs of ``order`` words that are seen often enough: (run, n).  Rows without a run tell how many occur once."""
-    edges = (np.arange(1, groups, dtype=np.float64) * (2.0**64 / groups)).astype(np.uint64)
 
     def count(batches):
         for (part,) in _parts(batches, "text"):
             _, runs, places = _runs(part)
             values, counts = np.unique(runs[order - 1][places[order - 1]], return_counts=True)
-            cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
-            blocks = [(g, a, b) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-            yield pa.record_batch({
-                "group": pa.array([g for g, _, _ in blocks], pa.int32()),
-                "runs": pa.array([_packed(values[a:b]) for _, a, b in blocks], pa.binary()),
-                "counts": pa.array([_packed(counts[a:b].astype(np.uint32)) for _, a, b in blocks], pa.binary()),
-            })
+            yield _blocks(bits, values, counts=counts.astype(np.uint32))
 
     def merge(table: pa.Table) -> pa.Table:
-        values, at = np.unique(_unpacked(table["runs"], np.uint64), return_inverse=True)
-        counts = np.bincount(at, weights=_unpacked(table["counts"], np.uint32)).astype(np.int64)
+        values, at = np.unique(_column(table["runs"], np.uint64), return_inverse=True)
+        counts = np.bincount(at, weights=_column(table["counts"], np.uint32)).astype(np.int64)
         seen = counts >= LEAST_SEEN
-        runs = pa.array([*values[seen].view(np.int64).tolist(), None], pa.int64())
+        runs = pa.concat_arrays([pa.array(values[seen].view(np.int64)), pa.nulls(1, pa.int64())])
         return pa.table({"run": runs, "n": np.append(counts[seen], (counts == 1).sum())})
 
     blocks = texts.mapInArrow(count, "group int, runs binary, counts binary")
     return blocks.groupBy("group").applyInArrow(merge, "run bigint, n bigint")
 
 
-def _related(texts: DataFrame, order: int, counts: DataFrame) -> DataFrame:
+def _related(texts: DataFrame, order: int, counts: DataFrame, bits: int) -> DataFrame:
     """Seen runs with their count, ``context`` (all but the last word) and ``rest`` (all but the first)."""
     wanted = texts.sparkSession.sparkContext.broadcast(membership_filter(counts, "run"))
 
-    def run(batches):
+    def find(batches):
+        handed_on = np.zeros(0, np.uint64)
         for (part,) in _parts(batches, "text"):
             _, runs, places = _runs(part)
             at = places[order - 1]
+            at = at[maybe_in(wanted.value, runs[order - 1][at])]
             own, first = np.unique(runs[order - 1][at], return_index=True)
-            likely = maybe_in(wanted.value, own)
-            at = at[first[likely]]
-            below = runs[order - 2].view(np.int64)
-            yield pa.record_batch({"run": own[likely].view(np.int64), "context": below[at], "rest": below[at + 1]})
+            new = ~np.isin(own, handed_on, assume_unique=True)
+            own, at = own[new], at[first[new]]
+            if len(handed_on) < _REMEMBERED:
+                handed_on = np.concatenate([handed_on, own[: _REMEMBERED - len(handed_on)]])
+            yield _blocks(bits, own, contexts=runs[order - 2][at], rests=runs[order - 2][at + 1])
 
-    found = texts.mapInArrow(run, "run bigint, context bigint, rest bigint")
-    return found.join(counts, "run", "left_semi").dropDuplicates(["run"]).join(counts, "run")
+    def merge(table: pa.Table) -> pa.Table:
+        own, first = np.unique(_column(table["runs"], np.uint64), return_index=True)
+        context, rest = (_column(table[c], np.int64)[first] for c in ("contexts", "rests"))
+        return pa.table({"run": own.view(np.int64), "context": context, "rest": rest})
+
+    blocks = texts.mapInArrow(find, "group int, runs binary, contexts binary, rests binary")
+    return blocks.groupBy("group").applyInArrow(merge, "run bigint, context bigint, rest bigint").join(counts, "run")
 
 
 def discounts(numbers: dict[int, int], most: int = MOST_DISCOUNTED) -> dict[int, float]:
@@ -157,11 +174,13 @@ class BackoffModel:
     ``values`` has for each run of words its count ``n``, for single words
     ``base`` (log10 of the count and one more), and ``more``, the sum of its other
     terms.  ``tokens`` and ``types`` are the numbers of tokens and distinct ones.
+    The first ``bits`` bits of a run tell the group in which it is looked up.
     """
 
     values: DataFrame
     tokens: int
     types: int
+    bits: int
 
     @property
     def mass(self) -> float:
@@ -169,19 +188,19 @@ class BackoffModel:
         return float(self.tokens + self.types + 1)
 
 
-def _with_order(texts: DataFrame, order: int, groups: int, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_order(texts: DataFrame, order: int, bits: int, below: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Probabilities of seen runs, (run, n, p, more), and weights of their contexts, (run, more).
 
     ``below`` has the count ``n`` and the probability ``p`` of all runs that are one word shorter.
     """
-    counted = kept(_run_counts(texts, order, groups), "run-counts")
+    counted = kept(_run_counts(texts, order, bits), "run-counts")
     counts = counted.where("run IS NOT NULL")
     once = counted.where("run IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     numbers = counts.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
     factors = discounts({1: once} | {r["n"]: r["count"] for r in numbers})
     discount = F.coalesce(*(F.when(F.col("n") == k, F.lit(v)) for k, v in factors.items()), F.lit(1.0))
 
-    runs = _related(texts, order, counts).join(below.select(F.col("run").alias("rest"), F.col("p").alias("lower")), "rest")
+    runs = _related(texts, order, counts, bits).join(below.select(F.col("run").alias("rest"), F.col("p").alias("lower")), "rest")
     runs = kept(runs.select("run", "context", "n", (F.col("n") * discount).alias("share"), "lower"), "runs")
     sums = runs.groupBy("context").agg(F.sum("share").alias("given"), F.sum("lower").alias("known"))
     contexts = sums.join(below.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
@@ -201,14 +220,14 @@ def fit_backoff_model(docs: DataFrame, text_column: str = "text") -> BackoffMode
     """
     texts = docs.select(F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = size // _GROUP + 1
+    bits = (size // _GROUP).bit_length()
     counts = kept(_word_counts(texts), "word-counts")
     words = counts.where(F.col("run") != START)
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = BackoffModel(counts, tokens, types)
+    model = BackoffModel(counts, tokens, types, bits)
     singles = counts.withColumn("p", (F.col("n") + 1) / model.mass)
-    pairs, after_one = _with_order(texts, 2, groups, singles)
-    triples, after_two = _with_order(texts, 3, groups, pairs)
+    pairs, after_one = _with_order(texts, 2, bits, singles)
+    triples, after_two = _with_order(texts, 3, bits, pairs)
 
     base = F.when(F.col("run") != START, F.log10(F.col("n") + 1))
     terms = [counts.select("run", "n", base.alias("base")), pairs.select("run", "n", "more"), triples.select("run", "n", "more"), after_one, after_two]
@@ -248,45 +267,59 @@ def score_texts(docs: DataFrame, model: BackoffModel, text_column: str = "text")
     context = docs.sparkSession.sparkContext
     sent = context.broadcast((sent_runs, sent_base, sent_more, membership_filter(others, "run")))
 
-    def run(batches):
+    def settle(batches):
         known_runs, base, more, wanted = sent.value
         for part, keys in _parts(batches, "text", "text_key"):
+            keys = keys.to_numpy()
             owner, runs, places = _runs(part)
-            tokens = np.bincount(owner, minlength=len(part)) - 1.0
-            sums = np.zeros((3, len(part)))
+            sums = np.zeros((4, len(part)))
+            sums[0] = np.bincount(owner, minlength=len(part)) - 1
             left = []
             for values, at in zip(runs, places):
                 values, whose = values[at], owner[at]
                 found = np.minimum(np.searchsorted(known_runs, values), max(len(known_runs) - 1, 0))
                 hit = known_runs[found] == values if len(known_runs) else np.zeros(len(values), dtype=bool)
-                for total, weights in zip(sums, (base[found[hit]] > 0, base[found[hit]], more[found[hit]])):
+                for total, weights in zip(sums[1:], (base[found[hit]] > 0, base[found[hit]], more[found[hit]])):
                     total += np.bincount(whose[hit], weights=weights, minlength=len(part))
                 rest = ~hit & maybe_in(wanted, values)
-                left.append((whose[rest], values[rest]))
-            # What is settled here has a kind below 0; single runs of kind 0 are still to be looked up.
-            for kind, amounts in enumerate([tokens, *sums], start=-4):
-                yield pa.record_batch([keys, keys, pa.array(np.full(len(part), kind, np.int32)), pa.array(amounts)], names=names)
-            whose, values = (np.concatenate(x) for x in zip(*left))
-            zeros, ones = np.zeros(len(values), np.int32), np.ones(len(values))
-            yield pa.record_batch([keys.take(pa.array(whose)), pa.array(values.view(np.int64)), pa.array(zeros), pa.array(ones)], names=names)
-
-    names = ["text_key", "run", "kind", "amount"]
-    found = texts.dropDuplicates(["text_key"]).mapInArrow(run, "text_key bigint, run bigint, kind int, amount double")
-    values = others.select("run", F.lit(0).alias("kind"), "base", "more")
-    found = found.join(values, ["run", "kind"], "left")
-
-    def total(kind: int, looked_up) -> F.Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col("amount")).when(F.col("kind") == 0, looked_up).otherwise(0.0))
-
-    def known(value) -> F.Column:
-        return F.coalesce(value, F.lit(0.0))
-
-    sums = found.groupBy("text_key").agg(
-        total(-4, F.lit(0.0)).alias("tokens"),
-        total(-3, (known(F.col("base")) > 0).cast("double")).alias("known"),
-        total(-2, known(F.col("base"))).alias("base"),
-        total(-1, known(F.col("more"))).alias("more"),
-    )
+                left.append((values[rest], keys[whose[rest]]))
+            # The sums go with any group, here that of the first text's key.
+            group = int(keys[0]) & ((1 << bits) - 1)
+            settled = {"group": pa.array([group], pa.int32()), "runs": pa.nulls(1, pa.binary()), "texts": pa.array([keys.tobytes()])}
+            yield pa.record_batch({**settled, "sums": pa.array([sums.tobytes()])})
+            values, whose = (np.concatenate(x) for x in zip(*left))
+            order = np.lexsort((whose, values >> np.uint64(64 - bits))) if bits else np.argsort(whose)
+            blocks = _blocks(bits, values[order], texts=whose[order])
+            yield pa.record_batch([*blocks.columns, pa.nulls(len(blocks), pa.binary())], names=["group", "runs", "texts", "sums"])
+
+    def look_up(blocks: pa.Table, values: pa.Table) -> pa.Table:
+        known_runs = values["run"].to_numpy().view(np.uint64)
+        order = np.argsort(known_runs)
+        known_runs, base, more = known_runs[order], values["base"].to_numpy()[order], values["more"].to_numpy()[order]
+        texts, sums = [np.zeros(0, np.int64)], [np.zeros((4, 0))]
+        for runs, whose, settled in zip(*(blocks[c].to_pylist() for c in ("runs", "texts", "sums"))):
+            if settled is not None:
+                texts.append(np.frombuffer(whose, np.int64))
+                sums.append(np.frombuffer(settled).reshape(4, -1))
+            elif len(known_runs):
+                runs, whose = _unpacked(runs, np.uint64), _unpacked(whose, np.int64)
+                found = np.minimum(np.searchsorted(known_runs, runs), len(known_runs) - 1)
+                hit = known_runs[found] == runs
+                found, (own, at) = found[hit], np.unique(whose[hit], return_inverse=True)
+                parts = (np.zeros(len(found)), base[found] > 0, base[found], more[found])
+                texts.append(own)
+                sums.append(np.stack([np.bincount(at, weights=part, minlength=len(own)) for part in parts]))
+        own, at = np.unique(np.concatenate(texts), return_inverse=True)
+        totals = [np.bincount(at, weights=part, minlength=len(own)) for part in np.concatenate(sums, axis=1)]
+        return pa.table([own, *totals], names=["text_key", *totals_of])
+
+    bits, totals_of = model.bits, ["tokens", "known", "base", "more"]
+    blocks = texts.dropDuplicates(["text_key"]).mapInArrow(settle, "group int, runs binary, texts binary, sums binary")
+    group = F.shiftrightunsigned("run", 64 - bits).cast("int") if bits else F.lit(0)
+    values = others.select(group.alias("group"), "run", F.coalesce("base", F.lit(0.0)).alias("base"), "more")
+    found = blocks.groupBy("group").cogroup(values.groupBy("group"))
+    found = found.applyInArrow(look_up, "text_key bigint, " + ", ".join(f"{c} double" for c in totals_of))
+    sums = found.groupBy("text_key").agg(*(F.sum(c).alias(c) for c in totals_of))
     base_score = F.col("base") - F.col("tokens") * F.log10(F.lit(model.mass))
     added = {
         "n_tokens": F.col("tokens").cast("long"),

@@ -218,6 +218,7 @@ class PlainKatz:
 @pytest.mark.parametrize("most_sent", [0, 40, 1 << 19])
 def test_backoff_scores_equal_the_plain_recursion(spark, monkeypatch, most_sent):
     monkeypatch.setattr(backoff_model, "MOST_SENT", most_sent)
+    monkeypatch.setattr(backoff_model, "_GROUP", 100)
     draw = random.Random(8)
     texts = [" ".join(draw.choices("abcdefg", weights=[9, 7, 5, 3, 2, 1, 1], k=draw.randint(0, 14))) for _ in range(60)]
     plain = PlainKatz([*texts, None])
