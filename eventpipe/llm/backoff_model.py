@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.llm.scratch import kept, maybe_in, membership_filter, unused_names
+from eventpipe.llm.scratch import Steps, kept, maybe_in, membership_filter, unused_names
 from eventpipe.llm.words import mix, slices, words_of
 
 #: Counts up to this one are discounted.
@@ -188,29 +188,33 @@ class BackoffModel:
         return float(self.tokens + self.types + 1)
 
 
-def _with_order(texts: DataFrame, order: int, bits: int, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_order(
+    texts: DataFrame, order: int, bits: int, below: DataFrame, outer: Steps
+) -> tuple[DataFrame, DataFrame]:
     """Probabilities of seen runs, (run, n, p, more), and weights of their contexts, (run, more).
 
     ``below`` has the count ``n`` and the probability ``p`` of all runs that are one word shorter.
+    The results last as long as ``outer``.
     """
-    counted = kept(_run_counts(texts, order, bits), "run-counts")
-    counts = counted.where("run IS NOT NULL")
-    once = counted.where("run IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    numbers = counts.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
-    factors = discounts({1: once} | {r["n"]: r["count"] for r in numbers})
-    discount = F.coalesce(*(F.when(F.col("n") == k, F.lit(v)) for k, v in factors.items()), F.lit(1.0))
-
-    runs = _related(texts, order, counts, bits).join(below.select(F.col("run").alias("rest"), F.col("p").alias("lower")), "rest")
-    runs = kept(runs.select("run", "context", "n", (F.col("n") * discount).alias("share"), "lower"), "runs")
-    sums = runs.groupBy("context").agg(F.sum("share").alias("given"), F.sum("lower").alias("known"))
-    contexts = sums.join(below.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
-    # A context whose runs are all frequent frees nothing; it still gives half a token to others.
-    given = F.least("given", F.col("total") - 0.5)
-    weight = F.log10((1 - given / F.col("total")) / (1 - F.col("known")))
-    contexts = kept(contexts.select("context", (given / F.col("given") / F.col("total")).alias("scale"), weight.alias("weight")), "contexts")
-    p = F.col("share") * F.col("scale")
-    seen = runs.join(contexts, "context").select("run", "n", p.alias("p"), (F.log10(p / F.col("lower")) - F.col("weight")).alias("more"))
-    return kept(seen, "run-scores"), contexts.select(F.col("context").alias("run"), F.col("weight").alias("more"))
+    with Steps() as steps:
+        counted = steps.kept(_run_counts(texts, order, bits), "run-counts")
+        counts = counted.where("run IS NOT NULL")
+        once = counted.where("run IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        numbers = counts.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
+        factors = discounts({1: once} | {r["n"]: r["count"] for r in numbers})
+        discount = F.coalesce(*(F.when(F.col("n") == k, F.lit(v)) for k, v in factors.items()), F.lit(1.0))
+
+        runs = _related(texts, order, counts, bits).join(below.select(F.col("run").alias("rest"), F.col("p").alias("lower")), "rest")
+        runs = steps.kept(runs.select("run", "context", "n", (F.col("n") * discount).alias("share"), "lower"), "runs")
+        sums = runs.groupBy("context").agg(F.sum("share").alias("given"), F.sum("lower").alias("known"))
+        contexts = sums.join(below.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
+        # A context whose runs are all frequent frees nothing; it still gives half a token to others.
+        given = F.least("given", F.col("total") - 0.5)
+        weight = F.log10((1 - given / F.col("total")) / (1 - F.col("known")))
+        contexts = outer.kept(contexts.select("context", (given / F.col("given") / F.col("total")).alias("scale"), weight.alias("weight")), "contexts")
+        p = F.col("share") * F.col("scale")
+        seen = runs.join(contexts, "context").select("run", "n", p.alias("p"), (F.log10(p / F.col("lower")) - F.col("weight")).alias("more"))
+        return outer.kept(seen, "run-scores"), contexts.select(F.col("context").alias("run"), F.col("weight").alias("more"))
 
 
 def fit_backoff_model(docs: DataFrame, text_column: str = "text") -> BackoffModel:
@@ -221,19 +225,20 @@ def fit_backoff_model(docs: DataFrame, text_column: str = "text") -> BackoffMode
     texts = docs.select(F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = (size // _GROUP).bit_length()
-    counts = kept(_word_counts(texts), "word-counts")
-    words = counts.where(F.col("run") != START)
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = BackoffModel(counts, tokens, types, bits)
-    singles = counts.withColumn("p", (F.col("n") + 1) / model.mass)
-    pairs, after_one = _with_order(texts, 2, bits, singles)
-    triples, after_two = _with_order(texts, 3, bits, pairs)
-
-    base = F.when(F.col("run") != START, F.log10(F.col("n") + 1))
-    terms = [counts.select("run", "n", base.alias("base")), pairs.select("run", "n", "more"), triples.select("run", "n", "more"), after_one, after_two]
-    terms = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
-    values = terms.groupBy("run").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.coalesce(F.sum("more"), F.lit(0.0)).alias("more"))
-    model.values = kept(values, "run-values")
+    with Steps() as steps:
+        counts = steps.kept(_word_counts(texts), "word-counts")
+        words = counts.where(F.col("run") != START)
+        tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        model = BackoffModel(counts, tokens, types, bits)
+        singles = counts.withColumn("p", (F.col("n") + 1) / model.mass)
+        pairs, after_one = _with_order(texts, 2, bits, singles, steps)
+        triples, after_two = _with_order(texts, 3, bits, pairs, steps)
+
+        base = F.when(F.col("run") != START, F.log10(F.col("n") + 1))
+        terms = [counts.select("run", "n", base.alias("base")), pairs.select("run", "n", "more"), triples.select("run", "n", "more"), after_one, after_two]
+        terms = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
+        values = terms.groupBy("run").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.coalesce(F.sum("more"), F.lit(0.0)).alias("more"))
+        model.values = kept(values, "run-values")
     return model
 
 

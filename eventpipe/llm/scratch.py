@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.session import work_dir
@@ -14,12 +14,7 @@ FILTER_BITS = 26
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def kept(df: DataFrame, label: str) -> DataFrame:
-    """Write rows under the shared checkpoint folder and read them back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs no recomputation of what came before.
-    """
+def _write(df: DataFrame, label: str) -> str:
     path = f"{work_dir(df.sparkSession, label)}/rows"
     conf = df.sparkSession.conf
     before = conf.get(_CLEANUP, None)
@@ -28,7 +23,38 @@ def kept(df: DataFrame, label: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return path
+
+
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Write rows under the shared checkpoint folder and read them back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs no recomputation of what came before.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(_write(df, label))
+
+
+class Steps:
+    """Intermediate results that are deleted when the ``with`` block ends.
+
+    What is read from them has to be written or collected inside of the block.
+    """
+
+    def __enter__(self) -> Steps:
+        self.written: list[tuple[SparkSession, str]] = []
+        return self
+
+    def kept(self, df: DataFrame, label: str) -> DataFrame:
+        """Like :func:`kept`, until the block ends."""
+        path = _write(df, label)
+        self.written.append((df.sparkSession, path))
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error: object) -> None:
+        for spark, path in self.written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def unused_names(df: DataFrame, *stems: str) -> list[str]:
