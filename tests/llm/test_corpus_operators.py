@@ -22,7 +22,7 @@ from eventpipe.llm.jaccard_join import near_duplicates
 from eventpipe.llm.language_profiles import identify_language, learn_profiles
 from eventpipe.llm.line_quality import learn_line_field, line_quality
 from eventpipe.llm.main_text import extract_main_text, main_text
-from eventpipe.llm.paragraph_repeats import repeated_paragraphs, without_repeats
+from eventpipe.llm.paragraph_repeats import _run_links, _runs, repeated_paragraphs, without_repeats
 from eventpipe.llm.queries import packing_query
 from eventpipe.llm.sharding import assign_shards, lookup_table
 from eventpipe.llm.surrogates import replace_personal_data
@@ -178,6 +178,34 @@ def test_every_shared_run_of_fifty_words_is_found(spark):
         assert left[key] == "".join(c for i, c in enumerate(text) if i not in cut)
 
 
+def test_similar_paragraphs_are_linked_without_listing_pairs(spark):
+    # Windows of one text, some with a word changed, so that each is similar to few of the many others.
+    source, sets = prose(60, 7).split(), {}
+    for start in range(30):
+        for place in (None, 0, 1, 2, 12, 23, 24):
+            words = source[start : start + 25]
+            if place is not None:
+                words[place] = f"edit{start}"
+            grams, _ = words_of(pa.array([" ".join(words)])).grams(5)
+            sets[len(sets) + 1] = grams
+    shingles = np.stack(list(sets.values()))
+    runs = _runs(shingles, np.full(len(shingles), 21), 80).to_pylist()
+    links = _run_links(spark.createDataFrame(list(zip(sets, runs)), "set_id long, runs array<long>")).collect()
+    assert len(links) <= 3 * len(sets)
+
+    def components(pairs):
+        root = {key: key for key in sets}
+        for a, b in pairs:
+            low, high = sorted((root[a], root[b]))
+            root = {key: low if value == high else value for key, value in root.items()}
+        return root
+
+    plain = {key: set(grams.tolist()) for key, grams in sets.items()}
+    similar = [(a, b) for a in plain for b in plain if a < b and 100 * len(plain[a] & plain[b]) >= 80 * len(plain[a] | plain[b])]
+    assert all((min(a, b), max(a, b)) in set(similar) for a, b in links)
+    assert components(links) == components(similar)
+
+
 class PlainKatz:
     """The backoff recursion on dictionaries, one word at a time."""
 
