@@ -65,7 +65,8 @@ def retried_requests(requests: DataFrame, window_seconds: int = 60) -> DataFrame
     earlier = F.lag("last").over(Window.partitionBy("body").orderBy("second"))
     before = latest.select("body", "second", earlier.alias("before"))
     inside = Window.partitionBy("body", "second").orderBy("received_at", "request_id")
-    ordered = accepted.withColumn("previous", F.lag(this).over(inside)).join(before, ["body", "second"])
+    # The summary can be as long as the requests, but Spark takes it for short enough to send it to every task.
+    ordered = accepted.withColumn("previous", F.lag(this).over(inside)).join(before.hint("merge"), ["body", "second"])
     previous = F.coalesce("previous", "before")
     gap = (F.unix_micros("received_at") - F.unix_micros(previous["received_at"])) / F.lit(float(MICROS_PER_SECOND))
     return (

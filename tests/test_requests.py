@@ -104,3 +104,8 @@ def test_retried_requests_window_edges(spark):
     ]
     got = {r.request_id: r.previous_request_id for r in rr.retried_requests(_requests(spark, rows)).collect()}
     assert got == {2: 1, 4: 3}
+
+
+def test_retried_requests_are_never_sent_to_every_task(spark):
+    plan = rr.retried_requests(_requests(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
