@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.message_reports import finite
-from eventpipe.operators.quantiles import group_medians
-from eventpipe.session import ensure_checkpoint_dir
+from eventpipe.operators.quantiles import PART, deal, dealt_medians, parts_for, with_group_values
 
 
 def number_float_outliers(
@@ -17,23 +16,20 @@ def number_float_outliers(
 
     Only names with at least ``min_rows`` finite values take part, and only
     when their MAD is positive.  Medians are exact (mean of the two middle
-    values for even counts) and computed by :func:`group_medians`, so a hot
-    name is never held in one task.
+    values for even counts).  A hot name is dealt over many tasks, each with about
+    ``max_candidates`` rows at most (see ``quantiles``).
     """
-    ensure_checkpoint_dir(messages.sparkSession)
     x = F.col("number_float")
     rows = messages.where(F.col("message").isNotNull() & finite(x)).select("message", "timestamp", "number_float")
-    # Only names with enough rows take part; most names in a long tail have few.
-    eligible = rows.groupBy("message").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    rows = rows.join(eligible.select("message"), "message", "left_semi")
-    # One row per eligible name; checkpointed so the second median pass and
-    # the final join do not recompute the first.
-    centre = group_medians(rows, "message", "number_float", max_candidates).checkpoint()
-    dev = rows.join(centre.select("message", "median"), "message").withColumn("dev", F.abs(x - F.col("median")))
-    spread = group_medians(dev, "message", "dev", max_candidates).select("message", F.col("median").alias("mad"))
+    parts = parts_for(rows, max_candidates)
+    rows = deal(rows, "message", "number_float", parts)
+    centre = dealt_medians(rows, "message", "number_float").where(F.col("n") >= min_rows).drop("n")
+    dev = with_group_values(rows, centre, "message").withColumn("dev", F.abs(x - F.col("median"))).drop(PART)
+    dev = deal(dev, "message", "dev", parts)
+    spread = dealt_medians(dev, "message", "dev").select("message", F.col("median").alias("mad"))
     return (
-        dev.join(spread, "message")
-        .where((F.col("mad") > 0) & (F.col("dev") > F.lit(threshold) * F.col("mad")))
+        with_group_values(dev, spread.where("mad > 0"), "message")
+        .where(F.col("dev") > F.lit(threshold) * F.col("mad"))
         .select("message", "timestamp", "number_float", "median", "mad")
     )
 

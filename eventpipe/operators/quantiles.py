@@ -2,25 +2,15 @@
 
 Spark's exact ``median`` keeps every distinct value of a group in one
 aggregation buffer, so a group holding a third of all rows lands in one task.
-Here each group's median is found by narrowing a value interval:
-
-1. Count the group's rows ``n``; the median sits at ranks
-   ``floor((n-1)/2)`` and ``ceil((n-1)/2)``.
-2. Reduce the candidates (rows inside the interval) to distinct values with
-   counts.  A group with at most ``max_candidates`` distinct candidate values
-   is finished exactly: a running count over its sorted values (a window over
-   a bounded partition) locates both ranks.
-3. A larger group gets a quantile sketch of its candidates (bounded memory,
-   combined map-side) on a fixed grid of ``GRID`` steps.  With rank error at
-   most ``1/ACCURACY`` of the candidates, the grid points one step below and
-   above the target ranks bracket the answer, so the interval shrinks by
-   about the grid size each round, and rows below it are counted so ranks
-   stay exact.
-
-Every step is an aggregation or a join on the group key; the loop runs a few
-rounds at most and only carries the state of unfinished groups, which is
-checkpointed to cut the lineage between rounds.  Each round asks the driver
-only whether any group is still unfinished.
+Here rows are dealt by ranges of (group, value) into parts of bounded size, and a
+large group spans several parts:
+
+1. The rows of each group in each part are counted.  Running totals of these
+   counts, one row per group and part, tell which part holds the middle ranks.
+2. Only those parts are ordered by value to pick the median.
+
+What is found for a group goes back to its rows by group and part, so a large
+group is no hot key there either.
 """
 
 from __future__ import annotations
@@ -30,90 +20,52 @@ from pyspark.sql import functions as F
 
 from eventpipe.session import ensure_checkpoint_dir
 
-GRID = 1000
-ACCURACY = 10 * GRID
-MAX_ROUNDS = 12
+PART = "_part"
+
+
+def parts_for(df: DataFrame, most_rows: int) -> int:
+    """How many parts give each about ``most_rows`` rows at most, and every core one."""
+    return max(-(-df.count() // most_rows), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def deal(df: DataFrame, key: str, value: str, parts: int) -> DataFrame:
+    """Deal rows into ``parts`` by ranges of (key, value) and add the part's number.
+
+    Equal values may lie in several parts.  The result is checkpointed, because
+    another run could draw other ranges.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = df.withColumn("_tie", F.rand(0)).repartitionByRange(parts, key, value, "_tie").drop("_tie")
+    return dealt.withColumn(PART, F.spark_partition_id()).checkpoint()
+
+
+def dealt_medians(dealt: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, n, median)`` per group of rows from :func:`deal`."""
+    group = Window.partitionBy(key)
+    earlier = group.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy(key, PART).agg(F.count(F.lit(1)).alias("m")).select(
+        key, PART, "m", F.sum("m").over(group).alias("n"), F.coalesce(F.sum("m").over(earlier), F.lit(0)).alias("below")
+    )
+    # The middle ranks, from 0, are (n - 1) div 2 and n div 2.
+    middle = sizes.where("below <= n div 2 AND below + m > (n - 1) div 2").drop("m")
+    values = dealt.select(key, PART, F.col(value).alias("x")).join(middle, [key, PART])
+    values = values.groupBy(key, PART, "n", "below", "x").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy(key, PART).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.withColumn("upto", F.col("below") + F.sum("c").over(running))
+    at_lo, at_hi = F.expr("min(x) FILTER (WHERE upto > (n - 1) div 2)"), F.expr("min(x) FILTER (WHERE upto > n div 2)")
+    return ranked.groupBy(key).agg(F.first("n").alias("n"), ((at_lo + at_hi) / 2).alias("median"))
+
+
+def with_group_values(dealt: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Rows from :func:`deal` with the columns of ``found``, which has one row per group; other groups are left out."""
+    return dealt.join(dealt.select(key, PART).distinct().join(found, key), [key, PART])
 
 
 def group_medians(df: DataFrame, key: str, value: str, max_candidates: int = 200_000) -> DataFrame:
     """``(key, n, median)`` per group of ``df``; ``value`` must be non-null and finite.
 
-    The median is the mean of the two middle values for an even count.
+    The median is the mean of the two middle values for an even count.  One task
+    orders about ``max_candidates`` rows at most.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = df.select(F.col(key).alias("k"), F.col(value).cast("double").alias("x"))
-    n = F.col("n")
-    state = (
-        rows.groupBy("k")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            "k",
-            "n",
-            F.floor((n - 1) / 2).cast("bigint").alias("r_lo"),
-            F.ceil((n - 1) / 2).cast("bigint").alias("r_hi"),
-            F.lit(None).cast("double").alias("lo"),
-            F.lit(None).cast("double").alias("hi"),
-            F.lit(0).cast("bigint").alias("below"),
-        )
-    )
-    finished = []
-    for _ in range(MAX_ROUNDS):
-        inside = (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
-        candidates = rows.join(state, "k").where(inside).select("k", "x")
-        # Written once per round: the size check and the finish both read it.
-        values = candidates.groupBy("k", "x").agg(F.count(F.lit(1)).alias("c")).checkpoint()
-        sizes = values.groupBy("k").agg(F.count(F.lit(1)).alias("d"), F.sum("c").alias("m"))
-        sized = state.join(sizes, "k")
-        small = sized.where(F.col("d") <= max_candidates)
-        finished.append(_finish(values.join(small.select("k", "n", "r_lo", "r_hi", "below"), "k")))
-        big = sized.where(F.col("d") > max_candidates)
-        if big.isEmpty():
-            break
-        state = _narrow(candidates.join(big.select("k"), "k"), big).checkpoint()
-    else:
-        raise RuntimeError("median refinement did not converge")
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.withColumnRenamed("k", key)
-
-
-def _finish(values: DataFrame) -> DataFrame:
-    """Pick the values at both middle ranks from distinct values with counts."""
-    running = Window.partitionBy("k").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = values.withColumn("cum", F.sum("c").over(running))
-    at_lo = F.min(F.when(F.col("cum") > F.col("r_lo") - F.col("below"), F.col("x")))
-    at_hi = F.min(F.when(F.col("cum") > F.col("r_hi") - F.col("below"), F.col("x")))
-    return cum.groupBy("k").agg(F.first("n").alias("n"), ((at_lo + at_hi) / 2).alias("median"))
-
-
-def _narrow(candidates: DataFrame, big: DataFrame) -> DataFrame:
-    """Shrink each big group's interval to grid points bracketing its middle ranks."""
-    grid = [i / GRID for i in range(GRID + 1)]
-    sketch = candidates.groupBy("k").agg(F.percentile_approx("x", grid, ACCURACY).alias("q"))
-    m = F.col("m").cast("double")
-    i_lo = F.floor((F.col("r_lo") - F.col("below")) / m * GRID) - 1
-    i_hi = F.ceil((F.col("r_hi") - F.col("below")) / m * GRID) + 1
-    bounds = big.join(sketch, "k").select(
-        "k",
-        "n",
-        "r_lo",
-        "r_hi",
-        "below",
-        F.when(i_lo >= 0, F.element_at("q", (i_lo + 1).cast("int"))).alias("new_lo"),
-        F.when(i_hi <= GRID, F.element_at("q", (i_hi + 1).cast("int"))).alias("new_hi"),
-        F.col("lo").alias("old_lo"),
-        F.col("hi").alias("old_hi"),
-    )
-    lower = candidates.join(bounds.select("k", "new_lo"), "k").where(F.col("x") < F.col("new_lo"))
-    skipped = lower.groupBy("k").agg(F.count(F.lit(1)).alias("skipped"))
-    return bounds.join(skipped, "k", "left").select(
-        "k",
-        "n",
-        "r_lo",
-        "r_hi",
-        F.coalesce(F.col("new_lo"), F.col("old_lo")).alias("lo"),
-        F.coalesce(F.col("new_hi"), F.col("old_hi")).alias("hi"),
-        (F.col("below") + F.coalesce(F.col("skipped"), F.lit(0))).alias("below"),
-    )
+    rows = df.select(key, F.col(value).cast("double").alias(value))
+    return dealt_medians(deal(rows, key, value, parts_for(rows, max_candidates)), key, value)

@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from eventpipe.operators.quantiles import group_medians
+from eventpipe.operators.quantiles import PART, deal, group_medians
 
 
 def _expected(rows):
@@ -29,3 +29,9 @@ def test_medians_match_sorting(spark, max_candidates):
     df = spark.createDataFrame(rows, "k string, x double")
     got = {r.k: (r.n, r.median) for r in group_medians(df, "k", "x", max_candidates).collect()}
     assert got == _expected(rows)
+
+
+def test_a_group_of_equal_values_is_dealt_over_many_parts(spark):
+    rows = spark.range(10_000).selectExpr("'hot' AS k", "1.5D AS x")
+    sizes = [row["count"] for row in deal(rows, "k", "x", 10).groupBy(PART).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 3000
