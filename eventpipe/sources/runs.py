@@ -28,8 +28,8 @@ from eventpipe.sources.tables import (
     to_table_rows,
 )
 
-#: Rows that one file takes on average in a large partition.
-ROWS_PER_FILE = 5_000_000
+#: Rows that one file takes on average in a large partition.  The task that writes it sorts them in memory.
+ROWS_PER_FILE = 1_000_000
 
 
 def _by_partition(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
