@@ -94,3 +94,10 @@ def test_enrich_stream_appends_each_row_once(spark, small):
     for _ in range(2):
         drain(jobs.start_enrich(subscribe(spark, source, MESSAGES, 1), ws.tables["enriched"], ws.checkpoint("enrich")))
     assert read_table(spark, ws.tables["enriched"]).count() == read_landed(spark, small, "messages").count()
+
+
+def test_an_export_takes_less_space_than_its_text(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("'sensor' AS message", "id AS number_int", "0.5D AS number_float")
+    export_ndjson(rows, str(tmp_path / "out"))
+    stored = sum(part.stat().st_size for part in (tmp_path / "out").glob("part-*"))
+    assert 0 < 3 * stored < sum(len(line) for line in rows.toJSON().collect())
