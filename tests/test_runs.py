@@ -172,3 +172,9 @@ def test_the_merged_table_equals_its_input(spark, odd):
     found = compact_messages_query(spark, odd).groupBy(MESSAGES.names).count()
     expected = read_landed(spark, odd, "messages").groupBy(MESSAGES.names).count()
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_a_large_run_is_sorted_by_several_tasks(spark):
+    rows = spark.range(1000).withColumn(runs.WRITE_ID, F.lit("large"))
+    dealt = runs._by_partition(rows, {"large": 4_800_000})
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 1
