@@ -13,12 +13,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventpipe.llm import backoff_model
+from eventpipe.llm import backoff_model, shingles
 from eventpipe.llm.backoff_model import discounts, fit_backoff_model, score_texts
 from eventpipe.llm.bin_packing import best_fit, pack
 from eventpipe.llm.components import connected_components
 from eventpipe.llm.decontamination import align, align_all, contaminated
-from eventpipe.llm.jaccard_join import near_duplicates
+from eventpipe.llm.jaccard_join import CELL_BITS, _shared_buckets, near_duplicates
 from eventpipe.llm.language_profiles import identify_language, learn_profiles
 from eventpipe.llm.line_quality import learn_line_field, line_quality
 from eventpipe.llm.main_text import extract_main_text, main_text
@@ -118,6 +118,33 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == root and len(set(root.values())) < 60
 
 
+def test_a_group_of_near_copies_takes_one_check_for_each(spark, monkeypatch):
+    def copy(i):
+        places = random.Random(i).sample(range(5, 95, 5), 2)
+        return " ".join(f"edit{i}" if k in places else w for k, w in enumerate(prose(100, 70).split()))
+
+    checked = []
+
+    def counted(pairs, *others):
+        checked.append(pairs.count())
+        return linked(pairs, *others)
+
+    linked = shingles._linked
+    monkeypatch.setattr(shingles, "_linked", counted)
+    # Each copy is similar to the first text, but hardly any two copies are similar to each other.
+    rows = [(0, prose(100, 70))] + [(i, copy(i)) for i in range(1, 41)]
+    assert {r.component_id for r in near_duplicates(table(spark, rows)).collect()} == {0}
+    assert checked == [40, 0]
+
+
+def test_only_different_texts_share_shingles(spark):
+    rows = spark.createDataFrame([(1, prose(60, 71)), (2, prose(60, 71)), (3, prose(60, 72))], "id long, text string")
+    counts = spark.sparkContext.broadcast(np.zeros(1 << CELL_BITS, dtype=np.int64))
+    for more, shared in (([], 0), ([(4, prose(60, 71) + " more")], 12)):
+        docs = rows.union(spark.createDataFrame(more, rows.schema))
+        assert _shared_buckets(docs, shingles.set_ids(docs, 5), 5, 80, counts).count() == shared
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
