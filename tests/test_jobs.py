@@ -42,6 +42,13 @@ def test_append_same_write_id_replaces_other_ids_kept(spark):
     assert got == ["b", "b", "c"]
 
 
+def test_table_files_are_compressed_with_zstd(spark):
+    ws = open_workspace(spark, "codec", ("messages",))
+    append(_messages(spark, [("a", 1, 1.0, T0)]), ws.tables["messages"], "w1")
+    files = spark.table(ws.tables["messages"]).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_required_raw_column_null_fails(spark):
     ws = open_workspace(spark, "required", ("raw",))
     df = spark.createDataFrame([(T0, None)], "timestamp timestamp, raw string")
