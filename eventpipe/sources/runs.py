@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +36,21 @@ ROWS_PER_FILE = 1_000_000
 def _by_partition(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Shuffle rows so that a small partition of the table gets one file and a large one several.
 
-    ``sizes`` has the number of rows of each ``_write_id``.
+    ``sizes`` has the number of rows of each ``_write_id``.  Each file of a large
+    partition has a task of its own; small partitions are dealt over all others.
     """
-    files = {name: -(-size // ROWS_PER_FILE) for name, size in sizes.items()}
-    tasks = max(sum(files.values()) if max(files.values()) > 1 else 0, rows.sparkSession.sparkContext.defaultParallelism)
-    large = [F.lit(item) for name, count in files.items() if count > 1 for item in (name, count)]
-    if not large:
-        return rows.repartition(tasks, WRITE_ID)
-    share = F.pmod(F.xxhash64(*rows.columns), F.coalesce(F.create_map(*large)[F.col(WRITE_ID)], F.lit(1)))
-    return rows.repartition(tasks, WRITE_ID, share)
+    files = {name: -(-size // ROWS_PER_FILE) for name, size in sizes.items() if size > ROWS_PER_FILE}
+    others = sum(size for name, size in sizes.items() if name not in files)
+    tasks = max(-(-others // ROWS_PER_FILE), rows.sparkSession.sparkContext.defaultParallelism)
+    task = F.pmod(F.xxhash64(WRITE_ID), F.lit(tasks))
+    if files:
+        starts = accumulate(files.values(), initial=tasks)
+        first, count = (
+            F.create_map(*(F.lit(item) for pair in pairs for item in pair))[F.col(WRITE_ID)]
+            for pairs in (zip(files, starts), files.items())
+        )
+        task = F.coalesce(first + F.pmod(F.xxhash64(*rows.columns), count), task)
+    return rows.repartitionById(tasks + sum(files.values()), task.cast("int"))
 
 
 def replace_runs(df: DataFrame, table: str, run: str, runs: Iterable[str]) -> None:

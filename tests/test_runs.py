@@ -178,3 +178,11 @@ def test_a_large_run_is_sorted_by_several_tasks(spark):
     rows = spark.range(1000).withColumn(runs.WRITE_ID, F.lit("large"))
     dealt = runs._by_partition(rows, {"large": 4_800_000})
     assert dealt.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_each_file_of_a_large_run_has_a_task_of_its_own(spark):
+    names = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
+    rows = spark.range(20_000).withColumn(runs.WRITE_ID, names)
+    dealt = runs._by_partition(rows, {"even": 5_000_000, "odd": 5_000_000, "small": 7})
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct(runs.WRITE_ID).alias("names")).collect()
+    assert len(tasks) == 10 and all(task["n"] < 2_400 and task["names"] == 1 for task in tasks)
