@@ -55,6 +55,24 @@ def test_pieces_that_are_forgotten_are_encoded_again(ranks, monkeypatch):
     assert encoder.encode(texts) == encoder.encode(texts)
 
 
+def test_pairs_looked_up_in_portions_give_the_same_tokens(ranks, monkeypatch):
+    texts = pa.array(TEXTS)
+    whole = Encoder(ranks).encode(texts)
+    monkeypatch.setattr("eventpipe.llm.byte_pairs._PAIRS", 7)
+    assert Encoder(ranks).encode(texts) == whole
+
+
+def test_long_texts_come_in_batches_of_a_few_megabytes(spark):
+    docs = spark.range(60, numPartitions=1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes], pa.int64())})
+
+    found = [row["size"] for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 10_000_000
+
+
 def test_no_documents_have_no_tokens(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_tokens(encode_texts(docs, ranks), ranks).collect() == []
