@@ -7,13 +7,14 @@ import re
 import time
 import unicodedata
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventpipe.llm import backoff_model, shingles
+from eventpipe.llm import backoff_model, scratch, shingles
 from eventpipe.llm.backoff_model import discounts, fit_backoff_model, score_texts
 from eventpipe.llm.bin_packing import best_fit, pack
 from eventpipe.llm.components import connected_components
@@ -419,3 +420,20 @@ def test_surrogates_leave_columns_with_any_name(spark):
     assert {(r.doc_id, r.digest_, r.new_, r.at, r.entity, r._md5, r.n_replaced) for r in rows} == {(1, 7, 7, 7, 7, 7, 1), (2, 7, 7, 7, 7, 7, 0)}
     with pytest.raises(ValueError):
         replace_personal_data(docs, "")
+
+
+def test_near_duplicates_delete_the_sets_that_they_compared(spark, monkeypatch):
+    folders = []
+
+    def noted(spark, label, named=scratch.work_dir):
+        folders.append(named(spark, label))
+        return folders[-1]
+
+    monkeypatch.setattr(scratch, "work_dir", noted)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(4)]
+    assert {r.component_id for r in near_duplicates(table(spark, rows)).collect()} == {0}
+    compared = [f for f in folders if "/sets-" in f or "/buckets-" in f or "/pairs-" in f]
+    left = [f for f in compared if list(Path(f.removeprefix("file:")).glob("rows/*.parquet"))]
+    # One table of sets is part of the result.
+    assert len(compared) > 4 and len(left) == 1 and "/sets-" in left[0]
