@@ -437,3 +437,26 @@ def test_near_duplicates_delete_the_sets_that_they_compared(spark, monkeypatch):
     left = [f for f in compared if list(Path(f.removeprefix("file:")).glob("rows/*.parquet"))]
     # One table of sets is part of the result.
     assert len(compared) > 4 and len(left) == 1 and "/sets-" in left[0]
+
+
+def test_backoff_model_shuffles_few_runs_that_occur_once(spark):
+    texts = [f"a b c d {' '.join(f'w{i}x{k}' for k in range(50))}" for i in range(20)]
+    rows = table(spark, list(enumerate(texts))).select("text")
+    words = backoff_model._word_counts(rows).localCheckpoint()
+    with scratch.Steps() as steps:
+        plan = backoff_model._run_counts(rows, 2, 0, words, steps)
+        counts = plan.collect()
+        blocks = steps.broadcasts[0].value
+    # START a, a b, b c and c d; the words that occur once are not in the filter.
+    assert sorted(r.n for r in counts) == [20] * 4
+    assert sum(int(word).bit_count() for word in blocks) <= 6
+
+
+def test_equal_texts_in_different_batches_are_scored_alike(spark):
+    texts = ["a b c a b", "A B c a b", "a b c a b", None, "", "b c"] * 5
+    rows = table(spark, list(enumerate(texts))).repartition(7)
+    found = {r.doc_id: r for r in score_texts(rows, fit_backoff_model(rows)).collect()}
+    assert len(found) == 30
+    for i, text in enumerate(texts):
+        assert found[i].n_tokens == len((text or "").split()) + 1 == found[i].n_known
+        assert found[i].score == pytest.approx(found[i % 6].score)
