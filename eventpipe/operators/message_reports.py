Rolling mean: deal the per-instant totals by minute once

Symptom: rolling_float_average_24h shuffled about 20 times the size of its input.
Evidence: The totals of each instant were combined and dealt by (name, minute) anew for each of the three sums of a window, dealt again to place the window's start among them, and every sum was joined back on its own. On 2.3 million messages (0.05 GB) that wrote 1,061 MB of shuffle and read 1,246 MB.
Fix: All three sums read the same shuffle files. A row's sums travel to the minute where its window starts and are completed there, which saves a join, and minutes without other rows in their window are left out before the join. No partition holds more than one minute of a name, as before.
Effect: at 1 GB of input CPU 1195 -> 1037 s, shuffle 10.86 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.02 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 6025 -> 4268 s, shuffle 64.54 -> 31.59 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 6.14 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 1272 -> 912 s, shuffle 10.86 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.02 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -318,72 +318,60 @@ def rolling_float_average_24h(
     * the rows of the row's own minute up to its instant (a running sum
       within the minute);
     * the rows of the minute holding ``t - 24h`` that come after that instant:
-      the query instant is placed among that minute's rows and a running sum
-      taken from the end of the minute.
+      the row's first two sums go to that minute, are placed among its rows,
+      and take up a running sum from the end of the minute.
 
     ``window_micros`` must be a whole number of ``bucket_micros``.
     """
     if window_micros % bucket_micros:
         raise ValueError("window_micros must be a multiple of bucket_micros")
-    span = window_micros // bucket_micros
     x = F.col("number_float")
     rows = messages.where(F.col("message").isNotNull() & F.col("timestamp").isNotNull()).select(
         "message", "timestamp", "number_float"
     )
-    # Rows combine per instant before any shuffle; the totals are then dealt by
-    # (name, minute) once, for the minute totals and the running sums below.
+    t = _micros(F.col("timestamp"))
+    place = F.pmod(t, F.lit(bucket_micros))
+    sums = ("c", "fc", "fs")
+    # Rows combine per instant before any shuffle.  The totals are then dealt by (name, minute)
+    # once: all three sums need the same columns of them, so Spark writes these files only once.
     instants = (
-        rows.withColumn("m", F.floor(_micros(F.col("timestamp")) / F.lit(bucket_micros)))
-        .groupBy("message", "m", "timestamp")
+        rows.groupBy("message", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("c"),
             F.count_if(finite(x)).alias("fc"),
             F.sum(F.when(finite(x), x)).alias("fs"),
         )
-        .repartition("message", "m")
-        .withColumn("t", _micros(F.col("timestamp")))
+        .repartition("message", t - place)
+        .select("message", (t - place).alias("minute"), place.alias("place"), *sums)
     )
-    sums = ("c", "fc", "fs")
-    # Whole minutes strictly between the window's two boundary minutes.
-    minutes = instants.groupBy("message", "m").agg(*[F.sum(k).alias(k) for k in sums])
-    inner = Window.partitionBy("message").orderBy("m").rangeBetween(-(span - 1), -1)
-    middle = minutes.select("message", "m", *[F.sum(k).over(inner).alias(f"mid_{k}") for k in sums])
+    in_minute = Window.partitionBy("message", "minute")
+
+    def plus(k: str, other: Column) -> Column:
+        return (F.coalesce(F.col(k), F.lit(0)) + F.coalesce(other, F.lit(0))).alias(k)
+
+    # Whole minutes strictly between the window's two boundary minutes; most rare names have none.
+    minutes = instants.groupBy("message", "minute").agg(*[F.sum(k).alias(k) for k in sums])
+    inner = Window.partitionBy("message").orderBy("minute").rangeBetween(bucket_micros - window_micros, -bucket_micros)
+    middle = minutes.select("message", "minute", *[F.sum(k).over(inner).alias(f"mid_{k}") for k in sums]).where("mid_c > 0")
     # The row's own minute, up to and including its instant.
-    upto = Window.partitionBy("message", "m").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
-    head = instants.select("message", "timestamp", "t", "m", *[F.sum(k).over(upto).alias(f"own_{k}") for k in sums])
-    # The boundary minute after t - 24h: query points sorted before data rows
-    # at an equal instant, running sums from the end of the minute.
-    data = instants.select("message", "m", "t", F.lit(False).alias("q"), F.lit(None).cast("long").alias("for_t"), *sums)
-    queries = instants.select(
-        "message",
-        (F.col("m") - span).alias("m"),
-        (F.col("t") - window_micros).alias("t"),
-        F.lit(True).alias("q"),
-        F.col("t").alias("for_t"),
-        *[F.lit(None).cast(instants.schema[k].dataType).alias(k) for k in sums],
-    )
-    after = Window.partitionBy("message", "m").orderBy(F.desc("t"), F.desc("q")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    upto = in_minute.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    head = instants.select("message", "minute", "place", *[F.sum(k).over(upto).alias(k) for k in sums])
+    recent = head.join(middle, ["message", "minute"], "left").select(
+        "message", (F.col("minute") - window_micros).alias("minute"), "place", *[plus(k, F.col(f"mid_{k}")) for k in sums]
     )
-    tail = (
-        data.unionByName(queries)
-        .select("message", "q", "for_t", *[F.sum(k).over(after).alias(f"tail_{k}") for k in sums])
-        .where(F.col("q"))
-        .select("message", F.col("for_t").alias("t"), *[f"tail_{k}" for k in sums])
+    # The boundary minute after t - 24h.  Both sides are dealt alike, so their union needs no shuffle.
+    after = in_minute.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+    boundary = instants.withColumn("q", F.lit(False)).unionByName(
+        recent.repartition("message", "minute").withColumn("q", F.lit(True))
     )
-    totals = head.join(middle, ["message", "m"], "left").join(tail, ["message", "t"], "left")
-
-    def total(k: str) -> Column:
-        parts = [F.col(f"tail_{k}"), F.col(f"mid_{k}"), F.col(f"own_{k}")]
-        zero = F.lit(0.0) if k == "fs" else F.lit(0)
-        return (F.coalesce(parts[0], zero) + F.coalesce(parts[1], zero)) + F.coalesce(parts[2], zero)
-
-    fs_any = F.coalesce(F.col("tail_fc"), F.lit(0)) + F.coalesce(F.col("mid_fc"), F.lit(0)) + F.col("own_fc")
+    totals = boundary.select(
+        "message", "minute", "place", "q", *[plus(k, F.sum(F.when(~F.col("q"), F.col(k))).over(after)) for k in sums]
+    ).where("q")
     per_instant = totals.select(
         "message",
-        "timestamp",
-        total("c").cast("bigint").alias("rows_24h"),
-        F.when(fs_any > 0, total("fs") / fs_any).alias("avg_24h"),
+        F.timestamp_micros(F.col("minute") + window_micros + F.col("place")).alias("timestamp"),
+        F.col("c").alias("rows_24h"),
+        F.when(F.col("fc") > 0, F.col("fs") / F.col("fc")).alias("avg_24h"),
     )
     return rows.join(per_instant, ["message", "timestamp"]).select(
         "message", "timestamp", "number_float", "rows_24h", "avg_24h"

@@ -73,3 +73,41 @@ def test_rolling_mean_with_small_buckets_matches_brute_force(spark):
         fin = [x for x in inside if x is not None and x == x and abs(x) != float("inf")]
         want.append((name, t, len(inside), round(sum(fin) / len(fin), 9) if fin else None))
     assert got == sorted(want)
+
+
+def test_rolling_mean_writes_the_instants_of_a_minute_once(spark):
+    from eventpipe.operators.message_reports import rolling_float_average_24h
+
+    rows = spark.createDataFrame([("a", 1, 1.0, dt.datetime(2026, 3, 2))], MESSAGES)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = rolling_float_average_24h(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Rows and results for the last join, instants, instants by minute, minutes by name and back, sums to the boundary minute.
+    assert plan.count("- Exchange hashpartitioning") == 7
+
+
+def test_rolling_mean_keeps_odd_rows(spark):
+    from eventpipe.operators.message_reports import rolling_float_average_24h
+
+    first, nan = dt.datetime(1969, 12, 31, 23, 59, 59, 999999), float("nan")
+    next_day = first + dt.timedelta(days=1)
+    rows = [
+        ("a", 1, 2.0, first),
+        ("a", 1, 2.0, first),
+        ("a", 1, None, first + dt.timedelta(microseconds=1)),
+        ("a", 1, 5.0, next_day),  # exactly 24 hours later, so the first two rows have left the window
+        ("", 1, nan, next_day),
+        (None, 1, 1.0, first),
+        ("a", 1, 1.0, None),
+    ]
+    got = rolling_float_average_24h(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert sorted((r.message, r.timestamp, r.rows_24h, r.avg_24h) for r in got) == [
+        ("", next_day, 1, None),
+        ("a", first, 2, 2.0),
+        ("a", first, 2, 2.0),
+        ("a", first + dt.timedelta(microseconds=1), 3, 2.0),
+        ("a", next_day, 2, 5.0),
+    ]
+    assert rolling_float_average_24h(spark.createDataFrame([], MESSAGES)).collect() == []
