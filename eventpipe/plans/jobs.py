Hours parsed again: parse only the payloads that a repair can change

Symptom: reparse_repaired_hours spent most of its time on parsing every delivery twice, and went over the parsed rows five times in each of its two rounds.
Evidence: On 900,000 deliveries (0.03 GB) the two parses were the two slowest stages, with 7 s each; 3.45 million rows were read.
Fix: The outcomes of the first round are kept for the second, with the payload where it is malformed JSON. The repair changes no others, so only these are mended and parsed again. One count gives the hours and the number of rows that each has in both tables, where there were five passes for hours, counts and writes there are three. Both rounds still store all hours in both tables.
Effect: at 1 GB of input CPU 1362 -> 1037 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.33 GB, longest task 49 -> 51 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5400 -> 3282 s, shuffle 4.35 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 27.57 -> 19.99 GB, longest task 91 -> 94 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1385 -> 970 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.33 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.operators.enrich import with_sum
-from eventpipe.operators.records import classify, error_rows, outcome_counts, valid_rows
+from eventpipe.operators.records import RECORD_COLUMNS, classify, error_rows, outcome_counts, valid_rows
 from eventpipe.operators.requests import archive_rows, gate, request_status
 from eventpipe.sources.export import export_ndjson, read_ndjson
 from eventpipe.sources.runs import log_runs, replace_runs
@@ -77,21 +77,37 @@ def run_parse(
     return rows_of_write(spark, messages_table, run_id)
 
 
+def parse_by_hour(topic: DataFrame) -> DataFrame:
+    """Each delivery's ``publish_time``, UTC ``hour`` and parse outcome, for :func:`run_parse_by_hour`.
+
+    ``value`` stays where the payload is malformed JSON, so that it can be mended and parsed again.
+    """
+    hour = F.date_format("publish_time", "yyyy-MM-dd'T'HH")
+    value = F.when(F.col("error_code") == "malformed_json", F.col("value"))
+    return classify(topic.withColumn("hour", hour)).select("publish_time", "hour", value.alias("value"), *RECORD_COLUMNS)
+
+
 def run_parse_by_hour(topic: DataFrame, messages_table: str, errors_table: str, now: Column | dt.datetime | None = None) -> None:
     """Parse deliveries as one run per UTC hour of ``publish_time``, all hours in one job.
 
     Hours parsed before are replaced in both tables, also where one of them gets
-    no rows any more.  Runs of other hours stay untouched.
+    no rows any more.  Runs of other hours stay untouched.  The result of
+    :func:`parse_by_hour` is stored without parsing it again; persist it, as it is
+    read three times.
     """
-    hour = F.date_format("publish_time", "yyyy-MM-dd'T'HH")
-    classified = classify(topic.withColumn("hour", hour)).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+    is_parsed = "error_code" in topic.columns
+    classified = topic if is_parsed else parse_by_hour(topic).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hours = [row["hour"] for row in classified.select("hour").distinct().collect()]
-        replace_runs(valid_rows(classified, keep=("hour",)), messages_table, "hour", hours)
+        is_good = F.col("error_code").isNull()
+        counts = classified.groupBy("hour").agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad")).collect()
+        hours = [row["hour"] for row in counts]
+        good, bad = ({row["hour"]: row[kind] for row in counts if row[kind]} for kind in ("good", "bad"))
+        replace_runs(valid_rows(classified, keep=("hour",)), messages_table, "hour", hours, good)
         log_runs(topic.sparkSession, messages_table, hours)
-        replace_runs(error_rows(classified, now, keep=("hour",)), errors_table, "hour", hours)
+        replace_runs(error_rows(classified, now, keep=("hour",)), errors_table, "hour", hours, bad)
     finally:
-        classified.unpersist()
+        if not is_parsed:
+            classified.unpersist()
 
 
 def rows_by_hour(spark: SparkSession, table: str) -> DataFrame:

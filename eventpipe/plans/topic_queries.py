@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from eventpipe.operators import topic_reports as tr
 from eventpipe.operators.optional_fields import OPTIONAL_FIELDS, optional_fields
 from eventpipe.operators.publish_reports import client_error_report, publish_reconciliation
 from eventpipe.operators.records import classify, error_rows, repair_message_key, valid_rows
-from eventpipe.plans.jobs import rows_by_hour, run_parse, run_parse_by_hour
+from eventpipe.plans.jobs import parse_by_hour, rows_by_hour, run_parse, run_parse_by_hour
 from eventpipe.plans.workspace import load, open_workspace
 from eventpipe.sources.tables import add_columns, append, read_table
 from eventpipe.sources.topic import publish, read_topic
@@ -155,9 +156,18 @@ def reparse_repaired_hours_query(spark: SparkSession, folder: str) -> DataFrame:
     ws = open_workspace(spark, "reparse", ("messages", "errors"))
     messages, errors = ws.tables["messages"], ws.tables["errors"]
     topic = load(spark, folder, "topic_messages")
-    run_parse_by_hour(topic, messages, errors)
-    rows_by_hour(spark, messages).write.parquet(ws.folder("first_round"))
-    run_parse_by_hour(repair_message_key(topic), messages, errors)
+    parsed = parse_by_hour(topic).persist(StorageLevel.MEMORY_AND_DISK)
+    # The repair changes only malformed payloads, so all others keep their outcome.
+    is_malformed = F.col("error_code").eqNullSafe("malformed_json")
+    mended = parse_by_hour(repair_message_key(parsed.where(is_malformed).select("publish_time", "value")))
+    mended = mended.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_parse_by_hour(parsed, messages, errors)
+        rows_by_hour(spark, messages).write.parquet(ws.folder("first_round"))
+        run_parse_by_hour(parsed.where(~is_malformed).unionByName(mended), messages, errors)
+    finally:
+        mended.unpersist()
+        parsed.unpersist()
     counts = {
         "messages": rows_by_hour(spark, messages),
         "errors": rows_by_hour(spark, errors),

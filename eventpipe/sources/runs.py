@@ -53,14 +53,15 @@ def _by_partition(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
     return rows.repartitionById(tasks + sum(files.values()), task.cast("int"))
 
 
-def replace_runs(df: DataFrame, table: str, run: str, runs: Iterable[str]) -> None:
+def replace_runs(df: DataFrame, table: str, run: str, runs: Iterable[str], sizes: dict[str, int] | None = None) -> None:
     """Replace all of ``runs`` in one write by the rows of ``df``, whose column ``run`` names each row's run.
 
-    Runs without rows are cleared, and runs not named stay untouched.  ``df`` is
-    read twice, so persist it if it is costly.
+    Runs without rows are cleared, and runs not named stay untouched.  ``sizes`` has
+    the number of rows of each run that has any.  Without it ``df`` is read twice, so
+    persist it if it is costly.
     """
     spark = df.sparkSession
-    with_rows = dict(df.groupBy(run).count().collect())
+    with_rows = dict(df.groupBy(run).count().collect()) if sizes is None else sizes
     runs = set(runs)
     if not with_rows.keys() <= runs:
         raise ValueError(f"rows of runs that are not to be replaced: {sorted(map(str, with_rows.keys() - runs))[:5]}")

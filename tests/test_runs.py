@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventpipe.operators.records import repair_message_key
+from eventpipe.operators.records import classify, repair_message_key
 from eventpipe.plans.jobs import rows_by_hour, run_parse_by_hour
 from eventpipe.plans.message_queries import compact_messages_query
 from eventpipe.plans.topic_queries import reparse_repaired_hours_query
@@ -186,3 +186,15 @@ def test_each_file_of_a_large_run_has_a_task_of_its_own(spark):
     dealt = runs._by_partition(rows, {"even": 5_000_000, "odd": 5_000_000, "small": 7})
     tasks = dealt.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct(runs.WRITE_ID).alias("names")).collect()
     assert len(tasks) == 10 and all(task["n"] < 2_400 and task["names"] == 1 for task in tasks)
+
+
+def test_only_malformed_payloads_are_parsed_again(spark, tmp_path, monkeypatch):
+    good = payload("a", 1, '"2026-03-02"')
+    broken = good.replace(":", ",", 1)
+    rows = [(NOON, value) for value in (good, good, broken, broken, "x", "", "{}", None, b"\xff" + broken.encode())]
+    deliveries(spark, rows).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    parsed = []
+    monkeypatch.setattr("eventpipe.plans.jobs.classify", lambda topic, **options: parsed.append(topic) or classify(topic, **options))
+    assert [tuple(row) for row in reparse_repaired_hours_query(spark, str(tmp_path)).collect()] == [(NOON, 4, 5, 2)]
+    # Both broken ones, "x", the empty and the missing payload.
+    assert [topic.count() for topic in parsed] == [9, 5]
